@@ -159,3 +159,49 @@ def skills_by_category(clean: DataFrame, k: int = 5, by=SNAPSHOT_KEY) -> DataFra
              .groupBy(*by, "category", "skill").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_k(pairs, [F.col("n").desc(), F.col("skill").asc()], k, (*by, "category"))
     return ranked.select(*by, "category", "skill", "n", "rank")
+
+
+REPORT_COLUMNS = ["section", "value", "n", "pct", "rank", "mean_salary", "score"]
+
+
+def _section(df: DataFrame, name: str, by) -> DataFrame:
+    present = set(df.columns)
+    typed = {"value": "string", "n": "bigint", "pct": "double", "rank": "int",
+             "mean_salary": "bigint", "score": "double"}
+    cols = [F.lit(name).alias("section")] + [
+        (F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in typed.items()]
+    return df.select(*by, *cols)
+
+
+def snapshot_report(clean: DataFrame, keywords: DataFrame | None = None, by=SNAPSHOT_KEY) -> DataFrame:
+    """The whole per-snapshot analysis as one long table tagged by ``section``.
+
+    The pay-disclosure summary becomes three rows (total, negotiable,
+    disclosed); the rankings keep their own columns and the rest are NULL.
+    All sections derive from the same cleaned input, so Spark reuses its
+    shuffle output across the branches instead of cleaning once per section.
+    """
+    disclosure = salary_disclosure(clean, by).select(*by, F.explode(F.array(
+        F.struct(F.lit("total").alias("value"), F.col("total").alias("n"),
+                 F.lit(None).cast("double").alias("pct")),
+        F.struct(F.lit("negotiable").alias("value"), F.col("negotiable").alias("n"),
+                 F.col("pct_negotiable").alias("pct")),
+        F.struct(F.lit("disclosed").alias("value"), F.col("disclosed").alias("n"),
+                 F.col("pct_disclosed").alias("pct")))).alias("_s")).select(*by, "_s.*")
+    sections = [
+        _section(disclosure, "salary_disclosure", by),
+        _section(top_industries(clean, by=by), "top_industries", by),
+        _section(top_categories(clean, by=by), "top_categories", by),
+        _section(top_paying_categories(clean, by=by), "top_paying_categories", by),
+        _section(top_locations(clean, by=by), "top_locations", by),
+        _section(experience_distribution(clean, by=by), "experience_distribution", by),
+        _section(education_distribution(clean, by=by), "education_distribution", by),
+        _section(top_majors(clean, by=by), "top_majors", by),
+        _section(top_skills(clean, by=by), "top_skills", by),
+    ]
+    if keywords is not None:
+        sections.append(_section(keywords.withColumnRenamed("term", "value"), "top_keywords", by))
+    out = sections[0]
+    for part in sections[1:]:
+        out = out.unionByName(part)
+    return out

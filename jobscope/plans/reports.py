@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope.operators import history, reports
 from jobscope.plans.cleaning import clean_postings
 from jobscope.plans.sql_common import pct, with_clean
+from jobscope.plans.text import top_keywords
 
 
 def salary_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +90,11 @@ def keyword_pay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.keyword_pay_trend(clean_postings(spark, tables_dir))
 
 
+def snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every section of the per-snapshot analysis, top keywords included, in one table."""
+    return reports.snapshot_report(clean_postings(spark, tables_dir), top_keywords(spark, tables_dir))
+
+
 def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.approx_top_skills(clean_postings(spark, tables_dir))
 
