@@ -12,8 +12,10 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is one crawl's log, small and bounded by the crawl, so it is read
     whole and split into numbered lines (1-based) inside its task.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
+    # File names arrive URI-encoded; a literal '+' must survive the decoding.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(path, wholetext=True).select(name.alias("file_name"), "value")
     lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n"))
-                         .alias("_i", "value"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "value")
+                         .alias("_i", "_line"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"),
+                        F.col("_line").alias("value"))
