@@ -26,13 +26,21 @@ def monthly_salary(text: Column) -> Column:
     for token in DROPPED_TOKENS:
         t = F.replace(t, F.lit(token), F.lit(""))
     parts = F.transform(F.split(F.replace(t, F.lit(MONTHLY), F.lit("")), "~"), unicode_trim)
-    all_digits = F.forall(parts, lambda p: p.rlike("^[0-9]+$"))
-    numbers = F.transform(parts, lambda p: p.try_cast("bigint"))
-    first, second = F.get(numbers, 0), F.get(numbers, 1)
-    midpoint = F.call_function("div", F.try_add(first, second), F.lit(2))
-    monthly = (F.when(~all_digits, F.lit(None))
-               .when(F.size(numbers) == 1, first)
-               .when(F.size(numbers) == 2, midpoint))
+    # One pass over the parts: how many, their sum, and whether all are digit runs.
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("total"), F.lit(True).alias("ok"))
+
+    def step(acc, part):
+        value = part.try_cast("bigint")
+        return F.struct((acc["n"] + 1).alias("n"),
+                        F.try_add(acc["total"], F.coalesce(value, F.lit(0).cast("bigint"))).alias("total"),
+                        (acc["ok"] & part.rlike("^[0-9]+$") & value.isNotNull()).alias("ok"))
+
+    def finish(acc):
+        return (F.when(~acc["ok"], F.lit(None))
+                 .when(acc["n"] == 1, acc["total"])
+                 .when(acc["n"] == 2, F.call_function("div", acc["total"], F.lit(2))))
+
+    monthly = F.aggregate(parts, start, step, finish)
     return (F.when(t.contains(MONTHLY), monthly)
             .when(t.contains(NEGOTIABLE), F.lit(0))
             .otherwise(F.lit(None))).cast("bigint")

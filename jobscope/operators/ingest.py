@@ -71,19 +71,37 @@ def truncate_pages(picked_pages: DataFrame, end_marker: str = END_OF_RESULTS) ->
     """Keep each crawl's pages numbered below its first stopping page.
 
     A page stops the crawl when it has no picked body, shows ``end_marker``, or
-    is missing between 1 and the last page present. The stop is found on a
-    narrow (K, page, stop) projection, so page HTML is never sorted; the kept
-    page keys are then semi-joined back onto the pages.
+    is missing between 1 and the last page present. Both windows are
+    partitioned by crawl and share one sort; a crawl holds at most its page
+    limit of rows, so no window partition grows with the data.
     """
-    flags = picked_pages.select(
-        *K, "page", (F.col("body").isNull() | F.col("body").contains(end_marker)).alias("stop"))
     ordered = Window.partitionBy(*K).orderBy("page")
-    flags = flags.withColumn("_n", F.row_number().over(ordered))
-    candidate = F.least(F.when(F.col("stop"), F.col("page")),
-                        F.when(F.col("page") != F.col("_n"), F.col("_n")))
-    flags = flags.withColumn("_cut", F.min(candidate).over(Window.partitionBy(*K)))
-    kept = flags.filter(F.col("_cut").isNull() | (F.col("page") < F.col("_cut"))).select(*K, "page")
-    return picked_pages.join(kept, [*K, "page"], "left_semi").select(*K, "page", "body")
+    stop = F.col("body").isNull() | F.col("body").contains(end_marker)
+    position = F.row_number().over(ordered)
+    candidate = F.least(F.when(stop, F.col("page")), F.when(F.col("page") != position, position))
+    flagged = picked_pages.withColumn("_candidate", candidate)
+    flagged = flagged.withColumn("_cut", F.min("_candidate").over(Window.partitionBy(*K)))
+    return (flagged.filter(F.col("_cut").isNull() | (F.col("page") < F.col("_cut")))
+                   .select(*K, "page", "body"))
+
+
+def by_crawl(fetches: DataFrame) -> DataFrame:
+    """Hash-partition fetch rows by crawl into ``spark.sql.shuffle.partitions`` partitions.
+
+    Picking (by crawl and page or job), the page cut-off (by crawl) and the
+    joins downstream all group on keys that contain the crawl key, so this one
+    shuffle serves every later stage. The partition count is explicit so that
+    adaptive execution does not merge the partitions of the CPU-heavy parsing
+    stage into a single task.
+    """
+    n = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fetches.repartition(n, *K)
+
+
+def crawl_pages(page_fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS,
+                end_marker: str = END_OF_RESULTS) -> DataFrame:
+    """The kept result pages of every crawl: picked downloads cut at the first stopping page."""
+    return truncate_pages(pick_page_responses(by_crawl(page_fetches), max_attempts), end_marker)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -186,8 +204,8 @@ def attach_details(cards: DataFrame, details: DataFrame) -> DataFrame:
 def assemble_postings(page_fetches: DataFrame, detail_fetches: DataFrame,
                       max_attempts: int = MAX_ATTEMPTS, end_marker: str = END_OF_RESULTS) -> DataFrame:
     """Raw posting rows (postings_raw's 19 columns plus parse_error) from downloaded responses."""
-    pages = truncate_pages(pick_page_responses(page_fetches, max_attempts), end_marker)
-    details = parse_details(pick_detail_responses(detail_fetches, max_attempts))
+    pages = crawl_pages(page_fetches, max_attempts, end_marker)
+    details = parse_details(pick_detail_responses(by_crawl(detail_fetches), max_attempts))
     return attach_details(extract_cards(pages), details).select(*POSTING_COLUMNS, "parse_error")
 
 

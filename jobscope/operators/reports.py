@@ -162,46 +162,91 @@ def skills_by_category(clean: DataFrame, k: int = 5, by=SNAPSHOT_KEY) -> DataFra
 
 
 REPORT_COLUMNS = ["section", "value", "n", "pct", "rank", "mean_salary", "score"]
+_ITEM = "struct<section:string,value:string,hit:boolean>"
 
 
-def _section(df: DataFrame, name: str, by) -> DataFrame:
-    present = set(df.columns)
-    typed = {"value": "string", "n": "bigint", "pct": "double", "rank": "int",
-             "mean_salary": "bigint", "score": "double"}
-    cols = [F.lit(name).alias("section")] + [
-        (F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in typed.items()]
-    return df.select(*by, *cols)
+def _one(section: str, value, hit=None):
+    return F.array(F.struct(F.lit(section).alias("section"), value.cast("string").alias("value"),
+                            (F.lit(True) if hit is None else F.coalesce(hit, F.lit(False))).alias("hit")))
+
+
+def _many(section: str, col: str, skip_blank: bool):
+    items = F.split(F.col(col), ",", -1)
+    if skip_blank:
+        items = F.when(F.col(col) != "", items)
+    items = F.transform(items, lambda v: F.struct(F.lit(section).alias("section"), v.alias("value"),
+                                                  F.lit(True).alias("hit")))
+    return F.coalesce(items, F.array().cast(f"array<{_ITEM}>"))
+
+
+def report_items(clean: DataFrame, by=SNAPSHOT_KEY) -> DataFrame:
+    """(by..., section, value, salary): every item each posting contributes to the count reports.
+
+    One posting yields its industry, city, experience and education labels,
+    each category, major and skill, each category again when its pay is
+    disclosed, and the three pay-disclosure classes; ``hit`` marks whether the
+    posting falls in a class, so that empty classes still count 0.
+    """
+    salary = F.col("salary")
+    none = F.array().cast(f"array<{_ITEM}>")
+    items = F.concat(
+        _one("top_industries", F.col("industry")),
+        _many("top_categories", "categories", False),
+        _one("top_locations", F.substring("location", 1, 3)),
+        _one("experience_distribution", F.col("experience")),
+        _one("education_distribution", F.col("education")),
+        _many("top_majors", "majors", True),
+        _many("top_skills", "skills", True),
+        F.when(salary > 0, _many("top_paying_categories", "categories", False)).otherwise(none),
+        _one("salary_disclosure", F.lit("total")),
+        _one("salary_disclosure", F.lit("negotiable"), salary == 0),
+        _one("salary_disclosure", F.lit("disclosed"), salary > 0))
+    return (clean.select(*by, "salary", F.explode(items).alias("_item"))
+                 .select(*by, "_item.section", "_item.value", "_item.hit", "salary"))
+
+
+def report_sections(clean: DataFrame, by=SNAPSHOT_KEY, k: int = 10, k_skills: int = 15,
+                    min_n: int = 5) -> DataFrame:
+    """The pay-disclosure summary and the eight rankings from a single aggregation.
+
+    All sections are counted in one shuffle keyed by (snapshot, section,
+    value) with map-side partial counts, then shared, ranked and cut in one
+    window keyed by (snapshot, section). Each section equals its own report.
+    """
+    counts = report_items(clean, by).groupBy(*by, "section", "value").agg(
+        F.count_if("hit").alias("n"), F.sum("salary").alias("_sum"))
+    paying = F.col("section") == "top_paying_categories"
+    disclosure = F.col("section") == "salary_disclosure"
+    counts = counts.filter(~paying | (F.col("n") >= min_n)).withColumn(
+        "mean_salary", F.when(paying, F.call_function("div", F.col("_sum"), F.col("n"))).cast("bigint"))
+    group = Window.partitionBy(*by, "section")
+    total = F.when(disclosure, F.max(F.when(F.col("value") == "total", F.col("n"))).over(group)) \
+             .otherwise(F.sum("n").over(group))
+    measure = F.when(paying, F.col("mean_salary")).otherwise(F.col("n"))
+    rank = F.row_number().over(group.orderBy(measure.desc(), F.col("value").asc()))
+    ranked = counts.select(
+        *by, "section", "value", "n", "mean_salary",
+        F.when(disclosure & (F.col("value") == "total"), F.lit(None).cast("double"))
+         .otherwise(percent(F.col("n"), total)).alias("pct"),
+        F.when(disclosure, F.lit(None).cast("int")).otherwise(rank).alias("rank"))
+    cut = F.when(F.col("section") == "top_skills", F.lit(k_skills)).otherwise(F.lit(k))
+    return (ranked.filter(disclosure | (F.col("rank") <= cut))
+                  .select(*by, "section", "value", "n", "pct", F.col("rank").cast("int").alias("rank"),
+                          "mean_salary", F.lit(None).cast("double").alias("score")))
 
 
 def snapshot_report(clean: DataFrame, keywords: DataFrame | None = None, by=SNAPSHOT_KEY) -> DataFrame:
     """The whole per-snapshot analysis as one long table tagged by ``section``.
 
-    The pay-disclosure summary becomes three rows (total, negotiable,
-    disclosed); the rankings keep their own columns and the rest are NULL.
-    All sections derive from the same cleaned input, so Spark reuses its
-    shuffle output across the branches instead of cleaning once per section.
+    Sections: salary_disclosure (rows total, negotiable, disclosed), the eight
+    rankings, and, when given, top_keywords (value = term, with score and rank).
+    Columns a section lacks are NULL.
     """
-    disclosure = salary_disclosure(clean, by).select(*by, F.explode(F.array(
-        F.struct(F.lit("total").alias("value"), F.col("total").alias("n"),
-                 F.lit(None).cast("double").alias("pct")),
-        F.struct(F.lit("negotiable").alias("value"), F.col("negotiable").alias("n"),
-                 F.col("pct_negotiable").alias("pct")),
-        F.struct(F.lit("disclosed").alias("value"), F.col("disclosed").alias("n"),
-                 F.col("pct_disclosed").alias("pct")))).alias("_s")).select(*by, "_s.*")
-    sections = [
-        _section(disclosure, "salary_disclosure", by),
-        _section(top_industries(clean, by=by), "top_industries", by),
-        _section(top_categories(clean, by=by), "top_categories", by),
-        _section(top_paying_categories(clean, by=by), "top_paying_categories", by),
-        _section(top_locations(clean, by=by), "top_locations", by),
-        _section(experience_distribution(clean, by=by), "experience_distribution", by),
-        _section(education_distribution(clean, by=by), "education_distribution", by),
-        _section(top_majors(clean, by=by), "top_majors", by),
-        _section(top_skills(clean, by=by), "top_skills", by),
-    ]
-    if keywords is not None:
-        sections.append(_section(keywords.withColumnRenamed("term", "value"), "top_keywords", by))
-    out = sections[0]
-    for part in sections[1:]:
-        out = out.unionByName(part)
-    return out
+    sections = report_sections(clean, by)
+    if keywords is None:
+        return sections
+    terms = keywords.select(*by, F.lit("top_keywords").alias("section"), F.col("term").alias("value"),
+                            F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("double").alias("pct"),
+                            F.col("rank").cast("int").alias("rank"), F.lit(None).cast("bigint").alias("mean_salary"),
+                            F.col("score").cast("double").alias("score"))
+    return sections.unionByName(terms)
