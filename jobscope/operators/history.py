@@ -87,3 +87,43 @@ def approx_distinct_jobs(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (with_job_id(clean).filter(F.col("job_id").isNotNull())
             .groupBy("keyword")
             .agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("est_jobs")))
+
+
+def posting_churn(clean: DataFrame) -> DataFrame:
+    """Per snapshot: job ids listed, new since the keyword's previous snapshot, kept, and gone.
+
+    The previous snapshot is the latest earlier one of the same keyword that
+    has cleaned postings; the first snapshot of a keyword counts every job as
+    new. Built from equi-joins on (keyword, snapshot time, job id), so no
+    keyword's jobs are ever paired with each other.
+    """
+    sightings = (with_job_id(clean).filter(F.col("job_id").isNotNull())
+                 .select(*K, "job_id").distinct())
+    snapshots = clean.select(*K).distinct().withColumn(
+        "prev_search_time", F.lag("search_time").over(Window.partitionBy("keyword").orderBy("search_time")))
+    earlier = sightings.select("keyword", F.col("search_time").alias("prev_search_time"), "job_id",
+                               F.lit(True).alias("_seen_before"))
+    current = sightings.join(snapshots, K).join(earlier, ["keyword", "prev_search_time", "job_id"], "left")
+    listed = current.groupBy(*K).agg(F.count(F.lit(1)).alias("jobs"),
+                                     F.count_if(F.col("_seen_before").isNull()).alias("new_jobs"),
+                                     F.count_if(F.col("_seen_before")).alias("kept_jobs"))
+    carried = (sightings.withColumnRenamed("search_time", "prev_search_time")
+               .join(snapshots.filter(F.col("prev_search_time").isNotNull()), ["keyword", "prev_search_time"])
+               .join(sightings, [*K, "job_id"], "left_anti"))
+    gone = carried.groupBy(*K).agg(F.count(F.lit(1)).alias("gone_jobs"))
+    zero = F.lit(0).cast("bigint")
+    return (snapshots.join(listed, K, "left").join(gone, K, "left")
+            .select(*K, "prev_search_time",
+                    F.coalesce("jobs", zero).alias("jobs"), F.coalesce("new_jobs", zero).alias("new_jobs"),
+                    F.coalesce("kept_jobs", zero).alias("kept_jobs"),
+                    F.coalesce("gone_jobs", zero).alias("gone_jobs")))
+
+
+def unparsed_pay_texts(clean: DataFrame) -> DataFrame:
+    """Per snapshot and pay text: cleaned postings whose pay gives no monthly figure.
+
+    Monitors pay formats the parser does not know (daily pay, piece rates,
+    malformed ranges) as they appear in new crawls.
+    """
+    return (clean.filter(F.col("salary").isNull())
+            .groupBy(*K, "salary_text").agg(F.count(F.lit(1)).alias("n")))

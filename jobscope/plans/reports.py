@@ -103,6 +103,14 @@ def approx_distinct_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.approx_distinct_jobs(clean_postings(spark, tables_dir))
 
 
+def posting_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.posting_churn(clean_postings(spark, tables_dir))
+
+
+def unparsed_pay_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.unparsed_pay_texts(clean_postings(spark, tables_dir))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 def _count_report_sql(value_sql: str, k: int, items_cte: str | None = None) -> str:
@@ -234,3 +242,30 @@ kept AS (
         FROM clean WHERE salary > 0)
   GROUP BY ALL HAVING count(*) >= 5)
 """)
+
+POSTING_CHURN_SQL = with_clean("""
+SELECT s.keyword, s.search_time, s.prev_search_time,
+       (SELECT count(*) FROM jobs j WHERE j.keyword = s.keyword AND j.search_time = s.search_time) AS jobs,
+       (SELECT count(*) FROM jobs j WHERE j.keyword = s.keyword AND j.search_time = s.search_time
+          AND NOT EXISTS (SELECT 1 FROM jobs p WHERE p.keyword = s.keyword
+                          AND p.search_time = s.prev_search_time AND p.job_id = j.job_id)) AS new_jobs,
+       (SELECT count(*) FROM jobs j WHERE j.keyword = s.keyword AND j.search_time = s.search_time
+          AND EXISTS (SELECT 1 FROM jobs p WHERE p.keyword = s.keyword
+                      AND p.search_time = s.prev_search_time AND p.job_id = j.job_id)) AS kept_jobs,
+       (SELECT count(*) FROM jobs p WHERE p.keyword = s.keyword AND p.search_time = s.prev_search_time
+          AND NOT EXISTS (SELECT 1 FROM jobs j WHERE j.keyword = s.keyword
+                          AND j.search_time = s.search_time AND j.job_id = p.job_id)) AS gone_jobs
+FROM snaps s
+""", extra_ctes="""
+jobs AS (SELECT DISTINCT keyword, search_time, job_id FROM (
+  SELECT keyword, search_time, nullif(regexp_extract(detail_url, 'job/(.*)\\?', 1), '') AS job_id FROM clean)
+  WHERE job_id IS NOT NULL),
+snaps AS (SELECT keyword, search_time,
+                 lag(search_time) OVER (PARTITION BY keyword ORDER BY search_time) AS prev_search_time
+          FROM (SELECT DISTINCT keyword, search_time FROM clean))
+""")
+
+UNPARSED_PAY_TEXTS_SQL = with_clean("""
+SELECT keyword, search_time, salary_text, count(*) AS n FROM clean WHERE salary IS NULL
+GROUP BY keyword, search_time, salary_text
+""")
