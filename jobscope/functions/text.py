@@ -16,3 +16,14 @@ def unicode_trim(col: Column) -> Column:
 def clean_text(col: Column) -> Column:
     """Delete every newline, then trim Unicode white space at both ends."""
     return unicode_trim(F.replace(col, F.lit("\n"), F.lit("")))
+
+
+def city_prefix(location: Column, n: int = 3) -> Column:
+    """The city of a location: its first ``n`` characters (code points), blanks included."""
+    return F.substring(location, 1, n)
+
+
+def join_labels(items: Column, field: str | None = None, sep: str = ",") -> Column:
+    """Join a list (or one field of a list of structs) with ``sep``; an empty list gives ''."""
+    values = F.transform(items, lambda x: x[field]) if field else items
+    return F.array_join(values, sep)

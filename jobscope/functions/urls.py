@@ -33,3 +33,9 @@ def job_id_from_url(url: Column) -> Column:
 def detail_request_url(job_id: Column, base: str = DETAIL_API_BASE) -> Column:
     """Job-detail API address for a job id (NULL stays NULL)."""
     return F.concat(F.lit(base), job_id)
+
+
+def detail_request(url: Column, base: str = DETAIL_API_BASE) -> Column:
+    """struct(job_id, url) of the job-detail request for a listing link (both NULL without a job id)."""
+    job_id = job_id_from_url(url)
+    return F.struct(job_id.alias("job_id"), detail_request_url(job_id, base).alias("url"))

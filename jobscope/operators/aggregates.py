@@ -26,6 +26,11 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
 
+def drop_blank(df: DataFrame, col: str) -> DataFrame:
+    """Drop rows whose whole value of ``col`` is the empty string (before any splitting)."""
+    return df.filter(F.col(col) != "")
+
+
 def share_of_total(df: DataFrame, col: str = "n", by=SNAPSHOT_KEY, alias: str = "pct") -> DataFrame:
     """Each row's percent of its group's total of ``col``.
 
@@ -56,7 +61,7 @@ def multi_frequency(df: DataFrame, col: str, skip_blank: bool, by=SNAPSHOT_KEY)
 
     With ``skip_blank`` rows whose whole value is '' are dropped before splitting.
     """
-    rows = df.filter(F.col(col) != "") if skip_blank else df
+    rows = drop_blank(df, col) if skip_blank else df
     items = explode_labels(rows.select(*by, col), col)
     return frequency(items, F.col("value"), by)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.functions import job_id_from_url, search_url
+from jobscope.functions import job_id_from_url, join_labels, search_url
 from jobscope.schemas import CARD_TEXT_FIELDS, DETAIL_TEXT_FIELDS, POSTING_COLUMNS
 from jobscope.sources import html_cards
 from jobscope.sources.html_cards import CARD_SCHEMA, cards_from_pages
@@ -22,6 +22,20 @@ MAX_ATTEMPTS = 5
 END_OF_RESULTS = "搜尋條件無符合工作機會"  # "no jobs match the search": past the last result page
 
 
+def stamp_snapshot(df: DataFrame, keyword: str, search_time) -> DataFrame:
+    """Prefix every row with the snapshot key of one crawl (keyword as typed, time as given)."""
+    return df.select(F.lit(keyword).cast("string").alias("keyword"),
+                     F.lit(search_time).cast("timestamp_ntz").alias("search_time"), "*")
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of batches aligned by column name; repeated rows stay, missing columns are NULL."""
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
+
+
 def search_requests(searches: DataFrame, **url_parts) -> DataFrame:
     """One result-page request per crawl and page 1..max_page, for an outside downloader.
 
@@ -46,8 +60,13 @@ def _first_success(max_attempts: int) -> Column:
 
 
 def pick_page_responses(page_fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """(K, page, attempt, body) per requested page; attempt and body NULL when none succeeded."""
-    return (page_fetches.groupBy(*K, "page").agg(_first_success(max_attempts))
+    """(K, page, attempt, body) per requested page; attempt and body NULL when none succeeded.
+
+    Rows without a crawl key or page number identify no request and are skipped.
+    """
+    keyed = page_fetches.filter(F.col("keyword").isNotNull() & F.col("search_time").isNotNull()
+                                & F.col("page").isNotNull())
+    return (keyed.groupBy(*K, "page").agg(_first_success(max_attempts))
             .select(*K, "page", F.col("_pick.attempt").alias("attempt"), F.col("_pick.body").alias("body")))
 
 
@@ -64,44 +83,34 @@ def pick_responses(page_fetches: DataFrame, detail_fetches: DataFrame,
         *K, F.lit("page").alias("kind"), "page", F.lit(None).cast("string").alias("job_id"), "attempt", "body")
     details = pick_detail_responses(detail_fetches, max_attempts).select(
         *K, F.lit("detail").alias("kind"), F.lit(None).cast("int").alias("page"), "job_id", "attempt", "body")
-    return pages.unionByName(details)
+    return union_batches(pages, details)
 
 
 def truncate_pages(picked_pages: DataFrame, end_marker: str = END_OF_RESULTS) -> DataFrame:
     """Keep each crawl's pages numbered below its first stopping page.
 
     A page stops the crawl when it has no picked body, shows ``end_marker``, or
-    is missing between 1 and the last page present. Both windows are
-    partitioned by crawl and share one sort; a crawl holds at most its page
-    limit of rows, so no window partition grows with the data.
+    is missing between 1 and the last page present. The stop is found on a
+    narrow (crawl, page, stop) projection with windows keyed by crawl, so page
+    HTML is never sorted or moved by crawl; the kept page keys are joined back
+    onto the picked pages, which are already partitioned by (crawl, page) and
+    are read from the same shuffle output instead of being computed twice.
     """
     ordered = Window.partitionBy(*K).orderBy("page")
-    stop = F.col("body").isNull() | F.col("body").contains(end_marker)
+    flags = picked_pages.select(*K, "page", (F.col("body").isNull() | F.col("body").contains(end_marker))
+                                .alias("_stop"))
     position = F.row_number().over(ordered)
-    candidate = F.least(F.when(stop, F.col("page")), F.when(F.col("page") != position, position))
-    flagged = picked_pages.withColumn("_candidate", candidate)
-    flagged = flagged.withColumn("_cut", F.min("_candidate").over(Window.partitionBy(*K)))
-    return (flagged.filter(F.col("_cut").isNull() | (F.col("page") < F.col("_cut")))
-                   .select(*K, "page", "body"))
-
-
-def by_crawl(fetches: DataFrame) -> DataFrame:
-    """Hash-partition fetch rows by crawl into ``spark.sql.shuffle.partitions`` partitions.
-
-    Picking (by crawl and page or job), the page cut-off (by crawl) and the
-    joins downstream all group on keys that contain the crawl key, so this one
-    shuffle serves every later stage. The partition count is explicit so that
-    adaptive execution does not merge the partitions of the CPU-heavy parsing
-    stage into a single task.
-    """
-    n = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fetches.repartition(n, *K)
+    candidate = F.least(F.when(F.col("_stop"), F.col("page")), F.when(F.col("page") != position, position))
+    flags = flags.withColumn("_candidate", candidate)
+    flags = flags.withColumn("_cut", F.min("_candidate").over(Window.partitionBy(*K)))
+    kept = flags.filter(F.col("_cut").isNull() | (F.col("page") < F.col("_cut"))).select(*K, "page")
+    return picked_pages.join(kept, [*K, "page"]).select(*K, "page", "body")
 
 
 def crawl_pages(page_fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS,
                 end_marker: str = END_OF_RESULTS) -> DataFrame:
     """The kept result pages of every crawl: picked downloads cut at the first stopping page."""
-    return truncate_pages(pick_page_responses(by_crawl(page_fetches), max_attempts), end_marker)
+    return truncate_pages(pick_page_responses(page_fetches, max_attempts), end_marker)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -141,11 +150,10 @@ def _detail_value(field: str) -> Column:
     """The text of one detail field from its variant node (lists joined with ',')."""
     node = F.col(f"_n_{field}")
     if field in ("categories", "skills"):
-        items = F.expr(f"transform(try_variant_get(_n_{field}, '$', 'array<variant>'), "
-                       f"x -> variant_get(x, '$.description', 'string'))")
-        value = F.array_join(items, ",")
+        value = join_labels(F.expr(f"try_variant_get(_n_{field}, '$', 'array<struct<description:string>>')"),
+                            "description")
     elif field == "majors":
-        value = F.array_join(F.expr(f"try_variant_get(_n_{field}, '$', 'array<string>')"), ",")
+        value = join_labels(F.expr(f"try_variant_get(_n_{field}, '$', 'array<string>')"))
     else:
         value = F.expr(f"variant_get(_n_{field}, '$', 'string')")
     return (F.when(node.isNull(), F.lit(""))
@@ -205,7 +213,7 @@ def assemble_postings(page_fetches: DataFrame, detail_fetches: DataFrame,
                       max_attempts: int = MAX_ATTEMPTS, end_marker: str = END_OF_RESULTS) -> DataFrame:
     """Raw posting rows (postings_raw's 19 columns plus parse_error) from downloaded responses."""
     pages = crawl_pages(page_fetches, max_attempts, end_marker)
-    details = parse_details(pick_detail_responses(by_crawl(detail_fetches), max_attempts))
+    details = parse_details(pick_detail_responses(detail_fetches, max_attempts))
     return attach_details(extract_cards(pages), details).select(*POSTING_COLUMNS, "parse_error")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
-from jobscope.functions import percent
+from jobscope.functions import city_prefix, percent
 from jobscope.operators.aggregates import (explode_labels, frequency, multi_frequency,
                                            ranked_by_count, ranked_by_mean, supported_mean, top_k)
 
@@ -48,7 +48,7 @@ def top_categories(clean: DataFrame, k: int = 10, by=SNAPSHOT_KEY) -> DataFrame:
 
 def top_locations(clean: DataFrame, k: int = 10, by=SNAPSHOT_KEY) -> DataFrame:
     """Postings by city: the first three characters of the location."""
-    return _count_report(frequency(clean, F.substring("location", 1, 3), by), k, by)
+    return _count_report(frequency(clean, city_prefix(F.col("location")), by), k, by)
 
 
 def experience_distribution(clean: DataFrame, k: int = 10, by=SNAPSHOT_KEY) -> DataFrame:
@@ -71,8 +71,9 @@ def top_skills(clean: DataFrame, k: int = 15, by=SNAPSHOT_KEY) -> DataFrame:
     return _count_report(multi_frequency(clean, "skills", True, by), k, by)
 
 
-def _disclosed(clean: DataFrame) -> DataFrame:
-    return clean.filter(F.col("salary") > 0)
+def disclosed_salaries(clean: DataFrame, by=SNAPSHOT_KEY, keep: tuple = ("categories",)) -> DataFrame:
+    """Postings that state their pay (salary > 0), projected to the group key, ``keep`` and salary."""
+    return clean.filter(F.col("salary") > 0).select(*by, *keep, "salary")
 
 
 def pay_by(clean: DataFrame, value: str, min_n: int = 5, k: int | None = None,
@@ -83,14 +84,14 @@ def pay_by(clean: DataFrame, value: str, min_n: int = 5, k: int | None = None,
     the posting in full; ``skip_blank`` drops rows whose whole list is ''.
     ``location`` is grouped by its first three characters (the city).
     """
-    rows = _disclosed(clean).select(*by, "salary", value)
+    rows = disclosed_salaries(clean, by, (value,))
     if split_list:
         if skip_blank:
             rows = rows.filter(F.col(value) != "")
         rows = explode_labels(rows, value, alias="_item")
         expr = F.col("_item")
     elif value == "location":
-        expr = F.substring("location", 1, 3)
+        expr = city_prefix(F.col("location"))
     else:
         expr = F.col(value)
     stats = supported_mean(rows, expr, "salary", min_n, by)
@@ -192,7 +193,7 @@ def report_items(clean: DataFrame, by=SNAPSHOT_KEY) -> DataFrame:
     items = F.concat(
         _one("top_industries", F.col("industry")),
         _many("top_categories", "categories", False),
-        _one("top_locations", F.substring("location", 1, 3)),
+        _one("top_locations", city_prefix(F.col("location"))),
         _one("experience_distribution", F.col("experience")),
         _one("education_distribution", F.col("education")),
         _many("top_majors", "majors", True),
