@@ -13,7 +13,9 @@ def read_run_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.crawl_progress(read_run_logs(spark, tables_dir))
+    """Progress per crawl log; its aggregates ignore repeated lines, so no deduplication pass."""
+    lines = read_table(spark, tables_dir, "log_lines")
+    return ops.crawl_progress(ops.parse_log_lines(lines, deduplicate=False))
 
 
 def crawl_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

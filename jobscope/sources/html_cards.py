@@ -10,6 +10,8 @@ and reads the card fields by CSS class and position among descendants.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 from typing import Iterator
 
@@ -32,10 +34,19 @@ CARD_SCHEMA = ("keyword string, search_time timestamp_ntz, page int, pos int, "
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element with its children (elements and text); attributes are parsed on first use."""
 
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+    __slots__ = ("tag", "_raw", "_attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs, parent: "Element | None"):
+        self.tag, self.children, self.parent = tag, [], parent
+        self._raw, self._attrs = (attrs, None) if isinstance(attrs, str) else (None, attrs)
+
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attributes(self._raw)
+        return self._attrs
 
     def classes(self) -> set:
         return set((self.attrs.get("class") or "").split())
@@ -69,6 +80,8 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    """Reference tree builder on the standard library parser (slow; kept for comparison)."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
@@ -94,13 +107,78 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(data)
 
 
-def parse_html(body: str) -> Element:
+def parse_html_stdlib(body: str) -> Element:
     builder = _TreeBuilder()
     builder.feed(body)
     builder.close()
     return builder.root
 
 
+# One pass of a compiled regular expression splits a page into comments,
+# declarations, end tags, start tags and text; the tree is built from those
+# tokens with the same rules as the standard-library builder above.
+_TOKENS = re.compile(r"""
+    (?P<comment><!--.*?(?:--!?>|\Z))
+  | (?P<decl><[!?][^>]*>?)
+  | </(?P<end>[a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>
+  | <(?P<start>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
+  | (?P<text>[^<]+|<)
+""", re.S | re.X)
+_ATTR = re.compile(r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+
+
+def _attributes(text: str) -> dict:
+    attrs = {}
+    for name, has_value, value in _ATTR.findall(" " + text):
+        if value[:1] in ("'", '"') and value[:1] == value[-1:] and len(value) >= 2:
+            value = value[1:-1]
+        attrs[name.lower()] = unescape(value) if has_value else ""
+    return attrs
+
+
+_RAW_BLOCK = re.compile(r"""<(script|style)(?=[\t\n\r\f />])((?:[^>"']|"[^"]*"|'[^']*')*)>(.*?)"""
+                        r"""(?:</\1(?=[\t\n\r\f />])[^>]*>|\Z)""", re.S | re.I)
+
+
+def _feed(segment: str, current: Element) -> Element:
+    """Add the tokens of a segment without raw-text elements; return the open element."""
+    for _comment, _decl, end, start, attrs, text in _TOKENS.findall(segment):
+        if text:
+            current.children.append(unescape(text) if "&" in text else text)
+        elif start:
+            tag = start.lower()
+            node = Element(tag, attrs, current)
+            current.children.append(node)
+            if tag not in VOID_TAGS and not attrs.rstrip().endswith("/"):
+                current = node
+        elif end:
+            tag, node = end.lower(), current
+            while node is not None and node.tag != tag:
+                node = node.parent
+            if node is not None and node.parent is not None:
+                current = node.parent
+    return current
+
+
+def parse_html(body: str) -> Element:
+    """Element tree of a page, tolerant of unclosed and stray tags.
+
+    Script and style contents are opaque text (a ``</p>`` inside a script is
+    not a tag); everything else is tokenized by one regular expression.
+    """
+    root = Element("#document", {}, None)
+    current, pos = root, 0
+    for block in _RAW_BLOCK.finditer(body):
+        current = _feed(body[pos:block.start()], current)
+        node = Element(block.group(1).lower(), block.group(2), current)
+        current.children.append(node)
+        if block.group(3):
+            node.children.append(block.group(3))
+        pos = block.end()
+    _feed(body[pos:], current)
+    return root
+
+
 def clean(text: str | None) -> str | None:
     """Delete newlines, then strip Unicode white space at both ends."""
     return None if text is None else text.replace("\n", "").strip()
@@ -111,7 +189,27 @@ def _nth(items: list, n: int):
 
 
 def card_fields(card: Element) -> dict:
-    """The ten listed fields of one card; missing elements give None and are named in parse_error."""
+    """The ten listed fields of one card; missing elements give None and are named in parse_error.
+
+    One walk over the card's descendants, in document order, collects every
+    ``a`` and ``li`` and the first date span, title link, tag box and intro list.
+    """
+    anchors, items = [], []
+    date = title = tag_box = intro = None
+    for e in card.descendants():
+        tag = e.tag
+        if tag == "a":
+            anchors.append(e)
+            if title is None and TITLE_CLASS <= e.classes():
+                title = e
+        elif tag == "li":
+            items.append(e)
+        elif tag == "span" and date is None and DATE_CLASS <= e.classes():
+            date = e
+        elif tag == "div" and tag_box is None and TAG_BOX_CLASS <= e.classes():
+            tag_box = e
+        elif tag == "ul" and intro is None and INTRO_CLASS <= e.classes():
+            intro = e
     missing = []
 
     def need(value, name):
@@ -119,15 +217,11 @@ def card_fields(card: Element) -> dict:
             missing.append(name)
         return value
 
-    anchors = card.find_all("a")
-    items = card.find_all("li")
-    date = need(card.find("span", DATE_CLASS), "announce_date")
-    title = need(card.find("a", TITLE_CLASS), "title")
+    need(date, "announce_date")
+    need(title, "title")
     company = need(_nth(anchors, 1), "company")
     industry = need(_nth(items, 2), "industry")
-    tag_box = card.find("div", TAG_BOX_CLASS)
     pay = need(tag_box.find("span") if tag_box is not None else None, "salary_text")
-    intro = card.find("ul", INTRO_CLASS)
     intro_items = intro.find_all("li") if intro is not None else []
     location = need(_nth(intro_items, 0), "location")
     experience = need(_nth(intro_items, 1), "experience")
@@ -154,9 +248,9 @@ def card_fields(card: Element) -> dict:
     return fields
 
 
-def page_cards(body: str) -> list[dict]:
+def page_cards(body: str, parse=None) -> list[dict]:
     """Every card of one page in document order."""
-    root = parse_html(body)
+    root = (parse or parse_html)(body)
     return [card_fields(card) for card in root.find_all("article", CARD_CLASS)]
 
 
