@@ -83,18 +83,15 @@ def fit_idf(tokens: DataFrame, n_docs: int, key=DOC_KEY) -> DataFrame:
 
 
 def median_idf(idf_terms: DataFrame) -> float | None:
-    """The idf at 0-based position floor(m / 2) of the m values sorted ascending.
+    """The idf at 0-based position floor(m / 2) of the m values sorted ascending (None if empty).
 
-    ``percentile_disc`` returns the smallest value whose cumulative share
-    reaches p; p is placed halfway between positions floor(m/2) and
-    floor(m/2) + 1, which selects exactly that element.
+    ``percentile_disc(0.5)`` returns the first value whose cumulative share
+    reaches one half, i.e. 0-based position ceil(m / 2) - 1 of its ordering;
+    over the values sorted descending that is ascending position floor(m / 2).
+    One aggregation, no separate count.
     """
-    m = idf_terms.count()
-    if m == 0:
-        return None
-    p = (m // 2 + 0.5) / m
-    row = idf_terms.agg(F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY idf)").alias("v")).first()
-    return row.v
+    row = idf_terms.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY idf DESC)").alias("v")).first()
+    return None if row is None else row.v
 
 
 def top_keywords(tokens: DataFrame, idf_terms: DataFrame, k: int = 100, by=K,

@@ -111,8 +111,10 @@ def test_median_idf_is_element_at_half(spark):
     idf = read_table(spark, tables, "idf_terms")
     values = sorted(r.idf for r in idf.collect())
     assert text.median_idf(idf) == values[len(values) // 2]
-    small = spark.createDataFrame([(f"t{i}", float(v)) for i, v in enumerate([5, 1, 4, 2])], IDF_TERMS)
-    assert text.median_idf(small) == 4.0
+    for values in ([5, 1, 4, 2], [3], [2, 1], [9, 1, 5], [1, 1, 2, 2, 3], [7, 7, 7, 1]):
+        small = spark.createDataFrame([(f"t{i}", float(v)) for i, v in enumerate(values)], IDF_TERMS)
+        assert text.median_idf(small) == sorted(values)[len(values) // 2], values
+    assert text.median_idf(spark.createDataFrame([], IDF_TERMS)) is None
 
 
 def test_fit_idf_formula(spark):
