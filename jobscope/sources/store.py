@@ -44,13 +44,24 @@ def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], CATALOG)
 
 
+def crawl_dates(snapshots: DataFrame) -> list:
+    """Distinct crawl dates of a batch: bounded by the calendar, used to prune store reads."""
+    return sorted(r.d for r in snapshots.select(F.to_date("search_time").alias("d")).distinct().collect()
+                  if r.d is not None)
+
+
 def append_postings(clean: DataFrame, store_path: str) -> None:
-    """Append the snapshots of ``clean`` that the store does not hold yet."""
+    """Append the snapshots of ``clean`` that the store does not hold yet.
+
+    Only the date folders of the batch's crawl dates are read to find the
+    snapshots already stored.
+    """
     spark = clean.sparkSession
     batch = clean.select(*CLEAN_POSTING_COLUMNS).withColumn("search_date", F.to_date("search_time"))
     existing = _read_or_none(spark, STORED_POSTINGS, store_path)
     if existing is not None:
-        stored = existing.select("search_date", *K).distinct()
+        dates = crawl_dates(clean)
+        stored = existing.filter(F.col("search_date").isin(dates)).select("search_date", *K).distinct()
         batch = batch.join(stored, ["search_date", *K], "left_anti")
     (batch.repartition("search_date", *K)
           .sortWithinPartitions("search_date", *K, "page", "pos")
@@ -65,7 +76,7 @@ def append_catalog(snapshots: DataFrame, store_path: str, catalog_path: str) ->
     """
     spark = snapshots.sparkSession
     keys = snapshots.select(*K).distinct()
-    stored = (read_postings(spark, store_path)
+    stored = (read_postings(spark, store_path).filter(F.col("search_date").isin(crawl_dates(keys)))
               .join(keys.withColumn("search_date", F.to_date("search_time")), ["search_date", *K], "left_semi")
               .groupBy(*K).agg(F.count(F.lit(1)).alias("n_postings")))
     rows = keys.join(stored, K, "left").select(
