@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
 from jobscope.functions import snapshot_label
+from jobscope.session import shared_dir
 
 K = list(SNAPSHOT_KEY)
 
@@ -44,6 +45,7 @@ def global_rank(df: DataFrame, order: list[Column], alias: str = "rank") -> Data
     and position inside the partition; a table of row counts per partition (one
     row per partition, so bounded by the partition count) gives the offsets.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
     # monotonically_increasing_id holds the partition index in the upper 31 bits.
     sorted_df = sorted_df.withColumn("_row", F.monotonically_increasing_id()

@@ -7,6 +7,7 @@ checkpoints, stream state) goes under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,15 @@ def build_session(master: str | None = None, app_name: str = "jobscope",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job output, from the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    """The cluster-wide folder for checkpoints and job output, from the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``). A
+    local-mode session without one runs on a single machine, where a fresh
+    temporary folder is as shared as any; it is set as the checkpoint folder.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobscope-local-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
