@@ -111,7 +111,7 @@ def unparsed_pay_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unparsed_pay_texts(clean_postings(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------
+# ---- the results stated in SQL (DuckDB) -------------------------------------
 
 def _count_report_sql(value_sql: str, k: int, items_cte: str | None = None) -> str:
     source = items_cte or f"SELECT keyword, search_time, {value_sql} AS value FROM clean"

@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries (DuckDB dialect)."""
+"""SQL building blocks shared by the SQL statements of job results (DuckDB dialect)."""
 
 # Monthly pay of a salary_text expression, stated directly from the pay rules.
 MONTHLY_SALARY_SQL = r"""

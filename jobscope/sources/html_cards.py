@@ -80,7 +80,7 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    """Reference tree builder on the standard library parser (slow; kept for comparison)."""
+    """Tree builder on the standard-library parser (slower; kept to check the fast one)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
