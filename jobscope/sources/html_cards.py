@@ -254,9 +254,19 @@ def page_cards(body: str, parse=None) -> list[dict]:
     return [card_fields(card) for card in root.find_all("article", CARD_CLASS)]
 
 
+OUTPUT_CHUNK = 5000  # cards per output frame, to bound worker memory on large input batches
+
+
 def cards_from_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (keyword, search_time, page, body) -> one row per card."""
     columns = ["keyword", "search_time", "page", "pos", *CARD_TEXT_FIELDS, "parse_error"]
+
+    def frame(rows):
+        out = pd.DataFrame(rows, columns=columns)
+        out["page"] = out["page"].astype("int32")
+        out["pos"] = out["pos"].astype("int32")
+        return out
+
     for batch in batches:
         rows = []
         for keyword, search_time, page, body in zip(batch["keyword"], batch["search_time"],
@@ -266,7 +276,8 @@ def cards_from_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pos, fields in enumerate(page_cards(body)):
                 rows.append({"keyword": keyword, "search_time": search_time, "page": page,
                              "pos": pos, **fields})
-        out = pd.DataFrame(rows, columns=columns)
-        out["page"] = out["page"].astype("int32")
-        out["pos"] = out["pos"].astype("int32")
-        yield out
+            if len(rows) >= OUTPUT_CHUNK:
+                yield frame(rows)
+                rows = []
+        if rows:
+            yield frame(rows)
