@@ -1,0 +1,95 @@
+"""Tokenizing with a large user lexicon: an Aho-Corasick automaton inside ``mapInPandas``.
+
+For lexicons too large to inline in one regular expression, every task builds
+an automaton from the broadcast term list once and scans its texts with it.
+The segmentation rule is the same as the regular-expression tokenizer: at each
+position the longest term starting there wins; otherwise an ASCII letter or
+digit run, or a run of Han characters cut into pairs from the left; runs stop
+before any position where a term starts.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+
+_AUTOMATA: dict = {}
+
+
+def _automaton(terms_id: str, terms: list[str]):
+    import ahocorasick
+
+    if terms_id not in _AUTOMATA:
+        automaton = ahocorasick.Automaton()
+        for term in terms:
+            automaton.add_word(term, len(term))
+        automaton.make_automaton()
+        _AUTOMATA[terms_id] = automaton
+    return _AUTOMATA[terms_id]
+
+
+def _is_ascii_alnum(ch: str) -> bool:
+    return ch.isascii() and ch.isalnum()
+
+
+def segment(text: str, automaton, is_han) -> list[str]:
+    """Tokens of one text in order."""
+    longest = [0] * (len(text) + 1)
+    if len(automaton):
+        for end, length in automaton.iter(text):
+            start = end - length + 1
+            if length > longest[start]:
+                longest[start] = length
+    out, i, n = [], 0, len(text)
+    while i < n:
+        if longest[i]:
+            out.append(text[i:i + longest[i]])
+            i += longest[i]
+            continue
+        ch = text[i]
+        if _is_ascii_alnum(ch) or is_han(ch):
+            same = _is_ascii_alnum if _is_ascii_alnum(ch) else is_han
+            j = i + 1
+            while j < n and same(text[j]) and not longest[j]:
+                j += 1
+            if same is _is_ascii_alnum:
+                out.append(text[i:j])
+            else:
+                out.extend(text[k:min(k + 2, j)] for k in range(i, j, 2))
+            i = j
+        else:
+            i += 1
+    return out
+
+
+def tokenizer(terms_broadcast, key: list[str]):
+    """A ``mapInPandas`` function: (key..., text) -> (key..., idx, token).
+
+    Each Python worker builds the automaton once per lexicon and reuses it
+    for every batch and task it runs.
+    """
+    import uuid
+
+    import regex
+
+    terms_id = uuid.uuid4().hex
+
+    han = regex.compile(r"\p{Han}")
+
+    def is_han(ch: str) -> bool:
+        return han.match(ch) is not None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = _automaton(terms_id, terms_broadcast.value)
+        for batch in batches:
+            rows = []
+            for record in batch.itertuples(index=False):
+                values = record[:-1]
+                for idx, token in enumerate(segment(record[-1] or "", automaton, is_han)):
+                    rows.append((*values, idx, token))
+            out = pd.DataFrame(rows, columns=[*key, "idx", "token"])
+            out["idx"] = out["idx"].astype("int32")
+            yield out
+
+    return run
