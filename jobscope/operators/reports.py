@@ -7,7 +7,7 @@ broken by value ascending in code-point order, which makes results stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
@@ -166,12 +166,12 @@ REPORT_COLUMNS = ["section", "value", "n", "pct", "rank", "mean_salary", "score"
 _ITEM = "struct<section:string,value:string,hit:boolean>"
 
 
-def _one(section: str, value, hit=None):
+def _one(section: str, value: Column, hit: Column | None = None) -> Column:
     return F.array(F.struct(F.lit(section).alias("section"), value.cast("string").alias("value"),
                             (F.lit(True) if hit is None else F.coalesce(hit, F.lit(False))).alias("hit")))
 
 
-def _many(section: str, col: str, skip_blank: bool):
+def _many(section: str, col: str, skip_blank: bool) -> Column:
     items = F.split(F.col(col), ",", -1)
     if skip_blank:
         items = F.when(F.col(col) != "", items)

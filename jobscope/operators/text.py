@@ -1,9 +1,11 @@
 """Keyword extraction from the other-conditions text of cleaned postings.
 
-Segmentation runs per posting as a JVM regular expression (no Python
-workers): user-lexicon terms are matched first and kept whole, ASCII letter and
-digit runs become words, and runs of Han characters are cut into pairs from
-the left. Term frequencies are pooled per snapshot and weighted by an IDF table.
+Segmentation runs per posting as one JVM regular expression: user-lexicon
+terms are matched first and kept whole, ASCII letter and digit runs become
+words, and runs of Han characters are cut into pairs from the left. Lexicons
+too large for one expression use an Aho-Corasick automaton in Python tasks
+with the same rule. Term frequencies are pooled per snapshot and weighted by an
+IDF table.
 """
 
 from __future__ import annotations
@@ -54,10 +56,10 @@ def lexicon_terms(lexicon: DataFrame, which: str = "user",
                   max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
     """The terms of one list, fetched to the driver only after their number is checked."""
     terms = lexicon.filter(F.col("list") == which).select("term").distinct()
-    sample = [r.term for r in terms.limit(max_terms + 1).collect()]
-    if len(sample) > max_terms:
+    fetched = [r.term for r in terms.limit(max_terms + 1).collect()]
+    if len(fetched) > max_terms:
         raise ValueError(f"lexicon '{which}' has more than {max_terms} terms")
-    return sample
+    return fetched
 
 
 def tokenize(docs: DataFrame, terms: list[str], text: str = "other_conditions",

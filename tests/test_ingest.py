@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from jobscope.operators import ingest
 from jobscope.schemas import DETAIL_FETCHES, PAGE_FETCHES

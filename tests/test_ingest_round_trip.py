@@ -4,7 +4,6 @@ The pages and bodies are made up here from the posting rows; the rendering
 pads and escapes text the way real pages do.
 """
 
-import datetime as dt
 import html
 import json
 import os

@@ -1,6 +1,5 @@
 """Run-log parsing on the documented example and a round trip through log files."""
 
-import os
 
 from jobscope.operators import logs
 from jobscope.schemas import LOG_LINES
