@@ -54,6 +54,7 @@ JOBS = {
     "approx_distinct_jobs": reports.approx_distinct_jobs,
     "posting_churn": reports.posting_churn,
     "unparsed_pay_texts": reports.unparsed_pay_texts,
+    "skill_trend": reports.skill_trend,
     "snapshot_report": reports.snapshot_report,
     "search_requests": ingest.search_requests,
     "pick_responses": ingest.pick_responses,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.functions import job_id_from_url
+from jobscope.functions import job_id_from_url, percent
 from jobscope.operators.aggregates import explode_labels
 from jobscope.operators.reports import pay_by
 
@@ -127,3 +127,23 @@ def unparsed_pay_texts(clean: DataFrame) -> DataFrame:
     """
     return (clean.filter(F.col("salary").isNull())
             .groupBy(*K, "salary_text").agg(F.count(F.lit(1)).alias("n")))
+
+
+def skill_trend(clean: DataFrame) -> DataFrame:
+    """Each skill's share of a snapshot's skill items and its change since the previous snapshot.
+
+    Items as in the skills ranking (blank lists skipped, items untrimmed). The
+    previous snapshot is the keyword's latest earlier one with cleaned postings;
+    prev_pct is NULL when the skill was not listed there.
+    """
+    items = explode_labels(clean.filter(F.col("skills") != "").select(*K, "skills"), "skills", alias="skill")
+    counts = items.groupBy(*K, "skill").agg(F.count(F.lit(1)).alias("n"))
+    shares = counts.withColumn("pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy(*K))))
+    snapshots = clean.select(*K).distinct().withColumn(
+        "prev_search_time", F.lag("search_time").over(Window.partitionBy("keyword").orderBy("search_time")))
+    earlier = shares.select("keyword", F.col("search_time").alias("prev_search_time"), "skill",
+                            F.col("pct").alias("prev_pct"))
+    return (shares.join(snapshots, K)
+                  .join(earlier, ["keyword", "prev_search_time", "skill"], "left")
+                  .select(*K, "skill", "n", "pct", "prev_search_time", "prev_pct",
+                          F.round(F.col("pct") - F.col("prev_pct"), 2).alias("change")))

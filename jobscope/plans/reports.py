@@ -107,6 +107,10 @@ def posting_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.posting_churn(clean_postings(spark, tables_dir))
 
 
+def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.skill_trend(clean_postings(spark, tables_dir))
+
+
 def unparsed_pay_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unparsed_pay_texts(clean_postings(spark, tables_dir))
 
@@ -269,3 +273,19 @@ UNPARSED_PAY_TEXTS_SQL = with_clean("""
 SELECT keyword, search_time, salary_text, count(*) AS n FROM clean WHERE salary IS NULL
 GROUP BY keyword, search_time, salary_text
 """)
+
+SKILL_TREND_SQL = with_clean(f"""
+SELECT s.keyword, s.search_time, s.skill, s.n, s.pct, snaps.prev_search_time, p.pct AS prev_pct,
+       round(s.pct - p.pct, 2) AS change
+FROM shares s JOIN snaps USING (keyword, search_time)
+LEFT JOIN shares p ON p.keyword = s.keyword AND p.search_time = snaps.prev_search_time AND p.skill = s.skill
+""", extra_ctes=f"""
+shares AS (
+  SELECT keyword, search_time, skill, count(*) AS n,
+         {pct('count(*)', 'sum(count(*)) OVER (PARTITION BY keyword, search_time)')} AS pct
+  FROM (SELECT keyword, search_time, unnest(string_split(skills, ',')) AS skill FROM clean WHERE skills <> '')
+  GROUP BY keyword, search_time, skill),
+snaps AS (SELECT keyword, search_time,
+                 lag(search_time) OVER (PARTITION BY keyword ORDER BY search_time) AS prev_search_time
+          FROM (SELECT DISTINCT keyword, search_time FROM clean))
+""")
