@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
 from jobscope.functions import snapshot_label
-from jobscope.session import shared_dir
+from jobscope.operators.ordering import global_rank
 
 K = list(SNAPSHOT_KEY)
 
@@ -36,33 +36,11 @@ def with_label(catalog: DataFrame) -> DataFrame:
                                                       F.col("n_postings")))
 
 
-def global_rank(df: DataFrame, order: list[Column], alias: str = "rank") -> DataFrame:
-    """1-based position of every row in one total order, without a single-task window.
-
-    The rows are range-partitioned and sorted by ``order`` and checkpointed to
-    the shared checkpoint folder, so the partitioning the offsets are computed
-    from cannot change on recomputation. Each row then gets its partition index
-    and position inside the partition; a table of row counts per partition (one
-    row per partition, so bounded by the partition count) gives the offsets.
-    """
-    shared_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
-    # monotonically_increasing_id holds the partition index in the upper 31 bits.
-    sorted_df = sorted_df.withColumn("_row", F.monotonically_increasing_id()
-                                     .bitwiseAND(F.lit((1 << 33) - 1)))
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    ranked = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return (ranked.withColumn(alias, (F.coalesce("_offset", F.lit(0)) + F.col("_row") + 1).cast("int"))
-                  .drop("_pid", "_row", "_offset"))
-
-
 def list_snapshots(catalog: DataFrame) -> DataFrame:
     """Catalog newest first (search_time descending, then keyword ascending) with labels and rank."""
     labelled = with_label(catalog.select(*K, "n_postings"))
     ranked = global_rank(labelled, [F.col("search_time").desc(), F.col("keyword").asc()])
-    return ranked.select(*K, "n_postings", "label", "rank")
+    return ranked.select(*K, "n_postings", "label", F.col("rank").cast("int").alias("rank"))
 
 
 def latest_snapshot(catalog: DataFrame) -> DataFrame:

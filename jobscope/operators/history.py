@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import job_id_from_url, percent
 from jobscope.operators.aggregates import explode_labels
+from jobscope.operators.ordering import rank_within, with_previous
 from jobscope.operators.reports import pay_by
 
 K = ["keyword", "search_time"]
 
 
+def previous_snapshots(clean: DataFrame) -> DataFrame:
+    """(keyword, search_time, prev_search_time) for every snapshot with cleaned postings.
+
+    The previous snapshot is the keyword's latest earlier one; it is found
+    without a window per keyword, so a keyword holding most snapshots is
+    still spread over many tasks.
+    """
+    return with_previous(clean.select(*K).distinct(), ["keyword"], "search_time", "prev_search_time")
+
+
 def keyword_pay_trend(clean: DataFrame) -> DataFrame:
     """Per snapshot: volume, disclosed count and disclosed pay (mean, min, max), with its
     1-based position ``seq`` among the keyword's snapshots in time order."""
@@ -22,12 +33,12 @@ def keyword_pay_trend(clean: DataFrame) -> DataFrame:
         F.sum(disclosed).alias("_sum"),
         F.min(disclosed).alias("min_salary"),
         F.max(disclosed).alias("max_salary"))
-    seq = F.row_number().over(Window.partitionBy("keyword").orderBy("search_time"))
-    return per_snapshot.select(
+    numbered = rank_within(per_snapshot, ["keyword"], [F.col("search_time").asc()])
+    return numbered.select(
         *K, "postings", "disclosed",
         F.when(F.col("disclosed") > 0,
                F.call_function("div", F.col("_sum"), F.col("disclosed"))).cast("bigint").alias("mean_salary"),
-        "min_salary", "max_salary", seq.cast("int").alias("seq"))
+        "min_salary", "max_salary", F.col("seq").cast("int").alias("seq"))
 
 
 def category_pay_change(clean: DataFrame, min_n: int = 5) -> DataFrame:
@@ -39,8 +50,7 @@ def category_pay_change(clean: DataFrame, min_n: int = 5) -> DataFrame:
     cleaned postings.
     """
     kept = pay_by(clean, "categories", min_n, None, split_list=True).select(*K, "value", "mean_salary", "n")
-    snapshots = clean.select(*K).distinct().withColumn(
-        "prev_search_time", F.lag("search_time").over(Window.partitionBy("keyword").orderBy("search_time")))
+    snapshots = previous_snapshots(clean)
     prev = kept.select("keyword", F.col("search_time").alias("prev_search_time"), "value",
                        F.col("mean_salary").alias("prev_mean"))
     return (kept.join(snapshots, K, "left")
@@ -99,8 +109,7 @@ def posting_churn(clean: DataFrame) -> DataFrame:
     """
     sightings = (with_job_id(clean).filter(F.col("job_id").isNotNull())
                  .select(*K, "job_id").distinct())
-    snapshots = clean.select(*K).distinct().withColumn(
-        "prev_search_time", F.lag("search_time").over(Window.partitionBy("keyword").orderBy("search_time")))
+    snapshots = previous_snapshots(clean)
     earlier = sightings.select("keyword", F.col("search_time").alias("prev_search_time"), "job_id",
                                F.lit(True).alias("_seen_before"))
     current = sightings.join(snapshots, K).join(earlier, ["keyword", "prev_search_time", "job_id"], "left")
@@ -139,8 +148,7 @@ def skill_trend(clean: DataFrame) -> DataFrame:
     items = explode_labels(clean.filter(F.col("skills") != "").select(*K, "skills"), "skills", alias="skill")
     counts = items.groupBy(*K, "skill").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.withColumn("pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy(*K))))
-    snapshots = clean.select(*K).distinct().withColumn(
-        "prev_search_time", F.lag("search_time").over(Window.partitionBy("keyword").orderBy("search_time")))
+    snapshots = previous_snapshots(clean)
     earlier = shares.select("keyword", F.col("search_time").alias("prev_search_time"), "skill",
                             F.col("pct").alias("prev_pct"))
     return (shares.join(snapshots, K)

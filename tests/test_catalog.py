@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobscope.functions import parse_snapshot_label, snapshot_label, snapshot_time
-from jobscope.operators import catalog
+from jobscope.operators import catalog, ordering
 
 
 def test_global_rank_matches_sorted_position(spark):
@@ -15,7 +15,7 @@ def test_global_rank_matches_sorted_position(spark):
     rows = [(f"k{rnd.randint(0, 30)}", base + dt.timedelta(hours=rnd.randint(0, 300)), i) for i in range(700)]
     rows = list({(k, t): (k, t, n) for k, t, n in rows}.values())
     df = spark.createDataFrame(rows, "keyword string, search_time timestamp_ntz, n_postings bigint").repartition(5)
-    ranked = catalog.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()])
+    ranked = ordering.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()])
     expected = sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))
     got = sorted(ranked.collect(), key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
@@ -47,3 +47,23 @@ def test_snapshot_time_from_run_id(spark):
     assert out["data_eng - ETL_1730325300.txt"] == dt.datetime(2024, 10, 30, 21, 55, 0)
     assert out["x_12a.txt"] is None
     assert out["_1711117200.txt"] == dt.datetime(2024, 3, 22, 14, 20, 0)
+
+
+def test_rank_within_and_previous_with_a_hot_group(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    # One keyword holds most rows, as a dominant search term would.
+    keys = {("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 9)}", base + dt.timedelta(minutes=rnd.randint(0, 10**5)))
+            for _ in range(1500)}
+    df = spark.createDataFrame(sorted(keys), "keyword string, search_time timestamp_ntz").repartition(6)
+    got = {(r.keyword, r.search_time): r.seq for r in
+           ordering.rank_within(df, ["keyword"], [F.col("search_time").asc()]).collect()}
+    prev = {(r.keyword, r.search_time): r.prev for r in
+            ordering.with_previous(df, ["keyword"], "search_time", "prev").collect()}
+    by_group = {}
+    for k, t in sorted(keys):
+        by_group.setdefault(k, []).append(t)
+    for k, times in by_group.items():
+        for i, t in enumerate(times):
+            assert got[(k, t)] == i + 1
+            assert prev[(k, t)] == (times[i - 1] if i else None)
