@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
 from jobscope.functions import percent
+from jobscope.operators.ordering import global_rank
 
 
 def _group_window(by) -> Window:
@@ -44,9 +45,18 @@ def top_k(df: DataFrame, order: list[Column], k: int | None, by=SNAPSHOT_KEY,
     """Number rows 1, 2, ... within each group by ``order`` and keep ``rank <= k``.
 
     ``k=None`` keeps every row. With a ``k``, the filter on ``row_number`` lets
-    Spark limit each group on the map side before the shuffle.
+    Spark limit each group on the map side before the shuffle. With ``by=()``
+    the whole input is one group: the top ``k`` are taken with a distributed
+    ``orderBy().limit()`` (each task keeps its own best ``k``), and without a
+    cut positions come from a range-partitioned sort, never from one task.
     """
-    ranked = df.withColumn(alias, F.row_number().over(_group_window(by).orderBy(*order)))
+    if not by:
+        if k is None:
+            ranked = global_rank(df, order, alias)
+            return ranked.withColumn(alias, F.col(alias).cast("int"))
+        best = df.orderBy(*order).limit(k)
+        return best.withColumn(alias, F.row_number().over(Window.orderBy(*order)))
+    ranked = df.withColumn(alias, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked if k is None else ranked.filter(F.col(alias) <= k)
 
 

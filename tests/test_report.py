@@ -51,3 +51,17 @@ def test_disclosure_rows_present_when_empty(spark):
     rows = {r.value: (r.n, r.pct) for r in reports.snapshot_report(clean)
             .filter(F.col("section") == "salary_disclosure").collect()}
     assert rows == {"total": (5, None), "negotiable": (0, 0.0), "disclosed": (5, 100.0)}
+
+
+def test_whole_input_as_one_group(spark):
+    # All snapshots pooled: by=() ranks industries over the whole input.
+    clean = clean_postings(spark, os.path.join(data_root(), "sf0.01"))
+    pooled = reports.top_industries(clean, k=5, by=())
+    counts = sorted(((r.industry, r["count"]) for r in clean.groupBy("industry").count().collect()),
+                    key=lambda x: (-x[1], x[0]))
+    total = sum(n for _, n in counts)
+    got = [(r.value, r.n, r.rank) for r in pooled.orderBy("rank").collect()]
+    assert got == [(v, n, i + 1) for i, (v, n) in enumerate(counts[:5])]
+    assert pooled.orderBy("rank").first().pct == round(counts[0][1] / total * 100, 2)
+    everything = reports.top_industries(clean, k=None, by=())
+    assert sorted(r["rank"] for r in everything.collect()) == list(range(1, len(counts) + 1))
