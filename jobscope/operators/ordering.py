@@ -8,6 +8,7 @@ many sorted partitions, and derive positions from per-partition counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,12 @@ def global_rank(df: DataFrame, order: list[Column], alias: str = "rank") -> Data
     row per partition, so bounded by the partition count) gives the offsets.
     """
     shared_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    # Writing a reliable checkpoint computes its input a second time; keep the
+    # sorted rows cached only until the checkpoint files are written.
+    staged = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = staged.checkpoint(eager=True)
+    staged.unpersist()
+    sorted_df = checkpointed.withColumn("_pid", F.spark_partition_id())
     # monotonically_increasing_id holds the partition index in the upper 31 bits.
     sorted_df = sorted_df.withColumn("_row", F.monotonically_increasing_id()
                                      .bitwiseAND(F.lit((1 << 33) - 1)))
