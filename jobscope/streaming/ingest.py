@@ -2,8 +2,8 @@
 
 Responses arrive in any order, repeated and days late. Each micro-batch:
 
-1. appends its raw rows to a bronze table, in a folder named by the batch id
-   (a replayed batch overwrites its own folder, so replays add nothing);
+1. appends its raw rows to a bronze table partitioned by crawl date and batch
+   id (a replayed batch overwrites its own folders, so replays add nothing);
 2. finds the crawl dates it touches and re-derives every requested snapshot
    of those dates from all bronze rows seen so far (pick, cut, parse, join,
    clean) -- a late response changes its snapshot exactly as if it had come
@@ -57,15 +57,18 @@ class SnapshotIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_dir = f"{self.bronze_dir}/batch_id={batch_id}"
-        (batch.withColumn("search_date", F.to_date("search_time"))
-              .write.mode("overwrite").partitionBy("search_date").parquet(batch_dir))
-        # The crawl dates one micro-batch touches: a handful of values, read from its partition folders.
-        dates = [r.search_date for r in spark.read.parquet(batch_dir).select("search_date").distinct().collect()]
+        rows = batch.withColumn("search_date", F.to_date("search_time")).withColumn("batch_id", F.lit(batch_id))
+        # Bronze is laid out search_date=D/batch_id=N; a replayed batch overwrites only its own folders.
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("search_date", "batch_id").parquet(self.bronze_dir))
+        # The crawl dates this micro-batch touches: a handful of values.
+        dates = sorted({r.search_date for r in rows.select("search_date").distinct().collect()
+                        if r.search_date is not None})
         if not dates:
             return
-        on_dates = F.col("search_date").isin(dates)
-        touched = (spark.read.parquet(self.bronze_dir).filter(on_dates)
+        # Only the touched date folders are listed and read, however long the stream has run.
+        touched = (spark.read.option("basePath", self.bronze_dir)
+                   .parquet(*[f"{self.bronze_dir}/search_date={d.isoformat()}" for d in dates])
                    .join(self.searches, K, "left_semi"))
         pages = touched.filter(F.col("kind") == "page").select(*[f.name for f in PAGE_FETCHES.fields])
         details = touched.filter(F.col("kind") == "detail").select(*[f.name for f in DETAIL_FETCHES.fields])
@@ -74,7 +77,7 @@ class SnapshotIngest:
               .repartition("search_date", *K).sortWithinPartitions(*K, "page", "pos")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("search_date").parquet(self.postings_dir))
-        stored = (spark.read.parquet(self.postings_dir).filter(on_dates)
+        stored = (spark.read.parquet(self.postings_dir).filter(F.col("search_date").isin(dates))
                   .groupBy(*K).agg(F.count(F.lit(1)).alias("n_postings")))
         snapshots = pages.select(*K).distinct()
         (snapshots.join(stored, K, "left")
