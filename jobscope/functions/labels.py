@@ -8,15 +8,38 @@ COUNT_SUFFIX = "筆職缺"  # "postings", the unit after a count
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+EPOCH_TEXT = "1970-01-01 00:00:00"
+_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def wall_clock(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text -> TIMESTAMP_NTZ; NULL for other or impossible values.
+
+    Built from its parts, so the session time zone (and its daylight-saving
+    gaps) never touches the value.
+    """
+    part = lambda i: F.regexp_extract(text, _WALL_CLOCK, i).try_cast("int")
+    built = F.call_function("try_make_timestamp_ntz", part(1), part(2), part(3), part(4), part(5), part(6))
+    return F.when(text.rlike(_WALL_CLOCK), built)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime (or its text), free of any time zone."""
+    if hasattr(value, "strftime"):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def snapshot_time(run_id: Column) -> Column:
     """Snapshot time from a run id ``<keyword>_<epoch seconds>.txt`` (keywords may hold ``_``).
 
     The epoch is the text between the last ``_`` and the final ``.txt``; it
-    must be all ASCII digits, otherwise NULL. The result is UTC wall-clock time.
+    must be all ASCII digits, otherwise NULL. The result is UTC wall-clock time,
+    computed without the session time zone.
     """
     epoch = F.regexp_extract(run_id, r"_([^_]*)\.txt$", 1)
     seconds = F.when(epoch.rlike("^[0-9]+$"), epoch.try_cast("bigint"))
-    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", seconds, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def snapshot_label(keyword: Column, search_time: Column, n: Column) -> Column:
@@ -40,5 +63,5 @@ def parse_snapshot_label(label: Column) -> Column:
     count = F.regexp_extract(label, f"(?s){_LABEL_PATTERN}", 3)
     return F.when(ok, F.struct(
         keyword.alias("keyword"),
-        F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)).cast("timestamp_ntz").alias("search_time"),
+        wall_clock(time_text).alias("search_time"),
         count.try_cast("bigint").alias("n")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.functions import job_id_from_url, join_labels, search_url
+from jobscope.functions import job_id_from_url, join_labels, ntz_literal, search_url
 from jobscope.schemas import CARD_TEXT_FIELDS, DETAIL_TEXT_FIELDS, POSTING_COLUMNS
 from jobscope.sources import html_cards
 from jobscope.sources.html_cards import CARD_SCHEMA, cards_from_pages
@@ -25,7 +25,7 @@ END_OF_RESULTS = "搜尋條件無符合工作機會"  # "no jobs match the searc
 def stamp_snapshot(df: DataFrame, keyword: str, search_time) -> DataFrame:
     """Prefix every row with the snapshot key of one crawl (keyword as typed, time as given)."""
     return df.select(F.lit(keyword).cast("string").alias("keyword"),
-                     F.lit(search_time).cast("timestamp_ntz").alias("search_time"), "*")
+                     ntz_literal(search_time).alias("search_time"), "*")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

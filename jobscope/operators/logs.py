@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.functions.labels import wall_clock
+
 # '[yyyy-MM-dd HH:mm:ss LEVEL   ] message'; the level is padded with spaces.
 LINE_PATTERN = r"(?s)^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ([A-Za-z]+) *\] (.*)$"
 PROGRESS_PATTERN = r"^page (\d+): (\d+) / (\d+)$"
@@ -18,7 +20,7 @@ def parse_line(value: Column) -> list[Column]:
     """[ts, level, message] of one line; lines of another form give NULL ts and level."""
     matches = value.rlike(LINE_PATTERN)
     ts_text = F.regexp_extract(value, LINE_PATTERN, 1)
-    ts = F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    ts = wall_clock(ts_text)
     return [F.when(matches, ts).alias("ts"),
             F.when(matches, F.regexp_extract(value, LINE_PATTERN, 2)).alias("level"),
             F.when(matches, F.regexp_extract(value, LINE_PATTERN, 3)).otherwise(value).alias("message")]

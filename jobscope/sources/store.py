@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.functions import ntz_literal
 from jobscope.schemas import CATALOG, CLEAN_POSTING_COLUMNS, POSTINGS
 
 K = ["keyword", "search_time"]
@@ -95,7 +96,7 @@ def read_snapshot(spark: SparkSession, store_path: str, keyword: str,
     time predicates are pushed into the Parquet reader.
     """
     second = search_time.replace(microsecond=0)
-    start, end = F.lit(second).cast("timestamp_ntz"), F.lit(second + dt.timedelta(seconds=1)).cast("timestamp_ntz")
+    start, end = ntz_literal(second), ntz_literal(second + dt.timedelta(seconds=1))
     df = read_postings(spark, store_path)
     return (df.filter((F.col("search_date") == F.lit(second.date()))
                       & (F.col("keyword") == F.lit(keyword))

@@ -67,3 +67,16 @@ def test_rank_within_and_previous_with_a_hot_group(spark):
         for i, t in enumerate(times):
             assert got[(k, t)] == i + 1
             assert prev[(k, t)] == (times[i - 1] if i else None)
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    from jobscope.functions import wall_clock
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("k_1710054600.txt", "2024-03-10 02:30:00")], "run_id string, t string")
+        row = df.select(snapshot_time(F.col("run_id")).alias("a"), wall_clock(F.col("t")).alias("b")).first()
+        assert row.a == dt.datetime(2024, 3, 10, 7, 10, 0)
+        assert row.b == dt.datetime(2024, 3, 10, 2, 30, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

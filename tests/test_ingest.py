@@ -153,3 +153,10 @@ def test_search_requests_encode_keyword(spark):
     out = ingest.search_requests(spark.createDataFrame(rows, SEARCHES)).orderBy("run_id", "page").collect()
     assert [(r.keyword, r.page) for r in out] == [("  ", 1), ("a b", 1), ("a b", 2)]
     assert "q=a%20b&" in out[1].url and out[1].url.endswith("page=1")
+
+
+def test_stamp_snapshot_prefixes_the_key(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "page int, title string")
+    out = ingest.stamp_snapshot(df, " 資料 分析", dt.datetime(2024, 3, 10, 2, 30, 0))
+    assert out.columns == ["keyword", "search_time", "page", "title"]
+    assert {(r.keyword, r.search_time) for r in out.collect()} == {(" 資料 分析", dt.datetime(2024, 3, 10, 2, 30))}
