@@ -34,9 +34,14 @@ def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataF
 
 
 def read_postings(spark: SparkSession, store_path: str) -> DataFrame:
-    """All stored postings (20 columns) with the ``search_date`` partition column."""
+    """All stored postings (20 columns) with the ``search_date`` partition column.
+
+    Rows without a keyword are date markers written by the streaming ingest,
+    not postings, and are skipped.
+    """
     df = _read_or_none(spark, STORED_POSTINGS, store_path)
-    return df if df is not None else spark.createDataFrame([], STORED_POSTINGS)
+    df = df if df is not None else spark.createDataFrame([], STORED_POSTINGS)
+    return df.filter(F.col("keyword").isNotNull())
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:

@@ -9,7 +9,9 @@ Responses arrive in any order, repeated and days late. Each micro-batch:
    clean) -- a late response changes its snapshot exactly as if it had come
    in order;
 3. overwrites just those date partitions of the postings store and then of
-   the catalog (dynamic partition overwrite), so other dates are untouched.
+   the catalog (dynamic partition overwrite), so other dates are untouched; a
+   marker row per touched date (no keyword, skipped by readers) lets a date
+   whose snapshots all clean to zero rows be replaced too.
 
 Once every response has arrived the store equals the batch ingest's result.
 """
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobscope.operators.cleaning import clean_postings
 from jobscope.operators.ingest import assemble_postings
 from jobscope.schemas import CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, PAGE_FETCHES, POSTING_COLUMNS
-from jobscope.sources.store import read_postings
+from jobscope.sources.store import STORED_POSTINGS, read_postings
 
 K = ["keyword", "search_time"]
 FETCH_COLUMNS = ["kind", "keyword", "search_time", "page", "job_id", "url", "attempt", "ok", "status",
@@ -73,11 +75,17 @@ class SnapshotIngest:
         pages = touched.filter(F.col("kind") == "page").select(*[f.name for f in PAGE_FETCHES.fields])
         details = touched.filter(F.col("kind") == "detail").select(*[f.name for f in DETAIL_FETCHES.fields])
         clean = clean_postings(assemble_postings(pages, details).select(*POSTING_COLUMNS))
+        # One marker row (no keyword) per touched date makes the overwrite replace a date
+        # even when all of its snapshots now clean to zero rows; readers skip markers.
+        markers = spark.createDataFrame([(d,) for d in dates], "search_date date").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_POSTINGS.fields if f.name != "search_date"],
+            "search_date")
         (clean.select(*CLEAN_POSTING_COLUMNS).withColumn("search_date", F.to_date("search_time"))
+              .unionByName(markers)
               .repartition("search_date", *K).sortWithinPartitions(*K, "page", "pos")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("search_date").parquet(self.postings_dir))
-        stored = (spark.read.parquet(self.postings_dir).filter(F.col("search_date").isin(dates))
+        stored = (read_postings(spark, self.postings_dir).filter(F.col("search_date").isin(dates))
                   .groupBy(*K).agg(F.count(F.lit(1)).alias("n_postings")))
         snapshots = pages.select(*K).distinct()
         (snapshots.join(stored, K, "left")

@@ -81,3 +81,20 @@ def test_late_earlier_attempt_changes_the_result(spark, tmp_path):
     assert _same(streamed, batch.select(*CLEAN_POSTING_COLUMNS))
     catalog = spark.read.parquet(f"{root}/catalog").collect()
     assert [(r.keyword, r.n_postings) for r in catalog] == [("python", 1)]
+
+
+def test_date_that_drops_to_zero_rows_is_replaced(spark, tmp_path):
+    pages_dir, details_dir, root = str(tmp_path / "pages"), str(tmp_path / "details"), str(tmp_path / "out")
+    searches = spark.createDataFrame([("python_1.txt", "python", T0, 3, T0)], SEARCHES)
+    details = [("python", T0, "j1", "d1", 1, True, 200, T0 + dt.timedelta(minutes=7), DETAIL_OK)]
+    _land(spark, [("python", T0, 1, "u1", 2, True, 200, T0 + dt.timedelta(minutes=5), _page("資料分析師"))],
+          PAGE_FETCHES, pages_dir)
+    _land(spark, details, DETAIL_FETCHES, details_dir)
+    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    assert read_streamed_postings(spark, root).count() == 1
+    # A late first attempt shows the end of results: the crawl now has no postings at all.
+    end_page = "<html><body><div class=\"b-tit\">搜尋條件無符合工作機會</div></body></html>"
+    _land(spark, [("python", T0, 1, "u1", 1, True, 200, T0 + dt.timedelta(days=1), end_page)], PAGE_FETCHES, pages_dir)
+    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    assert read_streamed_postings(spark, root).count() == 0
+    assert [(r.keyword, r.n_postings) for r in spark.read.parquet(f"{root}/catalog").collect()] == [("python", 0)]
