@@ -23,6 +23,8 @@ TRICKY = [
     '<div><span class="b-tit__date">\n 3/01 \n</span></div><p>end</p></div></div>',
     '<article class="b-block--top-bord"><a class="js-job-link" href="//h/job/1?a"><em>資料</em>工程師</a>',
     '<p title="a > b">x</p><p title=\'c\'>y<p title=d>z',
+    '<title>a <b>x</b> &amp; y</title><textarea>t <i>u</i></textarea><noscript><p>n</p></noscript>',
+    '<xmp><a>q</a></xmp><style>p{}</style >x<plaintext><a>',
 ]
 
 
