@@ -15,11 +15,13 @@ def test_global_rank_matches_sorted_position(spark):
     rows = [(f"k{rnd.randint(0, 30)}", base + dt.timedelta(hours=rnd.randint(0, 300)), i) for i in range(700)]
     rows = list({(k, t): (k, t, n) for k, t, n in rows}.values())
     df = spark.createDataFrame(rows, "keyword string, search_time timestamp_ntz, n_postings bigint").repartition(5)
-    ranked = ordering.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()])
     expected = sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))
-    got = sorted(ranked.collect(), key=lambda r: r["rank"])
-    assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
-    assert [(r.keyword, r.search_time) for r in got] == [(k, t) for k, t, _ in expected]
+    for limit in (0, None):
+        ranked = ordering.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()],
+                                      max_window_group=limit)
+        got = sorted(ranked.collect(), key=lambda r: r["rank"])
+        assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
+        assert [(r.keyword, r.search_time) for r in got] == [(k, t) for k, t, _ in expected]
 
 
 def test_latest_snapshot_ties_to_smallest_keyword(spark):
@@ -56,10 +58,15 @@ def test_rank_within_and_previous_with_a_hot_group(spark):
     keys = {("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 9)}", base + dt.timedelta(minutes=rnd.randint(0, 10**5)))
             for _ in range(1500)}
     df = spark.createDataFrame(sorted(keys), "keyword string, search_time timestamp_ntz").repartition(6)
-    got = {(r.keyword, r.search_time): r.seq for r in
-           ordering.rank_within(df, ["keyword"], [F.col("search_time").asc()]).collect()}
-    prev = {(r.keyword, r.search_time): r.prev for r in
-            ordering.with_previous(df, ["keyword"], "search_time", "prev").collect()}
+    for limit in (0, 10**6):
+        got = {(r.keyword, r.search_time): r.seq for r in
+               ordering.rank_within(df, ["keyword"], [F.col("search_time").asc()], max_window_group=limit).collect()}
+        prev = {(r.keyword, r.search_time): r.prev for r in
+                ordering.with_previous(df, ["keyword"], "search_time", "prev", max_window_group=limit).collect()}
+        _check_sequence(keys, got, prev)
+
+
+def _check_sequence(keys, got, prev):
     by_group = {}
     for k, t in sorted(keys):
         by_group.setdefault(k, []).append(t)
