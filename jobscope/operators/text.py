@@ -39,14 +39,42 @@ def _escape(term: str) -> str:
     return "".join("\\" + ch if ch.isascii() and not ch.isalnum() else ch for ch in term)
 
 
+def term_alternation(terms: list[str]) -> str:
+    """A regex matching the longest lexicon term at a position, factored as a prefix tree.
+
+    Terms sharing a prefix share one branch, and each branch tries its longer
+    continuations before ending (a greedy optional group). A character class
+    of possible first characters is tested before the tree, so positions where
+    no term can start fail after one lookup.
+    """
+    trie: dict = {}
+    for term in terms:
+        node = trie
+        for ch in term:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        branches = [_escape(ch) + build(child) for ch, child in sorted(node.items()) if ch]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if "" in node else body
+
+    # A single character-class test first: most positions start no term and fail here.
+    first = "".join(_escape(ch) if ch.isascii() else ch for ch in sorted(k for k in trie if k))
+    return "(?:(?=[" + first + "])" + build(trie) + ")"
+
+
 def token_pattern(terms: list[str]) -> str:
     """Java regex: the longest lexicon term, else an ASCII alnum run, else a Han pair.
 
     Runs stop before any position where a term starts, so terms win everywhere.
     """
+    terms = [t for t in set(terms) if t]
     if not terms:
         return r"[A-Za-z0-9]+|\p{IsHan}{1,2}"
-    alternation = "(?:" + "|".join(_escape(t) for t in sorted(set(terms), key=lambda t: (-len(t), t))) + ")"
+    alternation = term_alternation(terms)
     return (f"{alternation}"
             f"|[A-Za-z0-9](?:(?!{alternation})[A-Za-z0-9])*"
             rf"|\p{{IsHan}}(?:(?!{alternation})\p{{IsHan}})?")

@@ -153,3 +153,19 @@ def test_automaton_tokenizer_on_edge_cases(spark):
         out.setdefault(r.pos, []).append((r.idx, r.token))
     for i, t in enumerate(texts):
         assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t or "", terms)
+
+
+def test_overlapping_terms_match_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    alphabet = ["資", "料", "分", "析", "雲", "端", "A", "B", "a", "1", "/", " ", "，"]
+    terms = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 4))).strip() for _ in range(40)} - {""})
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(300)]
+    df = spark.createDataFrame([("k", None, 1, i, t) for i, t in enumerate(texts)],
+                               "keyword string, search_time timestamp_ntz, page int, pos int, other_conditions string")
+    for limit in (5000, 0):
+        out = {}
+        for r in text.tokenize(df, terms, regex_limit=limit).collect():
+            out.setdefault(r.pos, []).append((r.idx, r.token))
+        for i, t in enumerate(texts):
+            assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t, terms), (limit, t)
