@@ -26,14 +26,16 @@ def parse_line(value: Column) -> list[Column]:
             F.when(matches, F.regexp_extract(value, LINE_PATTERN, 3)).otherwise(value).alias("message")]
 
 
-def parse_log_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+def parse_log_lines(lines: DataFrame, deduplicate: bool = True, exclude: str | None = REQUEST_MARKER) -> DataFrame:
     """(file_name, line_no, ts, level, message) without web-server request lines.
 
-    Lines delivered twice share (file_name, line_no) and are kept once. The
-    request filter is case-sensitive: a lower-case 'post' stays.
+    Lines delivered twice share (file_name, line_no) and are kept once. Lines
+    containing ``exclude`` are dropped; the test is case-sensitive, so a
+    lower-case 'post' stays.
     """
     rows = lines.dropDuplicates(["file_name", "line_no"]) if deduplicate else lines
-    rows = rows.filter(~F.col("value").contains(REQUEST_MARKER))
+    if exclude:
+        rows = rows.filter(~F.col("value").contains(exclude))
     return rows.select("file_name", "line_no", *parse_line(F.col("value")))
 
 

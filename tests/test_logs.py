@@ -47,3 +47,10 @@ def test_read_log_files_round_trip(spark, tmp_path):
     expected = sorted([("python_1704099600.txt", i + 1, v) for i, v in enumerate(LINES)]
                       + [("a_b - c_1704099700.txt", 1, "[2024-01-01 09:01:40 INFO    ] finished")])
     assert got == expected
+
+
+def test_exclude_marker_is_a_parameter(spark):
+    rows = [("f.txt", 1, "[2024-01-01 09:00:01 INFO    ] GET /x"), ("f.txt", 2, "[2024-01-01 09:00:02 INFO    ] POST /y")]
+    df = spark.createDataFrame(rows, LOG_LINES)
+    assert [r.line_no for r in logs.parse_log_lines(df, exclude="GET").collect()] == [2]
+    assert sorted(r.line_no for r in logs.parse_log_lines(df, exclude=None).collect()) == [1, 2]

@@ -169,3 +169,13 @@ def test_overlapping_terms_match_brute_force(spark):
             out.setdefault(r.pos, []).append((r.idx, r.token))
         for i, t in enumerate(texts):
             assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t, terms), (limit, t)
+
+
+def test_lexicon_files_round_trip(spark, tmp_path):
+    from jobscope.sources.lexicon import read_lexicon_files
+    # Made-up word lists: a byte-order mark, a blank line, a trailing space and Windows line ends.
+    (tmp_path / "user.txt").write_text("﻿機器學習\r\n雲端服務\r\n\r\nPower BI \r\n", encoding="utf-8")
+    (tmp_path / "stop.txt").write_text("\n的\nthe\n", encoding="utf-8")
+    lines = read_lexicon_files(spark, str(tmp_path / "user.txt"), str(tmp_path / "stop.txt"))
+    assert {(r.list, r.term) for r in text.read_lexicon(lines).collect()} == {
+        ("user", "機器學習"), ("user", "雲端服務"), ("user", "Power BI"), ("stop", "的"), ("stop", "the")}
