@@ -30,15 +30,24 @@ def store_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def ingest_downloads(spark: SparkSession, tables_dir: str, store_path: str, catalog_path: str) -> None:
     """Downloaded responses of requested crawls -> cleaned postings store and catalog.
 
-    Only snapshots requested in ``searches`` are ingested. The cleaned rows are
-    written once; catalog counts are then read from the store. Safe to rerun.
+    Only snapshots requested in ``searches`` and not yet in the catalog are
+    ingested. The cleaned rows are written once; catalog counts are then read
+    from the store. Safe to rerun: a snapshot stored before a failure but not
+    yet catalogued is assembled again and then skipped by the store's own check.
     """
     searches = read_table(spark, tables_dir, "searches").select(*K).distinct()
-    pages = read_table(spark, tables_dir, "page_fetches").join(searches, K, "left_semi")
-    details = read_table(spark, tables_dir, "detail_fetches").join(searches, K, "left_semi")
+    # Snapshots already in the catalog were stored completely (the catalog is written
+    # last); their responses are not parsed again on a rerun.
+    done = store.read_catalog(spark, catalog_path).select(*K)
+    pages = (read_table(spark, tables_dir, "page_fetches").join(searches, K, "left_semi")
+             .join(done, K, "left_anti"))
+    details = (read_table(spark, tables_dir, "detail_fetches").join(searches, K, "left_semi")
+               .join(done, K, "left_anti"))
     raw = assemble_postings(pages, details).select(*POSTING_COLUMNS)
-    store.append_postings(clean_op(raw), store_path)
-    store.append_catalog(pages.select(*K).distinct(), store_path, catalog_path)
+    snapshots = pages.select(*K).distinct()
+    dates = store.crawl_dates(snapshots)
+    store.append_postings(clean_op(raw), store_path, dates)
+    store.append_catalog(snapshots, store_path, catalog_path, dates)
 
 
 def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +61,10 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_raw_postings(spark: SparkSession, tables_dir: str, postings_path: str, catalog_path: str) -> None:
     """Clean the assembled raw postings and append them, then their catalog rows."""
     raw = read_table(spark, tables_dir, "postings_raw")
-    store.append_postings(clean_op(raw), postings_path)
-    store.append_catalog(raw.select(*K).distinct(), postings_path, catalog_path)
+    snapshots = raw.select(*K).distinct()
+    dates = store.crawl_dates(snapshots)
+    store.append_postings(clean_op(raw), postings_path, dates)
+    store.append_catalog(snapshots, postings_path, catalog_path, dates)
 
 
 def write_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,17 +56,18 @@ def crawl_dates(snapshots: DataFrame) -> list:
                   if r.d is not None)
 
 
-def append_postings(clean: DataFrame, store_path: str) -> None:
+def append_postings(clean: DataFrame, store_path: str, dates: list | None = None) -> None:
     """Append the snapshots of ``clean`` that the store does not hold yet.
 
     Only the date folders of the batch's crawl dates are read to find the
-    snapshots already stored.
+    snapshots already stored. Callers that know the dates from a cheaper
+    source (the fetch or raw table) pass them, so the cleaning plan runs once.
     """
     spark = clean.sparkSession
     batch = clean.select(*CLEAN_POSTING_COLUMNS).withColumn("search_date", F.to_date("search_time"))
     existing = _read_or_none(spark, STORED_POSTINGS, store_path)
     if existing is not None:
-        dates = crawl_dates(clean)
+        dates = crawl_dates(clean) if dates is None else dates
         stored = existing.filter(F.col("search_date").isin(dates)).select("search_date", *K).distinct()
         batch = batch.join(stored, ["search_date", *K], "left_anti")
     (batch.repartition("search_date", *K)
@@ -74,7 +75,7 @@ def append_postings(clean: DataFrame, store_path: str) -> None:
           .write.mode("append").partitionBy("search_date").parquet(store_path))
 
 
-def append_catalog(snapshots: DataFrame, store_path: str, catalog_path: str) -> None:
+def append_catalog(snapshots: DataFrame, store_path: str, catalog_path: str, dates: list | None = None) -> None:
     """Record (keyword, search_time, n_postings) for snapshots not yet in the catalog.
 
     Counts come from the postings store itself, so they describe what is
@@ -82,7 +83,8 @@ def append_catalog(snapshots: DataFrame, store_path: str, catalog_path: str) ->
     """
     spark = snapshots.sparkSession
     keys = snapshots.select(*K).distinct()
-    stored = (read_postings(spark, store_path).filter(F.col("search_date").isin(crawl_dates(keys)))
+    dates = crawl_dates(keys) if dates is None else dates
+    stored = (read_postings(spark, store_path).filter(F.col("search_date").isin(dates))
               .join(keys.withColumn("search_date", F.to_date("search_time")), ["search_date", *K], "left_semi")
               .groupBy(*K).agg(F.count(F.lit(1)).alias("n_postings")))
     rows = keys.join(stored, K, "left").select(
