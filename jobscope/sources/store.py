@@ -70,7 +70,10 @@ def append_postings(clean: DataFrame, store_path: str, dates: list | None = None
         dates = crawl_dates(clean) if dates is None else dates
         stored = existing.filter(F.col("search_date").isin(dates)).select("search_date", *K).distinct()
         batch = batch.join(stored, ["search_date", *K], "left_anti")
-    (batch.repartition("search_date", *K)
+    # Range partitioning gives every task a contiguous run of (date, snapshot) keys, so a
+    # date folder receives few, large files, and a date holding a large share of the rows
+    # is still split across tasks. Sorted rows give tight row-group statistics per snapshot.
+    (batch.repartitionByRange("search_date", *K)
           .sortWithinPartitions("search_date", *K, "page", "pos")
           .write.mode("append").partitionBy("search_date").parquet(store_path))
 

@@ -82,7 +82,7 @@ class SnapshotIngest:
             "search_date")
         (clean.select(*CLEAN_POSTING_COLUMNS).withColumn("search_date", F.to_date("search_time"))
               .unionByName(markers)
-              .repartition("search_date", *K).sortWithinPartitions(*K, "page", "pos")
+              .repartitionByRange("search_date", *K).sortWithinPartitions("search_date", *K, "page", "pos")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("search_date").parquet(self.postings_dir))
         stored = (read_postings(spark, self.postings_dir).filter(F.col("search_date").isin(dates))
