@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobscope.functions import snapshot_time
 from jobscope.operators.logs import crawl_progress, parse_log_lines
 from jobscope.schemas import LOG_LINES
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORED_LINES = ("file_name string, line_no int, ts timestamp_ntz, level string, message string, "
+                "crawl_date date")
 
 
 def log_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,27 +22,47 @@ def log_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep deduplication state on local disk (RocksDB) rather than the JVM heap, unless configured."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+class LineAppender:
+    """Per micro-batch: parse, drop lines already stored, append the rest by crawl date.
+
+    The output table is its own deduplication state: a batch reads back only
+    the (file, line) keys stored under the crawl dates it touches, so nothing
+    is kept in stream state and a replayed batch appends nothing twice.
+    """
+
+    def __init__(self, output_dir: str):
+        self.output_dir = output_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = parse_log_lines(batch).withColumn("crawl_date", F.to_date(snapshot_time(F.col("file_name"))))
+        dates = [r.crawl_date for r in rows.select("crawl_date").distinct().collect()]
+        if not dates:
+            return
+        try:
+            stored = spark.read.schema(STORED_LINES).parquet(self.output_dir)
+        except AnalysisException:
+            stored = None
+        if stored is not None:
+            known = [d for d in dates if d is not None]
+            on_dates = F.col("crawl_date").isin(known) if known else F.lit(False)
+            if None in dates:
+                on_dates = on_dates | F.col("crawl_date").isNull()
+            keys = stored.filter(on_dates).select("file_name", "line_no")
+            rows = rows.join(keys, ["file_name", "line_no"], "left_anti")
+        rows.write.mode("append").partitionBy("crawl_date").parquet(self.output_dir)
 
 
 def follow_run_logs(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every parsed log line once to ``output_dir`` (Parquet) as new files land.
+    """Append every parsed log line once to ``output_dir`` (Parquet, by crawl date) as files land.
 
-    Lines delivered twice are dropped by streaming deduplication on
-    (file_name, line_no); the file sink's commit log and the checkpoint make a
-    restart resume without loss or duplicates.
+    Lines delivered twice, in one batch or across batches, are stored once;
+    the checkpoint records which files were processed, so a restart resumes
+    without loss or duplicates.
     """
-    _use_rocksdb_state(spark)
-    parsed = parse_log_lines(log_line_stream(spark, landing_dir, max_files_per_trigger), deduplicate=False)
-    unique = parsed.dropDuplicates(["file_name", "line_no"])
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
+    writer = (log_line_stream(spark, landing_dir, max_files_per_trigger).writeStream
+              .foreachBatch(LineAppender(output_dir)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -98,3 +98,15 @@ def test_date_that_drops_to_zero_rows_is_replaced(spark, tmp_path):
     stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
     assert read_streamed_postings(spark, root).count() == 0
     assert [(r.keyword, r.n_postings) for r in spark.read.parquet(f"{root}/catalog").collect()] == [("python", 0)]
+
+
+def test_replayed_log_batch_appends_nothing(spark, tmp_path):
+    from jobscope.streaming.logs import LineAppender
+    out = str(tmp_path / "out")
+    batch = spark.createDataFrame(LOG_A + LOG_B + [("bad name", 1, "x")], LOG_LINES)
+    sink = LineAppender(out)
+    sink(batch, 0)
+    sink(batch, 0)
+    stored = spark.read.parquet(out)
+    assert stored.count() == 5
+    assert stored.select("file_name", "line_no").distinct().count() == 5
