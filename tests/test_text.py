@@ -179,3 +179,45 @@ def test_lexicon_files_round_trip(spark, tmp_path):
     lines = read_lexicon_files(spark, str(tmp_path / "user.txt"), str(tmp_path / "stop.txt"))
     assert {(r.list, r.term) for r in text.read_lexicon(lines).collect()} == {
         ("user", "機器學習"), ("user", "雲端服務"), ("user", "Power BI"), ("stop", "的"), ("stop", "the")}
+
+
+def test_top_keywords_match_python_scoring(spark):
+    from collections import Counter
+    tables = os.path.join(data_root(), "sf0.01")
+    lexicon = text_jobs.read_lexicon(spark, tables)
+    users = text.lexicon_terms(lexicon, "user")
+    stops = {r.term.lower() for r in lexicon.filter("list = 'stop'").collect()}
+    idf_rows = read_table(spark, tables, "idf_terms").collect()
+    idf = {r.term: r.idf for r in idf_rows}
+    median = sorted(r.idf for r in idf_rows)[len(idf_rows) // 2]
+    pooled = {}
+    for r in clean_postings(spark, tables).select("keyword", "search_time", "other_conditions").collect():
+        kept = [t for t in brute_tokens(r.other_conditions or "", users)
+                if len(t.strip()) >= 2 and t.lower() not in stops]
+        pooled.setdefault((r.keyword, r.search_time), Counter()).update(kept)
+    expected = {}
+    for key, counts in pooled.items():
+        total = sum(counts.values())
+        scored = sorted(((c / total) * idf.get(t, median), t) for t, c in counts.items())
+        ranked = sorted(scored, key=lambda x: (-x[0], x[1]))[:100]
+        for rank, (score, term) in enumerate(ranked, 1):
+            expected[key + (term,)] = (round(score, 12), rank)
+    got = {(r.keyword, r.search_time, r.term): (round(r.score, 12), r.rank)
+           for r in text_jobs.top_keywords(spark, tables).collect()}
+    assert got == expected
+
+
+def test_fit_idf_matches_python_counts(spark):
+    tables = os.path.join(data_root(), "odd")
+    lexicon = text_jobs.read_lexicon(spark, tables)
+    users = text.lexicon_terms(lexicon, "user")
+    stops = {r.term.lower() for r in lexicon.filter("list = 'stop'").collect()}
+    docs = clean_postings(spark, tables).select("other_conditions").collect()
+    df_counts = {}
+    for r in docs:
+        for t in {t for t in brute_tokens(r.other_conditions or "", users)
+                  if len(t.strip()) >= 2 and t.lower() not in stops}:
+            df_counts[t] = df_counts.get(t, 0) + 1
+    n = len(docs)
+    got = {r.term: (r.df, round(r.idf, 12)) for r in text_jobs.fit_idf(spark, tables).collect()}
+    assert got == {t: (c, round(math.log((1 + n) / (1 + c)) + 1, 12)) for t, c in df_counts.items()}
