@@ -87,3 +87,17 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
         assert row.b == dt.datetime(2024, 3, 10, 2, 30, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_labels_of_every_crawl_decode_to_the_crawl(spark):
+    import os
+    from jobscope.plans import catalog as catalog_jobs
+    from tests.conftest import data_root
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root(), folder)
+        searches = {r.run_id: r for r in spark.read.parquet(os.path.join(tables, "searches.parquet")).collect()}
+        rows = catalog_jobs.parse_snapshot_label(spark, tables).collect()
+        assert len(rows) == sum(1 for r in searches.values() if r.keyword != "")
+        for r in rows:
+            s = searches[r.run_id]
+            assert (r.keyword, r.search_time, r.n) == (s.keyword, s.search_time, s.max_page or 0)

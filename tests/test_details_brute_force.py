@@ -79,3 +79,14 @@ def test_parse_details_matches_python_json(spark, folder):
         got[(r.keyword, r.search_time, r.job_id)] = (r.withdrawn, r.description, r.categories, r.majors,
                                                      r.skills, r.other_conditions, r.parse_error is not None)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_withdrawn_counts_match_python(spark, folder):
+    expected = {}
+    for (keyword, t, _), (withdrawn, *_fields, error) in expected_details(folder).items():
+        d, w, u = expected.get((keyword, t), (0, 0, 0))
+        expected[(keyword, t)] = (d + 1, w + int(withdrawn), u + int(error))
+    got = {(r.keyword, r.search_time): (r.details, r.withdrawn, r.unparsable)
+           for r in ingest.withdrawn_postings(spark, os.path.join(data_root(), folder)).collect()}
+    assert got == expected
