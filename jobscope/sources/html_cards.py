@@ -2,10 +2,13 @@
 
 Pages are parsed where they lie, inside ``mapInPandas`` tasks: Spark's own XML
 functions reject the unclosed tags real pages contain, so a tolerant HTML
-parser is needed. The helper builds a small element tree with the standard
-library parser (script text stays opaque, entities are decoded, unmatched end
-tags are ignored and an end tag closes every element opened after its match)
-and reads the card fields by CSS class and position among descendants.
+parser is needed. The helper splits a page into tags and text with one
+regular expression per segment (script and style contents stay opaque),
+decodes entities, and builds a small element tree with the rules of the
+standard-library parser (unmatched end tags are ignored; an end tag closes
+every element opened after its match). That slower parser is kept as
+``parse_html_stdlib`` so tests can check both build the same trees. Card
+fields are then read by CSS class and position among descendants.
 """
 
 from __future__ import annotations
