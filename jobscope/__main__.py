@@ -1,3 +1,5 @@
+"""Run ``python -m jobscope``: see ``jobscope.cli``."""
+
 import sys
 
 from jobscope.cli import main
