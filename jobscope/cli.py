@@ -15,6 +15,8 @@ import sys
 
 from jobscope.plans import catalog, cleaning, ingest, logs, reports, store, text
 from jobscope.session import build_session
+from jobscope.sources.responses import read_responses, split_responses
+from jobscope.sources.tables import read_table
 
 JOBS = {
     "clean_postings": cleaning.clean_postings,
@@ -81,9 +83,18 @@ JOBS = {
 }
 
 
-def ingest_into(spark, tables: str, out: str) -> None:
-    """Ingest downloaded crawls into ``out/postings`` and ``out/catalog`` (rerun-safe)."""
-    store.ingest_downloads(spark, tables, f"{out}/postings", f"{out}/catalog")
+def ingest_into(spark, tables: str, out: str, responses: str | None = None, fmt: str = "json") -> None:
+    """Ingest downloaded crawls into ``out/postings`` and ``out/catalog`` (rerun-safe).
+
+    Responses come from the folder's fetch tables, or from downloader output
+    at ``responses`` (JSON lines or Parquet) when given.
+    """
+    if responses is None:
+        store.ingest_downloads(spark, tables, f"{out}/postings", f"{out}/catalog")
+        return
+    pages, details = split_responses(read_responses(spark, responses, fmt))
+    store.ingest_fetches(read_table(spark, tables, "searches"), pages, details,
+                         f"{out}/postings", f"{out}/catalog")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -99,6 +110,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest_cmd = sub.add_parser("ingest", help="ingest downloads into a postings store and catalog")
     ingest_cmd.add_argument("--tables", required=True)
     ingest_cmd.add_argument("--out", required=True, help="store folder (postings/ and catalog/ inside)")
+    ingest_cmd.add_argument("--responses", default=None, help="downloader output instead of fetch tables")
+    ingest_cmd.add_argument("--responses-format", default="json", choices=["json", "parquet"])
     ingest_cmd.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -106,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(args.master, f"jobscope-{args.command}")
     if args.command == "ingest":
-        ingest_into(spark, args.tables, args.out)
+        ingest_into(spark, args.tables, args.out, args.responses, args.responses_format)
         return 0
     result = JOBS[args.job](spark, args.tables)
     writer = result.write.mode("errorifexists")

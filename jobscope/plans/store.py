@@ -27,7 +27,8 @@ def store_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{root}/postings", f"{root}/catalog"
 
 
-def ingest_downloads(spark: SparkSession, tables_dir: str, store_path: str, catalog_path: str) -> None:
+def ingest_fetches(searches: DataFrame, page_fetches: DataFrame, detail_fetches: DataFrame,
+                   store_path: str, catalog_path: str) -> None:
     """Downloaded responses of requested crawls -> cleaned postings store and catalog.
 
     Only snapshots requested in ``searches`` and not yet in the catalog are
@@ -35,14 +36,13 @@ def ingest_downloads(spark: SparkSession, tables_dir: str, store_path: str, cata
     from the store. Safe to rerun: a snapshot stored before a failure but not
     yet catalogued is assembled again and then skipped by the store's own check.
     """
-    searches = read_table(spark, tables_dir, "searches").select(*K).distinct()
+    spark = searches.sparkSession
+    requested = searches.select(*K).distinct()
     # Snapshots already in the catalog were stored completely (the catalog is written
     # last); their responses are not parsed again on a rerun.
     done = store.read_catalog(spark, catalog_path).select(*K)
-    pages = (read_table(spark, tables_dir, "page_fetches").join(searches, K, "left_semi")
-             .join(done, K, "left_anti"))
-    details = (read_table(spark, tables_dir, "detail_fetches").join(searches, K, "left_semi")
-               .join(done, K, "left_anti"))
+    pages = page_fetches.join(requested, K, "left_semi").join(done, K, "left_anti")
+    details = detail_fetches.join(requested, K, "left_semi").join(done, K, "left_anti")
     raw = assemble_postings(pages, details).select(*POSTING_COLUMNS)
     snapshots = pages.select(*K).distinct()
     dates = store.crawl_dates(snapshots)
@@ -50,6 +50,12 @@ def ingest_downloads(spark: SparkSession, tables_dir: str, store_path: str, cata
     store.append_catalog(snapshots, store_path, catalog_path, dates)
 
 
+def ingest_downloads(spark: SparkSession, tables_dir: str, store_path: str, catalog_path: str) -> None:
+    """``ingest_fetches`` over the searches and fetch tables of a folder."""
+    ingest_fetches(read_table(spark, tables_dir, "searches"), read_table(spark, tables_dir, "page_fetches"),
+                   read_table(spark, tables_dir, "detail_fetches"), store_path, catalog_path)
+
+
 def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole ingest twice (a rerun must add nothing) and return the stored postings."""
     postings_path, catalog_path = store_paths(spark, "ingest")
