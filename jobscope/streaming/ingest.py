@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobscope.operators.cleaning import clean_postings
 from jobscope.operators.ingest import assemble_postings
 from jobscope.schemas import CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, PAGE_FETCHES, POSTING_COLUMNS
+from jobscope.sources.responses import RESPONSES
 from jobscope.sources.store import STORED_POSTINGS, read_postings
 
 K = ["keyword", "search_time"]
@@ -50,6 +51,17 @@ def response_stream(spark: SparkSession, pages_dir: str, details_dir: str,
     return pages.unionByName(details)
 
 
+def downloader_stream(spark: SparkSession, path: str, fmt: str = "json",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Downloader output (one record per attempt, pages and details mixed) as a stream."""
+    reader = spark.readStream.schema(RESPONSES)
+    if fmt == "json":
+        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.format(fmt).load(path).select(*FETCH_COLUMNS)
+
+
 class SnapshotIngest:
     """The per-micro-batch work of the streaming ingest, bound to its folders."""
 
@@ -95,14 +107,20 @@ class SnapshotIngest:
                   .partitionBy("search_date").parquet(self.catalog_dir))
 
 
-def stream_ingest_snapshots(spark: SparkSession, pages_dir: str, details_dir: str, searches: DataFrame,
-                            output_root: str, available_now: bool = True,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming ingest; store, catalog, bronze and checkpoint live under ``output_root``."""
+def stream_ingest_snapshots(spark: SparkSession, pages_dir: str | None, details_dir: str | None,
+                            searches: DataFrame, output_root: str, available_now: bool = True,
+                            max_files_per_trigger: int | None = None,
+                            responses: DataFrame | None = None) -> StreamingQuery:
+    """Start the streaming ingest; store, catalog, bronze and checkpoint live under ``output_root``.
+
+    Reads the two landing folders, or a prepared stream of fetch rows given as
+    ``responses`` (for example ``downloader_stream``).
+    """
     sink = SnapshotIngest(searches, f"{output_root}/bronze", f"{output_root}/postings",
                           f"{output_root}/catalog")
-    writer = (response_stream(spark, pages_dir, details_dir, max_files_per_trigger)
-              .writeStream.foreachBatch(sink)
+    stream = responses if responses is not None else response_stream(spark, pages_dir, details_dir,
+                                                                       max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{output_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

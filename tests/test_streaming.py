@@ -110,3 +110,17 @@ def test_replayed_log_batch_appends_nothing(spark, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == 5
     assert stored.select("file_name", "line_no").distinct().count() == 5
+
+
+def test_stream_from_downloader_output(spark, tmp_path):
+    from jobscope.sources.responses import write_responses
+    from jobscope.streaming.ingest import downloader_stream
+    searches = spark.createDataFrame([("python_1.txt", "python", T0, 3, T0)], SEARCHES)
+    pages = spark.createDataFrame([("python", T0, 1, "u1", 1, True, 200, T0, _page("資料工程師"))], PAGE_FETCHES)
+    details = spark.createDataFrame([("python", T0, "j1", "d1", 1, True, 200, T0, DETAIL_OK)], DETAIL_FETCHES)
+    landing, root = str(tmp_path / "downloads"), str(tmp_path / "out")
+    write_responses(pages, details, f"{landing}/batch-1")
+    stream = downloader_stream(spark, f"{landing}/*")
+    stream_ingest_snapshots(spark, None, None, searches, root, responses=stream).awaitTermination()
+    batch = clean_postings(assemble_postings(pages, details).select(*POSTING_COLUMNS))
+    assert _same(read_streamed_postings(spark, root), batch.select(*CLEAN_POSTING_COLUMNS))
