@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
-from jobscope.functions import city_prefix, percent
+from jobscope.functions import city_prefix, percent, unicode_trim
 from jobscope.operators.aggregates import (explode_labels, frequency, multi_frequency,
                                            ranked_by_count, ranked_by_mean, supported_mean, top_k)
 
@@ -180,13 +180,15 @@ def _many(section: str, col: str, skip_blank: bool) -> Column:
     return F.coalesce(items, F.array().cast(f"array<{_ITEM}>"))
 
 
-def report_items(clean: DataFrame, by=SNAPSHOT_KEY) -> DataFrame:
+def report_items(clean: DataFrame, by=SNAPSHOT_KEY, token_pattern: str | None = None) -> DataFrame:
     """(by..., section, value, salary): every item each posting contributes to the count reports.
 
     One posting yields its industry, city, experience and education labels,
     each category, major and skill, each category again when its pay is
     disclosed, and the three pay-disclosure classes; ``hit`` marks whether the
-    posting falls in a class, so that empty classes still count 0.
+    posting falls in a class, so that empty classes still count 0. With a
+    ``token_pattern``, every token of the other-conditions text is an item of
+    the top_keywords section as well.
     """
     salary = F.col("salary")
     none = F.array().cast(f"array<{_ITEM}>")
@@ -202,48 +204,75 @@ def report_items(clean: DataFrame, by=SNAPSHOT_KEY) -> DataFrame:
         _one("salary_disclosure", F.lit("total")),
         _one("salary_disclosure", F.lit("negotiable"), salary == 0),
         _one("salary_disclosure", F.lit("disclosed"), salary > 0))
+    if token_pattern is not None:
+        tokens = F.regexp_extract_all(F.coalesce(F.col("other_conditions"), F.lit("")), F.lit(token_pattern), 0)
+        items = F.concat(items, F.transform(tokens, lambda t: F.struct(
+            F.lit("top_keywords").alias("section"), t.alias("value"), F.lit(True).alias("hit"))))
     return (clean.select(*by, "salary", F.explode(items).alias("_item"))
                  .select(*by, "_item.section", "_item.value", "_item.hit", "salary"))
 
 
 def report_sections(clean: DataFrame, by=SNAPSHOT_KEY, k: int = 10, k_skills: int = 15,
-                    min_n: int = 5) -> DataFrame:
-    """The pay-disclosure summary and the eight rankings from a single aggregation.
+                    min_n: int = 5, keyword_inputs: tuple | None = None, k_keywords: int = 100) -> DataFrame:
+    """The pay-disclosure summary and the rankings from a single aggregation.
 
     All sections are counted in one shuffle keyed by (snapshot, section,
     value) with map-side partial counts, then shared, ranked and cut in one
     window keyed by (snapshot, section). Each section equals its own report.
+    ``keyword_inputs`` = (token pattern, stop-word table, IDF table, default
+    IDF) adds the top_keywords section: tokens join the same pass, stop words
+    and one-character tokens are dropped by a broadcast-sized anti-join, and
+    the aggregated term counts are scored as pooled TF x IDF.
     """
-    counts = report_items(clean, by).groupBy(*by, "section", "value").agg(
+    pattern, stops, idf_terms, default_idf = keyword_inputs if keyword_inputs else (None, None, None, None)
+    items = report_items(clean, by, pattern)
+    keywords = F.col("section") == "top_keywords"
+    if pattern is not None:
+        items = items.filter(~keywords | (F.length(unicode_trim(F.col("value"))) >= 2))
+        stop_terms = stops.select(F.lower("term").alias("_stop")).distinct()
+        items = items.join(stop_terms, keywords & (F.lower(F.col("value")) == F.col("_stop")), "left_anti")
+    counts = items.groupBy(*by, "section", "value").agg(
         F.count_if("hit").alias("n"), F.sum("salary").alias("_sum"))
     paying = F.col("section") == "top_paying_categories"
     disclosure = F.col("section") == "salary_disclosure"
     counts = counts.filter(~paying | (F.col("n") >= min_n)).withColumn(
         "mean_salary", F.when(paying, F.call_function("div", F.col("_sum"), F.col("n"))).cast("bigint"))
     group = Window.partitionBy(*by, "section")
+    if pattern is not None:
+        idf = idf_terms.select(F.col("term").alias("_term"), F.col("idf").alias("_idf"))
+        counts = counts.join(idf, keywords & (F.col("value") == F.col("_term")), "left")
+        weight = F.coalesce(F.col("_idf"), F.lit(default_idf).cast("double"))
+        counts = counts.withColumn("score", F.when(keywords, (F.col("n") / F.sum("n").over(group)) * weight))
+    else:
+        counts = counts.withColumn("score", F.lit(None).cast("double"))
     total = F.when(disclosure, F.max(F.when(F.col("value") == "total", F.col("n"))).over(group)) \
              .otherwise(F.sum("n").over(group))
-    measure = F.when(paying, F.col("mean_salary")).otherwise(F.col("n"))
+    measure = (F.when(paying, F.col("mean_salary").cast("double")).when(keywords, F.col("score"))
+                .otherwise(F.col("n").cast("double")))
     rank = F.row_number().over(group.orderBy(measure.desc(), F.col("value").asc()))
     ranked = counts.select(
-        *by, "section", "value", "n", "mean_salary",
-        F.when(disclosure & (F.col("value") == "total"), F.lit(None).cast("double"))
+        *by, "section", "value",
+        F.when(keywords, F.lit(None).cast("bigint")).otherwise(F.col("n")).alias("n"), "mean_salary",
+        F.when((disclosure & (F.col("value") == "total")) | keywords, F.lit(None).cast("double"))
          .otherwise(percent(F.col("n"), total)).alias("pct"),
-        F.when(disclosure, F.lit(None).cast("int")).otherwise(rank).alias("rank"))
-    cut = F.when(F.col("section") == "top_skills", F.lit(k_skills)).otherwise(F.lit(k))
+        F.when(disclosure, F.lit(None).cast("int")).otherwise(rank).alias("rank"), "score")
+    cut = (F.when(F.col("section") == "top_skills", F.lit(k_skills))
+            .when(keywords, F.lit(k_keywords)).otherwise(F.lit(k)))
     return (ranked.filter(disclosure | (F.col("rank") <= cut))
                   .select(*by, "section", "value", "n", "pct", F.col("rank").cast("int").alias("rank"),
-                          "mean_salary", F.lit(None).cast("double").alias("score")))
+                          "mean_salary", F.col("score").cast("double").alias("score")))
 
 
-def snapshot_report(clean: DataFrame, keywords: DataFrame | None = None, by=SNAPSHOT_KEY) -> DataFrame:
+def snapshot_report(clean: DataFrame, keywords: DataFrame | None = None, by=SNAPSHOT_KEY,
+                    keyword_inputs: tuple | None = None) -> DataFrame:
     """The whole per-snapshot analysis as one long table tagged by ``section``.
 
     Sections: salary_disclosure (rows total, negotiable, disclosed), the eight
-    rankings, and, when given, top_keywords (value = term, with score and rank).
-    Columns a section lacks are NULL.
+    rankings, and top_keywords (value = term, with score and rank) -- either
+    computed in the same pass from ``keyword_inputs`` (see ``report_sections``)
+    or taken from a ready ``keywords`` table. Columns a section lacks are NULL.
     """
-    sections = report_sections(clean, by)
+    sections = report_sections(clean, by, keyword_inputs=keyword_inputs)
     if keywords is None:
         return sections
     terms = keywords.select(*by, F.lit("top_keywords").alias("section"), F.col("term").alias("value"),

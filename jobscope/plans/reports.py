@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import history, reports
 from jobscope.plans.cleaning import clean_postings
 from jobscope.plans.sql_common import pct, with_clean
-from jobscope.plans.text import top_keywords
+from jobscope.operators import text as text_ops
+from jobscope.sources.tables import read_table
 
 
 def salary_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +93,12 @@ def keyword_pay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every section of the per-snapshot analysis, top keywords included, in one table."""
-    return reports.snapshot_report(clean_postings(spark, tables_dir), top_keywords(spark, tables_dir))
+    """Every section of the per-snapshot analysis, top keywords included, in one table and one pass."""
+    lexicon = text_ops.read_lexicon(read_table(spark, tables_dir, "lexicon_lines"))
+    idf_terms = read_table(spark, tables_dir, "idf_terms")
+    inputs = (text_ops.token_pattern(text_ops.lexicon_terms(lexicon, "user")),
+              lexicon.filter(F.col("list") == "stop"), idf_terms, text_ops.median_idf(idf_terms))
+    return reports.snapshot_report(clean_postings(spark, tables_dir), keyword_inputs=inputs)
 
 
 def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:

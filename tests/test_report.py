@@ -65,3 +65,15 @@ def test_whole_input_as_one_group(spark):
     assert pooled.orderBy("rank").first().pct == round(counts[0][1] / total * 100, 2)
     everything = reports.top_industries(clean, k=None, by=())
     assert sorted(r["rank"] for r in everything.collect()) == list(range(1, len(counts) + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keyword_section_equals_top_keywords(spark, folder):
+    from jobscope.plans import reports as report_jobs
+    from jobscope.plans import text as text_jobs
+    tables = os.path.join(data_root(), folder)
+    report = report_jobs.snapshot_report(spark, tables).filter(F.col("section") == "top_keywords")
+    got = sorted((r.keyword, r.search_time, r.value, round(r.score, 12), r.rank, r.n, r.pct) for r in report.collect())
+    expected = sorted((r.keyword, r.search_time, r.term, round(r.score, 12), r.rank, None, None)
+                      for r in text_jobs.top_keywords(spark, tables).collect())
+    assert got == expected
