@@ -62,3 +62,32 @@ def test_element_attributes_are_parsed_lazily():
     node = Element("a", ' href="//h/job/1?x=1&amp;y=2" class="js-job-link  b"', None)
     assert node.attrs == {"href": "//h/job/1?x=1&y=2", "class": "js-job-link  b"}
     assert node.classes() == {"js-job-link", "b"}
+
+
+def test_extract_cards_job_matches_python(spark):
+    from jobscope.plans import ingest as ingest_jobs
+    from jobscope.schemas import CARD_TEXT_FIELDS
+    tables = os.path.join(data_root(), "odd")
+    picked = {}
+    for r in pq.read_table(os.path.join(tables, "page_fetches.parquet")).to_pylist():
+        key = (r["keyword"], r["search_time"], r["page"])
+        picked.setdefault(key, None)
+        if r["ok"] and r["attempt"] <= 5:
+            cand = (r["attempt"], r["fetched_at"], r["body"])
+            if picked[key] is None or cand < picked[key]:
+                picked[key] = cand
+    crawls = {}
+    for (keyword, t, page), pick in picked.items():
+        crawls.setdefault((keyword, t), {})[page] = None if pick is None else pick[2]
+    expected = set()
+    for (keyword, t), pages in crawls.items():
+        for number, page in enumerate(sorted(pages), 1):
+            body = pages[page]
+            if page != number or body is None or "搜尋條件無符合工作機會" in body:
+                break
+            for pos, card in enumerate(page_cards(body)):
+                expected.add((keyword, t, page, pos, *[card[f] for f in CARD_TEXT_FIELDS],
+                              card["parse_error"] is not None))
+    got = {(r.keyword, r.search_time, r.page, r.pos, *[r[f] for f in CARD_TEXT_FIELDS], r.parse_error is not None)
+           for r in ingest_jobs.extract_cards(spark, tables).collect()}
+    assert expected and got == expected
