@@ -1,0 +1,30 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobscope.session import shared_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected to, for every node of the edges ``a``, ``b``.
+
+    Every round gives a node the smallest label around it and then that label's own label, so that chains shorten
+    by half at least. Rounds are cut by checkpoints; only counts reach the driver.
+    """
+    shared_dir(edges.sparkSession)
+    both = edges.select("a", "b").union(edges.select("b", "a")).filter("a <> b").checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")) \
+        .withColumn("component", F.least("node", "component")).checkpoint()
+    while True:
+        around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("nearby"))
+        reached = labels.join(around, labels["node"] == around["a"]) \
+            .select("node", F.col("component").alias("before"), F.least("component", "nearby").alias("next"))
+        further = labels.select(F.col("node").alias("next"), F.col("component").alias("label"))
+        moved = reached.join(further, "next").select("node", "before", F.least("next", "label").alias("component")) \
+            .checkpoint()
+        labels = moved.select("node", "component")
+        if moved.filter("component <> before").isEmpty():
+            return labels
