@@ -157,7 +157,7 @@ def _pack_group(capacity: int):
                 sequence[row], offset[row] = number, at
                 at += length
         group = pieces["group"].astype("int64")
-        return pieces.drop(columns="group").assign(sequence_id=(group << 32) + sequence, offset=offset)
+        return pieces.drop(columns="group").assign(sequence_id=group * 2 ** 32 + sequence, offset=offset)
 
     return pack
 
