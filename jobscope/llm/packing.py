@@ -26,9 +26,9 @@ from jobscope.sources.python_tasks import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-GROUP = 16_384
-FILLINGS = 200
-NODES = 20_000
+GROUP = 8_192
+FILLINGS = 24  # tried for the room beside one piece
+NODES = 1_000  # tried beyond a first full solution
 # How the byte-level vocabulary divides a text before merging: contractions, runs of letters, of digits
 # or of other signs, each with one leading space, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
