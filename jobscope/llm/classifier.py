@@ -23,7 +23,7 @@ from jobscope.sources.python_tasks import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-MAX_EXAMPLES = 4000  # labelled texts to learn from: the rows with the smallest hashes
+MAX_EXAMPLES = 3000  # labelled texts to learn from: the rows with the smallest hashes
 DIMENSIONS = 48
 NEIGHBOURS = 25
 BLOCK = 1024
@@ -59,11 +59,12 @@ class NeighbourModel:
 
     @classmethod
     def fit(cls, shares: np.ndarray, labels: np.ndarray) -> NeighbourModel:
-        weighted = np.sqrt(shares)
-        rarity = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))) + 1
-        weighted *= rarity
+        seen = np.flatnonzero(shares.any(axis=0))
+        rarity = np.log((1 + len(shares)) / (1 + (shares[:, seen] > 0).sum(axis=0))) + 1
+        weighted = np.sqrt(shares[:, seen]) * rarity.astype(np.float32)
         strength, directions = np.linalg.eigh(weighted.T @ weighted)
-        projection = (rarity[:, None] * directions[:, np.argsort(-strength)[:DIMENSIONS]]).astype(np.float32)
+        projection = np.zeros((shares.shape[1], min(DIMENSIONS, len(seen))), np.float32)
+        projection[seen] = rarity[:, None] * directions[:, np.argsort(-strength)[:DIMENSIONS]]
         model = cls(projection, np.empty((0, projection.shape[1]), np.float32), labels.astype(np.float32))
         return cls(projection, model.vectors(shares), model.labels)
 
