@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 LABEL_SEPARATOR = " - "
 COUNT_SUFFIX = "筆職缺"  # "postings", the unit after a count
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
@@ -44,7 +43,7 @@ def snapshot_time(run_id: Column) -> Column:
 
 def snapshot_label(keyword: Column, search_time: Column, n: Column) -> Column:
     """``keyword - yyyy-MM-dd HH:mm:ss - N筆職缺``, keyword used as stored."""
-    return F.concat(keyword, F.lit(LABEL_SEPARATOR), F.date_format(search_time, TIME_FORMAT),
+    return F.concat(keyword, F.lit(LABEL_SEPARATOR), F.substring(search_time.cast("string"), 1, 19),
                     F.lit(LABEL_SEPARATOR), n.cast("string"), F.lit(COUNT_SUFFIX))
 
 

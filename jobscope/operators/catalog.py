@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope import SNAPSHOT_KEY
 from jobscope.functions import snapshot_label
-from jobscope.operators.ordering import global_rank
+from jobscope.operators.ordering import rank_by_day
 
 K = list(SNAPSHOT_KEY)
 
@@ -39,7 +39,7 @@ def with_label(catalog: DataFrame) -> DataFrame:
 def list_snapshots(catalog: DataFrame) -> DataFrame:
     """Catalog newest first (search_time descending, then keyword ascending) with labels and rank."""
     labelled = with_label(catalog.select(*K, "n_postings"))
-    ranked = global_rank(labelled, [F.col("search_time").desc(), F.col("keyword").asc()])
+    ranked = rank_by_day(labelled, [], "search_time", ["keyword"], alias="rank", newest_first=True)
     return ranked.select(*K, "n_postings", "label", F.col("rank").cast("int").alias("rank"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import job_id_from_url, percent
 from jobscope.operators.aggregates import explode_labels
-from jobscope.operators.ordering import rank_within, with_previous
+from jobscope.operators.ordering import rank_by_day, with_previous
 from jobscope.operators.reports import pay_by
 
 K = ["keyword", "search_time"]
@@ -33,7 +33,7 @@ def keyword_pay_trend(clean: DataFrame) -> DataFrame:
         F.sum(disclosed).alias("_sum"),
         F.min(disclosed).alias("min_salary"),
         F.max(disclosed).alias("max_salary"))
-    numbered = rank_within(per_snapshot, ["keyword"], [F.col("search_time").asc()])
+    numbered = rank_by_day(per_snapshot, ["keyword"], "search_time")
     return numbered.select(
         *K, "postings", "disclosed",
         F.when(F.col("disclosed") > 0,

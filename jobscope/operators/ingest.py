@@ -39,10 +39,10 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def search_requests(searches: DataFrame, **url_parts) -> DataFrame:
     """One result-page request per crawl and page 1..max_page, for an outside downloader.
 
-    Crawls with an empty keyword or no page limit request nothing; a keyword
+    Crawls with an empty keyword or without a page limit of at least 1 request nothing; a keyword
     of blanks is kept as typed.
     """
-    wanted = searches.filter((F.col("keyword") != "") & F.col("max_page").isNotNull())
+    wanted = searches.filter((F.col("keyword") != "") & (F.col("max_page") >= 1))
     pages = wanted.select("run_id", *K, F.explode(F.sequence(F.lit(1), F.col("max_page"))).alias("page"))
     return pages.select("run_id", *K, F.col("page").cast("int").alias("page"),
                         search_url(F.col("keyword"), F.col("page"), **url_parts).alias("url"))

@@ -1,9 +1,7 @@
-"""Positions in a total order, overall and within groups, without single-task windows.
+"""Positions in a total order and within groups, without a task that holds a whole group.
 
-A window partitioned by a group key sends each group to one task; when one
-keyword holds a large share of all snapshots that task holds it all. These
-operators range-partition the rows instead, so a large group is spread over
-many sorted partitions, and derive positions from per-partition counts.
+Snapshots are numbered day by day: a window sees one day of a group, and a second one a row
+for each day. Other orders are range-partitioned and numbered by per-partition counts.
 """
 
 from __future__ import annotations
@@ -15,25 +13,15 @@ from pyspark.sql import functions as F
 from jobscope.session import shared_dir
 
 
-# Groups up to this many rows are numbered with an ordinary window (one task
-# per group holds at most this many narrow rows); larger groups are spread.
-MAX_WINDOW_GROUP = 1_000_000
-
-
-def global_rank(df: DataFrame, order: list[Column], alias: str = "rank",
-                max_window_group: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], alias: str = "rank") -> DataFrame:
     """1-based BIGINT position of every row in one total order.
 
-    Up to ``max_window_group`` rows (default ``MAX_WINDOW_GROUP``, checked with
-    one count) are numbered by a single ordered window. Beyond that the rows are range-partitioned and sorted by ``order`` and checkpointed to
-    the shared checkpoint folder, so the partitioning the offsets are computed
+    The rows are range-partitioned, sorted by ``order`` and checkpointed to the
+    shared checkpoint folder, so the partitioning the offsets are computed
     from cannot change on recomputation. Each row then gets its partition index
     and position inside the partition; a table of row counts per partition (one
     row per partition, so bounded by the partition count) gives the offsets.
     """
-    limit = MAX_WINDOW_GROUP if max_window_group is None else max_window_group
-    if df.count() <= limit:
-        return df.withColumn(alias, F.row_number().over(Window.orderBy(*order)).cast("long"))
     shared_dir(df.sparkSession)
     # Writing a reliable checkpoint computes its input a second time; keep the
     # sorted rows cached only until the checkpoint files are written.
@@ -52,42 +40,32 @@ def global_rank(df: DataFrame, order: list[Column], alias: str = "rank",
                   .drop("_pid", "_row", "_offset"))
 
 
-def largest_group(df: DataFrame, group: list[str]) -> int:
-    """Row count of the largest group (one aggregation with map-side partial counts)."""
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
-    return int(row.m or 0)
-
-
-def rank_within(df: DataFrame, group: list[str], order: list[Column], alias: str = "seq",
-                max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
-    """1-based position of each row within its group (group columns must not be NULL).
+def rank_by_day(df: DataFrame, group: list[str], time: str, ties: list[str] | None = None,
+                alias: str = "seq", newest_first: bool = False) -> DataFrame:
+    """1-based BIGINT position of each row within its group by ``time``, equal times by ``ties``.
 
-    When the largest group is at most ``max_window_group`` rows, a window
-    partitioned by the group does it. Otherwise the position is the row's place
-    in the total order (group, order...) minus that of the group's first row,
-    so a dominant group is spread over many sorted partitions; the first
-    positions are one aggregated row per group.
+    Group columns and ``time`` are never NULL. A row's position is its place in its day plus the
+    rows of the group's days before.
     """
-    if largest_group(df, group) <= max_window_group:
-        return df.withColumn(alias, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
-    ranked = global_rank(df, [*[F.col(g).asc() for g in group], *order], alias="_global", max_window_group=0)
-    starts = ranked.groupBy(*group).agg(F.min("_global").alias("_start"))
-    return (ranked.join(starts, group)
-                  .withColumn(alias, F.col("_global") - F.col("_start") + 1)
-                  .drop("_global", "_start"))
+    direction = F.desc if newest_first else F.asc
+    dated = df.withColumn("_day", F.to_date(time))
+    days = dated.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.sum("_n").over(
+        Window.partitionBy(*group).orderBy(direction("_day")).rowsBetween(Window.unboundedPreceding, -1)))
+    place = F.row_number().over(Window.partitionBy(*group, "_day").orderBy(direction(time), *(ties or [])))
+    return (dated.withColumn("_place", place).join(days.drop("_n"), [*group, "_day"])
+                 .withColumn(alias, F.coalesce("_before", F.lit(0)) + F.col("_place"))
+                 .select(*df.columns, alias))
 
 
-def with_previous(df: DataFrame, group: list[str], order_col: str, alias: str,
-                  max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
-    """Add the group's previous value of ``order_col`` (NULL for the first row).
+def with_previous(df: DataFrame, group: list[str], time: str, alias: str) -> DataFrame:
+    """Add the group's previous value of ``time`` (NULL for the first row).
 
-    ``df`` must hold distinct (group, order_col) rows. Bounded groups use
-    ``lag`` over a window; otherwise rows are numbered within their group and
-    matched to number - 1 by an equi-join on (group, number), whose keys are
-    distinct, so no group ends up in one task.
+    ``df`` holds distinct (group, time) rows without NULLs. The first row of a day follows the last
+    one of the group's day before.
     """
-    if largest_group(df, group) <= max_window_group:
-        return df.withColumn(alias, F.lag(order_col).over(Window.partitionBy(*group).orderBy(order_col)))
-    numbered = rank_within(df, group, [F.col(order_col).asc()], alias="_seq", max_window_group=0)
-    earlier = numbered.select(*group, (F.col("_seq") + 1).alias("_seq"), F.col(order_col).alias(alias))
-    return numbered.join(earlier, [*group, "_seq"], "left").drop("_seq")
+    dated = df.withColumn("_day", F.to_date(time))
+    days = dated.groupBy(*group, "_day").agg(F.max(time).alias("_last")).withColumn(
+        "_last", F.lag("_last").over(Window.partitionBy(*group).orderBy("_day")))
+    earlier = F.lag(time).over(Window.partitionBy(*group, "_day").orderBy(time))
+    return (dated.withColumn("_earlier", earlier).join(days, [*group, "_day"])
+                 .withColumn(alias, F.coalesce("_earlier", "_last")).select(*df.columns, alias))

@@ -2,30 +2,20 @@
 
 Segmentation runs per posting as one JVM regular expression: user-lexicon
 terms are matched first and kept whole, ASCII letter and digit runs become
-words, and runs of Han characters are cut into pairs from the left. Lexicons
-too large for one expression use an Aho-Corasick automaton in Python tasks
-with the same rule. Term frequencies are pooled per snapshot and weighted by an
-IDF table.
+words, and runs of Han characters are cut into pairs from the left. Term
+frequencies are pooled per snapshot and weighted by an IDF table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobscope.functions import unicode_trim
 from jobscope.operators.aggregates import top_k
-from jobscope.sources import lexicon_match
-from jobscope.sources.python_tasks import ship_with_tasks
 
 K = ["keyword", "search_time"]
 DOC_KEY = ["keyword", "search_time", "page", "pos"]
-# Lexicons up to this many terms are inlined into one JVM regular expression;
-# larger ones are matched with an Aho-Corasick automaton in Python tasks.
-REGEX_TERMS_LIMIT = 5000
-# A lexicon is broadcast to every task, so its size is checked first.
-MAX_LEXICON_TERMS = 5_000_000
 
 
 def read_lexicon(lines: DataFrame) -> DataFrame:
@@ -80,41 +70,21 @@ def token_pattern(terms: list[str]) -> str:
             rf"|\p{{IsHan}}(?:(?!{alternation})\p{{IsHan}})?")
 
 
-def lexicon_terms(lexicon: DataFrame, which: str = "user",
-                  max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
-    """The terms of one list, fetched to the driver only after their number is checked."""
+def lexicon_terms(lexicon: DataFrame, which: str = "user") -> list[str]:
+    """The terms of one list; lexicons are written by people and do not grow with the postings."""
     terms = lexicon.filter(F.col("list") == which).select("term").distinct()
-    fetched = [r.term for r in terms.limit(max_terms + 1).collect()]
-    if len(fetched) > max_terms:
-        raise ValueError(f"lexicon '{which}' has more than {max_terms} terms")
-    return fetched
+    return [r.term for r in terms.collect()]
 
 
 def tokenize(docs: DataFrame, terms: list[str], text: str = "other_conditions",
-             key=DOC_KEY, regex_limit: int = REGEX_TERMS_LIMIT) -> DataFrame:
-    """(key..., idx, token): tokens of each document's text in order; NULL text has none.
-
-    Lexicons of up to ``regex_limit`` terms run as one JVM regular expression
-    per row; larger ones use the automaton tokenizer, with the same result.
-    """
-    if len(set(terms)) > regex_limit:
-        return _tokenize_with_automaton(docs, sorted(set(terms)), text, list(key))
+             key=DOC_KEY) -> DataFrame:
+    """(key..., idx, token): tokens of each document's text in order; NULL text has none."""
     pattern = token_pattern(terms)
     tokens = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(pattern), 0)
     return docs.select(*key, F.posexplode(tokens).alias("idx", "token")).select(
         *key, F.col("idx").cast("int").alias("idx"), "token")
 
 
-def _tokenize_with_automaton(docs: DataFrame, terms: list[str], text: str, key: list[str]) -> DataFrame:
-    spark = docs.sparkSession
-    ship_with_tasks(lexicon_match)
-    terms_broadcast = spark.sparkContext.broadcast(terms)
-    schema = T.StructType([docs.schema[k] for k in key]
-                          + [T.StructField("idx", T.IntegerType()), T.StructField("token", T.StringType())])
-    return (docs.select(*key, F.col(text).alias("_text"))
-                .mapInPandas(lexicon_match.tokenizer(terms_broadcast, key), schema))
-
-
 def remove_stop_words(tokens: DataFrame, lexicon: DataFrame, min_len: int = 2) -> DataFrame:
     """Drop tokens shorter than ``min_len`` after trimming, and stop words (case-insensitive).
 

@@ -95,7 +95,7 @@ def append_catalog(snapshots: DataFrame, store_path: str, catalog_path: str, dat
     existing = _read_or_none(spark, CATALOG, catalog_path)
     if existing is not None:
         rows = rows.join(existing.select(*K), K, "left_anti")
-    rows.coalesce(1).write.mode("append").parquet(catalog_path)
+    rows.write.mode("append").parquet(catalog_path)
 
 
 def read_snapshot(spark: SparkSession, store_path: str, keyword: str,

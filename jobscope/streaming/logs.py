@@ -41,7 +41,9 @@ class LineAppender:
             return
         try:
             stored = spark.read.schema(STORED_LINES).parquet(self.output_dir)
-        except AnalysisException:
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             stored = None
         if stored is not None:
             known = [d for d in dates if d is not None]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import parse_snapshot_label, snapshot_label, snapshot_time
 from jobscope.operators import catalog, ordering
+from jobscope.operators.ingest import search_requests
 
 
 def test_global_rank_matches_sorted_position(spark):
@@ -16,9 +17,8 @@ def test_global_rank_matches_sorted_position(spark):
     rows = list({(k, t): (k, t, n) for k, t, n in rows}.values())
     df = spark.createDataFrame(rows, "keyword string, search_time timestamp_ntz, n_postings bigint").repartition(5)
     expected = sorted(rows, key=lambda r: (-r[1].timestamp(), r[0]))
-    for limit in (0, None):
-        ranked = ordering.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()],
-                                      max_window_group=limit)
+    for ranked in (ordering.global_rank(df, [F.col("search_time").desc(), F.col("keyword").asc()]),
+                   ordering.rank_by_day(df, [], "search_time", ["keyword"], alias="rank", newest_first=True)):
         got = sorted(ranked.collect(), key=lambda r: r["rank"])
         assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
         assert [(r.keyword, r.search_time) for r in got] == [(k, t) for k, t, _ in expected]
@@ -51,19 +51,36 @@ def test_snapshot_time_from_run_id(spark):
     assert out["_1711117200.txt"] == dt.datetime(2024, 3, 22, 14, 20, 0)
 
 
-def test_rank_within_and_previous_with_a_hot_group(spark):
+def test_rank_by_day_and_previous_with_a_hot_group(spark):
     rnd = random.Random(11)
     base = dt.datetime(2024, 1, 1)
     # One keyword holds most rows, as a dominant search term would.
     keys = {("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 9)}", base + dt.timedelta(minutes=rnd.randint(0, 10**5)))
             for _ in range(1500)}
     df = spark.createDataFrame(sorted(keys), "keyword string, search_time timestamp_ntz").repartition(6)
-    for limit in (0, 10**6):
-        got = {(r.keyword, r.search_time): r.seq for r in
-               ordering.rank_within(df, ["keyword"], [F.col("search_time").asc()], max_window_group=limit).collect()}
-        prev = {(r.keyword, r.search_time): r.prev for r in
-                ordering.with_previous(df, ["keyword"], "search_time", "prev", max_window_group=limit).collect()}
-        _check_sequence(keys, got, prev)
+    got = {(r.keyword, r.search_time): r.seq for r in ordering.rank_by_day(df, ["keyword"], "search_time").collect()}
+    prev = {(r.keyword, r.search_time): r.prev for r in
+            ordering.with_previous(df, ["keyword"], "search_time", "prev").collect()}
+    _check_sequence(keys, got, prev)
+
+
+def test_label_ignores_the_session_time_zone(spark):
+    t = dt.datetime(2024, 3, 10, 2, 30)  # an hour that New York skips
+    df = spark.createDataFrame([("k", t, 1)], "keyword string, search_time timestamp_ntz, n bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        label = df.select(snapshot_label(F.col("keyword"), F.col("search_time"), F.col("n"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert label == "k - 2024-03-10 02:30:00 - 1筆職缺"
+
+
+def test_no_requests_without_pages(spark):
+    t = dt.datetime(2024, 3, 10)
+    df = spark.createDataFrame([("a", "k", t, 0), ("b", "k", t, None), ("c", "k", t, 2)],
+                               "run_id string, keyword string, search_time timestamp_ntz, max_page int")
+    assert [(r.run_id, r.page) for r in search_requests(df).orderBy("page").collect()] == [("c", 1), ("c", 2)]
 
 
 def _check_sequence(keys, got, prev):

@@ -133,23 +133,13 @@ def test_cloud_weights_merge_case(spark):
     assert out == {"Python": 1.0, "SQL": 0.5} or out == {"python": 1.0, "SQL": 0.5}
 
 
-def test_automaton_tokenizer_equals_regex_tokenizer(spark):
-    tables = os.path.join(data_root(), "odd")
-    terms = text.lexicon_terms(text_jobs.read_lexicon(spark, tables), "user")
-    docs = clean_postings(spark, tables)
-    by_regex = text.tokenize(docs, terms)
-    by_automaton = text.tokenize(docs, terms, regex_limit=0)
-    assert [(f.name, f.dataType) for f in by_regex.schema] == [(f.name, f.dataType) for f in by_automaton.schema]
-    assert by_regex.exceptAll(by_automaton).count() == 0 and by_automaton.exceptAll(by_regex).count() == 0
-
-
-def test_automaton_tokenizer_on_edge_cases(spark):
+def test_tokenizer_on_edge_cases(spark):
     terms = ["雲端", "雲端服務", "Power BI", "A/B測試", "Git"]
     texts = ["雲端服務與雲端", "會用Power BI和GitHub", "A/B測試設計", "ＳＱＬ與sql2", "xGit", "一二三", None]
     df = spark.createDataFrame([("k", None, 1, i, t) for i, t in enumerate(texts)],
                                "keyword string, search_time timestamp_ntz, page int, pos int, other_conditions string")
     out = {}
-    for r in text.tokenize(df, terms, regex_limit=0).collect():
+    for r in text.tokenize(df, terms).collect():
         out.setdefault(r.pos, []).append((r.idx, r.token))
     for i, t in enumerate(texts):
         assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t or "", terms)
@@ -163,12 +153,11 @@ def test_overlapping_terms_match_brute_force(spark):
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(300)]
     df = spark.createDataFrame([("k", None, 1, i, t) for i, t in enumerate(texts)],
                                "keyword string, search_time timestamp_ntz, page int, pos int, other_conditions string")
-    for limit in (5000, 0):
-        out = {}
-        for r in text.tokenize(df, terms, regex_limit=limit).collect():
-            out.setdefault(r.pos, []).append((r.idx, r.token))
-        for i, t in enumerate(texts):
-            assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t, terms), (limit, t)
+    out = {}
+    for r in text.tokenize(df, terms).collect():
+        out.setdefault(r.pos, []).append((r.idx, r.token))
+    for i, t in enumerate(texts):
+        assert [tok for _, tok in sorted(out.get(i, []))] == brute_tokens(t, terms), t
 
 
 def test_lexicon_files_round_trip(spark, tmp_path):
