@@ -15,7 +15,6 @@ from jobscope.llm import (classifier, mixing, near_duplicates, packing, quality_
                           url_filter)
 from jobscope.llm.text import read_corpus
 from jobscope.llm.vocabulary import read_vocabulary
-from jobscope.session import shared_dir
 
 SHARD_BYTES = 64 << 20
 SEQUENCE_TOKENS = 2048
@@ -90,7 +89,6 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    shared_dir(spark)
     return quality_rules.judge_quality(read_corpus(spark, tables_dir, "documents"))
 
 
