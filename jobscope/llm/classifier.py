@@ -109,13 +109,14 @@ def score_quality(docs: DataFrame, model: NeighbourModel | None, key: str = "doc
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     if model is None:
         return rows.select(key, F.lit(0.5).alias("score"))
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = docs.sparkSession.sparkContext.broadcast((model.projection, model.examples, model.labels))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = NeighbourModel(*shipped.value)
         for batch in batches:
             for first in range(0, len(batch), BLOCK):
                 block = batch.iloc[first:first + BLOCK]
                 shares = np.stack([term_shares(t).astype(np.float32) for t in block["text"]])
-                yield pd.DataFrame({key: block[key], "score": shipped.value.scores(shares)})
+                yield pd.DataFrame({key: block[key], "score": own.scores(shares)})
 
     return rows.mapInPandas(score, StructType([rows.schema[key], StructField("score", DoubleType())]))
