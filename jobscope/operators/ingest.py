@@ -161,6 +161,14 @@ def _detail_value(field: str) -> Column:
              .otherwise(value))
 
 
+def _lacks_description(field: str) -> Column:
+    """Whether an item of a list of labelled objects has no label."""
+    if field not in ("categories", "skills"):
+        return F.lit(False)
+    return F.expr(f"""coalesce(exists(try_variant_get(_n_{field}, '$', 'array<variant>'),
+                                      item -> variant_get(item, '$.description') IS NULL), false)""")
+
+
 def parse_details(picked_details: DataFrame) -> DataFrame:
     """Job-detail JSON -> withdrawn flag and the five detail fields.
 
@@ -180,7 +188,8 @@ def parse_details(picked_details: DataFrame) -> DataFrame:
     withdrawn = F.col("_is_object") & _error_is_truthy()
     parsed = parsed.withColumn("withdrawn", withdrawn)
     blank = F.col("_v").isNull() | F.col("withdrawn")
-    missing = F.concat_ws(",", *[F.when(F.col(f"_n_{f}").isNull(), F.lit(f)) for f in _DETAIL_PATHS])
+    missing = F.concat_ws(",", *[F.when(F.col(f"_n_{f}").isNull() | _lacks_description(f), F.lit(f))
+                                 for f in _DETAIL_PATHS])
     parse_error = (F.when(F.col("_v").isNull(), F.lit("body is not JSON"))
                     .when(F.col("withdrawn"), F.lit(None))
                     .when(missing != "", F.concat(F.lit("missing "), missing)))

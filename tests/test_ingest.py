@@ -112,6 +112,15 @@ def test_parse_detail_fields(spark):
     assert row.withdrawn is False and row.parse_error is None
 
 
+def test_unusual_details_are_named_or_read(spark):
+    unlabelled = DETAIL_OK.replace('[{"description":"A"},', '[{"code":"A"},')
+    no_label_text = DETAIL_OK.replace('[{"description":"A"},', '[{"description":null},')
+    repeated_key = '{"data":1,' + DETAIL_OK[1:]
+    rows = _details(spark, [unlabelled, no_label_text, repeated_key])
+    assert rows["j0"].parse_error == "missing categories" and rows["j1"].parse_error is None
+    assert rows["j2"].parse_error is None and rows["j2"].description == "建置資料管線"
+
+
 def test_error_truthiness(spark):
     payload = DETAIL_OK[1:]
     bodies = ['{"error":{"code":1}}', '{"error":"職缺已關閉","data":[]}', '{"error":"0",' + payload,
