@@ -98,9 +98,12 @@ def clean_postings(df: DataFrame, by=SNAPSHOT_KEY) -> DataFrame:
 
     Steps: drop ads -> deduplicate on other_conditions -> drop part-time titles ->
     drop hourly pay -> keep domestic locations -> drop annual pay. Each snapshot
-    is cleaned independently, so many snapshots are cleaned in one pass.
+    is cleaned independently, so many snapshots are cleaned in one pass. Rows are
+    partitioned by snapshot (a few result pages each) first, so that deduplication
+    and the reports built on the result share that one shuffle.
     """
-    out = dedup_first(drop_ads(df), by=by)
+    cards = drop_ads(df)
+    out = dedup_first(cards.repartition(*by) if by else cards, by=by)
     out = out.filter(passes_part_time() & passes_hourly() & passes_domestic() & passes_annual())
     return out.withColumn("salary", monthly_salary(F.col("salary_text")))
 
@@ -154,13 +157,13 @@ def quarantine_reason() -> Column:
 def quarantine_raw_postings(df: DataFrame, by=SNAPSHOT_KEY) -> tuple[DataFrame, DataFrame]:
     """Split raw postings into (good, bad); bad rows carry ``reason``.
 
-    Copies of a card are reduced to one first. Bad rows are ones the cleaning
-    rules cannot judge: no pay text, no location, or no job id in the link.
+    Bad rows are ones the cleaning rules cannot judge: no pay text, no location, or
+    no job id in the link. Copies of a card come out once.
     """
-    cards = df.dropDuplicates([*by, "page", "pos"]).withColumn("reason", quarantine_reason())
-    good = cards.filter(F.col("reason").isNull()).drop("reason")
-    bad = cards.filter(F.col("reason").isNotNull())
-    return good, bad
+    judged = df.withColumn("reason", quarantine_reason())
+    good, bad = (judged.filter(kept).dropDuplicates([*by, "page", "pos"])
+                 for kept in (F.col("reason").isNull(), F.col("reason").isNotNull()))
+    return good.drop("reason"), bad
 
 
 def posting_columns(df: DataFrame) -> DataFrame:

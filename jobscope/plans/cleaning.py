@@ -9,6 +9,7 @@ from jobscope.functions import detail_request_url, job_id_from_url, monthly_sala
 from jobscope.operators import cleaning as ops
 from jobscope.operators.catalog import snapshot_sizes as sizes_op
 from jobscope.plans.sql_common import SALARY_PREP_SQL, MONTHLY_SALARY_SQL, with_clean
+from jobscope.session import new_run_dir
 from jobscope.sources.tables import read_table
 
 
@@ -66,9 +67,15 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw rows set aside by validation, with the first failing check."""
-    _, bad = ops.quarantine_raw_postings(raw_postings(spark, tables_dir))
-    return bad
+    """The quarantine table: raw rows set aside by validation, with the first failing check.
+
+    Good rows are written beside it, to ``postings`` in the same new folder.
+    """
+    good, bad = ops.quarantine_raw_postings(raw_postings(spark, tables_dir))
+    folder = new_run_dir(spark, "validated")
+    good.write.parquet(f"{folder}/postings")
+    bad.write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{folder}/quarantine")
 
 
 def detail_request(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,9 +36,10 @@ def test_no_python_workers(spark, tables, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_dedup_limits_each_map_task_before_the_shuffle(spark, tables):
-    plan = cleaning.clean_postings(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+@pytest.mark.parametrize("report", [reports.top_skills, reports.top_paying_categories, reports.top_companies])
+def test_one_shuffle_serves_cleaning_and_report(spark, tables, report):
+    plan = report(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, tables):
