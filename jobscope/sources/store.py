@@ -33,21 +33,23 @@ def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataF
         raise
 
 
+def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows where nothing has been written yet."""
+    df = _read_or_none(spark, schema, path)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def read_postings(spark: SparkSession, store_path: str) -> DataFrame:
     """All stored postings (20 columns) with the ``search_date`` partition column.
 
-    Rows without a keyword are date markers written by the streaming ingest,
-    not postings, and are skipped.
+    Rows without a keyword belong to no snapshot and are skipped.
     """
-    df = _read_or_none(spark, STORED_POSTINGS, store_path)
-    df = df if df is not None else spark.createDataFrame([], STORED_POSTINGS)
-    return df.filter(F.col("keyword").isNotNull())
+    return read_or_empty(spark, STORED_POSTINGS, store_path).filter(F.col("keyword").isNotNull())
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The catalog's three columns; empty (typed) when nothing has been stored."""
-    df = _read_or_none(spark, CATALOG, catalog_path)
-    return df if df is not None else spark.createDataFrame([], CATALOG)
+    return read_or_empty(spark, CATALOG, catalog_path)
 
 
 def crawl_dates(snapshots: DataFrame) -> list:

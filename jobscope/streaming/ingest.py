@@ -4,33 +4,37 @@ Responses arrive in any order, repeated and days late. Each micro-batch:
 
 1. appends its raw rows to a bronze table partitioned by crawl date and batch
    id (a replayed batch overwrites its own folders, so replays add nothing);
-2. finds the crawl dates it touches and re-derives every requested snapshot
-   of those dates from all bronze rows seen so far (pick, cut, parse, join,
-   clean) -- a late response changes its snapshot exactly as if it had come
-   in order;
-3. overwrites just those date partitions of the postings store and then of
-   the catalog (dynamic partition overwrite), so other dates are untouched; a
-   marker row per touched date (no keyword, skipped by readers) lets a date
-   whose snapshots all clean to zero rows be replaced too.
-
-Once every response has arrived the store equals the batch ingest's result.
+2. derives the requested snapshots that received rows once more from all of
+   their bronze rows (pick, cut, parse, join, clean) -- a late response changes
+   its snapshot exactly as if it had come in order;
+3. appends their postings, and then their catalog rows, as a new version
+   numbered by the batch. Earlier files stay as they are.
+
+Readers take each snapshot's newest version in the catalog, which may have zero
+postings. Once every response has arrived they see the batch ingest's result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jobscope.operators.cleaning import clean_postings
 from jobscope.operators.ingest import assemble_postings
-from jobscope.schemas import CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, PAGE_FETCHES, POSTING_COLUMNS
+from jobscope.schemas import CATALOG, CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, PAGE_FETCHES, POSTING_COLUMNS
 from jobscope.sources.responses import RESPONSES
-from jobscope.sources.store import STORED_POSTINGS, read_postings
+from jobscope.sources.store import STORED_POSTINGS, crawl_dates, read_or_empty
 
 K = ["keyword", "search_time"]
 FETCH_COLUMNS = ["kind", "keyword", "search_time", "page", "job_id", "url", "attempt", "ok", "status",
                  "fetched_at", "body"]
+VERSION = T.StructField("version", T.LongType())
+POSTING_VERSIONS = T.StructType([*STORED_POSTINGS.fields, VERSION])
+CATALOG_VERSIONS = T.StructType([*CATALOG.fields, T.StructField("search_date", T.DateType()), VERSION])
 
 
 def response_stream(spark: SparkSession, pages_dir: str, details_dir: str,
@@ -63,52 +67,50 @@ def downloader_stream(spark: SparkSession, path: str, fmt: str = "json",
 
 
 class SnapshotIngest:
-    """The per-micro-batch work of the streaming ingest, bound to its folders."""
+    """The per-micro-batch work of the streaming ingest, bound to its folders.
+
+    ``read_searches`` is called in every micro-batch, so searches requested while the
+    stream runs count too. A search is recorded before its responses arrive.
+    """
 
-    def __init__(self, searches: DataFrame, bronze_dir: str, postings_dir: str, catalog_dir: str):
-        self.searches = searches.select(*K).distinct()
-        self.bronze_dir, self.postings_dir, self.catalog_dir = bronze_dir, postings_dir, catalog_dir
+    def __init__(self, read_searches: Callable[[SparkSession], DataFrame], output_root: str):
+        self.read_searches, self.output_root = read_searches, output_root
+
+    def _write(self, rows: DataFrame, table: str, version: str, batch_id: int) -> None:
+        """Add ``rows`` by crawl date and batch; a replayed batch replaces only its own folders."""
+        (rows.withColumn("search_date", F.to_date("search_time")).withColumn(version, F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("search_date", version).parquet(f"{self.output_root}/{table}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("search_date", F.to_date("search_time")).withColumn("batch_id", F.lit(batch_id))
-        # Bronze is laid out search_date=D/batch_id=N; a replayed batch overwrites only its own folders.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("search_date", "batch_id").parquet(self.bronze_dir))
+        self._write(batch, "bronze", "batch_id", batch_id)
         # The crawl dates this micro-batch touches: a handful of values.
-        dates = sorted({r.search_date for r in rows.select("search_date").distinct().collect()
-                        if r.search_date is not None})
+        dates = crawl_dates(batch)
         if not dates:
             return
         # Only the touched date folders are listed and read, however long the stream has run.
-        touched = (spark.read.option("basePath", self.bronze_dir)
-                   .parquet(*[f"{self.bronze_dir}/search_date={d.isoformat()}" for d in dates])
-                   .join(self.searches, K, "left_semi"))
+        bronze = f"{self.output_root}/bronze"
+        seen = spark.read.option("basePath", bronze).parquet(*[f"{bronze}/search_date={d.isoformat()}" for d in dates])
+        snapshots = (seen.filter(F.col("batch_id") == batch_id).select(*K).distinct()
+                     .join(self.read_searches(spark), K, "left_semi"))
+        touched = seen.join(snapshots, K, "left_semi")
         pages = touched.filter(F.col("kind") == "page").select(*[f.name for f in PAGE_FETCHES.fields])
         details = touched.filter(F.col("kind") == "detail").select(*[f.name for f in DETAIL_FETCHES.fields])
         clean = clean_postings(assemble_postings(pages, details).select(*POSTING_COLUMNS))
-        # One marker row (no keyword) per touched date makes the overwrite replace a date
-        # even when all of its snapshots now clean to zero rows; readers skip markers.
-        markers = spark.createDataFrame([(d,) for d in dates], "search_date date").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_POSTINGS.fields if f.name != "search_date"],
-            "search_date")
-        (clean.select(*CLEAN_POSTING_COLUMNS).withColumn("search_date", F.to_date("search_time"))
-              .unionByName(markers)
-              .repartitionByRange("search_date", *K).sortWithinPartitions("search_date", *K, "page", "pos")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("search_date").parquet(self.postings_dir))
-        stored = (read_postings(spark, self.postings_dir).filter(F.col("search_date").isin(dates))
+        self._write(clean.select(*CLEAN_POSTING_COLUMNS).repartitionByRange(*K).sortWithinPartitions(*K, "page", "pos"),
+                    "postings", "version", batch_id)
+        stored = (read_or_empty(spark, POSTING_VERSIONS, f"{self.output_root}/postings")
+                  .filter(F.col("search_date").isin(dates) & (F.col("version") == batch_id))
                   .groupBy(*K).agg(F.count(F.lit(1)).alias("n_postings")))
-        snapshots = pages.select(*K).distinct()
-        (snapshots.join(stored, K, "left")
-                  .select(*K, F.coalesce("n_postings", F.lit(0)).cast("bigint").alias("n_postings"),
-                          F.to_date("search_time").alias("search_date"))
-                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("search_date").parquet(self.catalog_dir))
+        counted = pages.select(*K).distinct().join(stored, K, "left")
+        self._write(counted.select(*K, F.coalesce("n_postings", F.lit(0)).cast("bigint").alias("n_postings")),
+                    "catalog", "version", batch_id)
 
 
 def stream_ingest_snapshots(spark: SparkSession, pages_dir: str | None, details_dir: str | None,
-                            searches: DataFrame, output_root: str, available_now: bool = True,
+                            read_searches: Callable[[SparkSession], DataFrame], output_root: str,
+                            available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             responses: DataFrame | None = None) -> StreamingQuery:
     """Start the streaming ingest; store, catalog, bronze and checkpoint live under ``output_root``.
@@ -116,8 +118,7 @@ def stream_ingest_snapshots(spark: SparkSession, pages_dir: str | None, details_
     Reads the two landing folders, or a prepared stream of fetch rows given as
     ``responses`` (for example ``downloader_stream``).
     """
-    sink = SnapshotIngest(searches, f"{output_root}/bronze", f"{output_root}/postings",
-                          f"{output_root}/catalog")
+    sink = SnapshotIngest(read_searches, output_root)
     stream = responses if responses is not None else response_stream(spark, pages_dir, details_dir,
                                                                        max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(sink)
@@ -126,5 +127,14 @@ def stream_ingest_snapshots(spark: SparkSession, pages_dir: str | None, details_
     return writer.start()
 
 
+def read_streamed_catalog(spark: SparkSession, output_root: str) -> DataFrame:
+    """The newest ``version`` of every snapshot and how many postings it has."""
+    newest = read_or_empty(spark, CATALOG_VERSIONS, f"{output_root}/catalog").groupBy(*K).agg(
+        F.max("version").alias("version"), F.max_by("n_postings", "version").alias("n_postings"))
+    return newest.select(*K, "n_postings", "version")
+
+
 def read_streamed_postings(spark: SparkSession, output_root: str) -> DataFrame:
-    return read_postings(spark, f"{output_root}/postings").select(*CLEAN_POSTING_COLUMNS)
+    """The postings of every snapshot's newest version."""
+    return read_or_empty(spark, POSTING_VERSIONS, f"{output_root}/postings").join(
+        read_streamed_catalog(spark, output_root), [*K, "version"], "left_semi").select(*CLEAN_POSTING_COLUMNS)

@@ -13,6 +13,7 @@ from jobscope.schemas import LOG_LINES
 
 STORED_LINES = ("file_name string, line_no int, ts timestamp_ntz, level string, message string, "
                 "crawl_date date")
+PROGRESS = "file_name string, page int, done int, total int, finished boolean, last_ts timestamp_ntz"
 
 
 def log_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,18 +71,25 @@ def follow_run_logs(spark: SparkSession, landing_dir: str, output_dir: str, chec
 
 
 def follow_crawl_progress(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep ``output_dir`` holding the current progress row of every crawl.
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the new progress of every crawl whose log has grown; ``read_crawl_progress`` gives the current one.
 
-    The aggregates ignore repeated lines, so no deduplication state is needed;
-    each micro-batch rewrites the (one row per crawl) progress table.
+    The aggregates ignore repeated lines, so no deduplication state is needed. A replayed
+    micro-batch replaces its own folder.
     """
-    progress = crawl_progress(parse_log_lines(log_line_stream(spark, landing_dir), deduplicate=False))
+    lines = log_line_stream(spark, landing_dir, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        batch.write.mode("overwrite").parquet(f"{output_dir}/version={batch_id}")
 
-    writer = (progress.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = (crawl_progress(parse_log_lines(lines, deduplicate=False)).writeStream.outputMode("update")
+              .foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_crawl_progress(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest progress row of every crawl."""
+    newest = spark.read.schema(f"{PROGRESS}, version long").parquet(output_dir).groupBy("file_name").agg(
+        F.max_by(F.struct("page", "done", "total", "finished", "last_ts"), "version").alias("progress"))
+    return newest.select("file_name", "progress.*")

@@ -9,8 +9,9 @@ from jobscope.operators import logs
 from jobscope.operators.cleaning import clean_postings
 from jobscope.operators.ingest import assemble_postings
 from jobscope.schemas import CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, LOG_LINES, PAGE_FETCHES, POSTING_COLUMNS, SEARCHES
-from jobscope.streaming.ingest import read_streamed_postings, stream_ingest_snapshots
-from jobscope.streaming.logs import follow_crawl_progress, follow_run_logs
+from jobscope.streaming.ingest import (SnapshotIngest, read_streamed_catalog, read_streamed_postings,
+                                       stream_ingest_snapshots)
+from jobscope.streaming.logs import follow_crawl_progress, follow_run_logs, read_crawl_progress
 from tests.test_ingest import CARD, DETAIL_OK
 
 T0 = dt.datetime(2024, 1, 1, 9, 0, 0)
@@ -51,7 +52,7 @@ def test_follow_crawl_progress_equals_batch(spark, tmp_path):
     _land(spark, LOG_B, LOG_LINES, landing)
     follow_crawl_progress(spark, landing, out, ckpt).awaitTermination()
     batch = logs.crawl_progress(logs.parse_log_lines(spark.createDataFrame(LOG_A + LOG_B, LOG_LINES)))
-    assert _same(spark.read.parquet(out).select(*batch.columns), batch)
+    assert _same(read_crawl_progress(spark, out).select(*batch.columns), batch)
 
 
 def _page(body_card_title):
@@ -68,36 +69,57 @@ def test_late_earlier_attempt_changes_the_result(spark, tmp_path):
     late_pages = [("python", T0, 1, "u1", 1, True, 200, T0 + dt.timedelta(days=2), _page("資料工程師"))]
     _land(spark, first_pages, PAGE_FETCHES, pages_dir)
     _land(spark, details, DETAIL_FETCHES, details_dir)
-    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    stream_ingest_snapshots(spark, pages_dir, details_dir, lambda _: searches, root).awaitTermination()
     assert [r.title for r in read_streamed_postings(spark, root).collect()] == ["資料分析師"]
     _land(spark, late_pages, PAGE_FETCHES, pages_dir)
     _land(spark, details, DETAIL_FETCHES, details_dir)
-    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    stream_ingest_snapshots(spark, pages_dir, details_dir, lambda _: searches, root).awaitTermination()
     streamed = read_streamed_postings(spark, root)
     all_pages = spark.createDataFrame(first_pages + late_pages, PAGE_FETCHES)
     all_details = spark.createDataFrame(details + details, DETAIL_FETCHES)
     batch = clean_postings(assemble_postings(all_pages, all_details).select(*POSTING_COLUMNS))
     assert [r.title for r in streamed.collect()] == ["資料工程師"]
     assert _same(streamed, batch.select(*CLEAN_POSTING_COLUMNS))
-    catalog = spark.read.parquet(f"{root}/catalog").collect()
+    catalog = read_streamed_catalog(spark, root).collect()
     assert [(r.keyword, r.n_postings) for r in catalog] == [("python", 1)]
 
 
-def test_date_that_drops_to_zero_rows_is_replaced(spark, tmp_path):
+def test_snapshot_can_drop_to_zero_rows(spark, tmp_path):
     pages_dir, details_dir, root = str(tmp_path / "pages"), str(tmp_path / "details"), str(tmp_path / "out")
     searches = spark.createDataFrame([("python_1.txt", "python", T0, 3, T0)], SEARCHES)
     details = [("python", T0, "j1", "d1", 1, True, 200, T0 + dt.timedelta(minutes=7), DETAIL_OK)]
     _land(spark, [("python", T0, 1, "u1", 2, True, 200, T0 + dt.timedelta(minutes=5), _page("資料分析師"))],
           PAGE_FETCHES, pages_dir)
     _land(spark, details, DETAIL_FETCHES, details_dir)
-    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    stream_ingest_snapshots(spark, pages_dir, details_dir, lambda _: searches, root).awaitTermination()
     assert read_streamed_postings(spark, root).count() == 1
     # A late first attempt shows the end of results: the crawl now has no postings at all.
     end_page = "<html><body><div class=\"b-tit\">搜尋條件無符合工作機會</div></body></html>"
     _land(spark, [("python", T0, 1, "u1", 1, True, 200, T0 + dt.timedelta(days=1), end_page)], PAGE_FETCHES, pages_dir)
-    stream_ingest_snapshots(spark, pages_dir, details_dir, searches, root).awaitTermination()
+    stream_ingest_snapshots(spark, pages_dir, details_dir, lambda _: searches, root).awaitTermination()
     assert read_streamed_postings(spark, root).count() == 0
-    assert [(r.keyword, r.n_postings) for r in spark.read.parquet(f"{root}/catalog").collect()] == [("python", 0)]
+    assert [(r.keyword, r.n_postings) for r in read_streamed_catalog(spark, root).collect()] == [("python", 0)]
+
+
+def test_search_added_while_streaming_and_replayed_batch(spark, tmp_path):
+    searches, root = str(tmp_path / "searches"), str(tmp_path / "out")
+    sink = SnapshotIngest(lambda session: session.read.parquet(searches), root)
+
+    def responses(keyword):
+        rows = [("page", keyword, T0, 1, None, "u1", 1, True, 200, T0, _page("資料工程師")),
+                ("detail", keyword, T0, None, "j1", "d1", 1, True, 200, T0, DETAIL_OK)]
+        return spark.createDataFrame(rows, "kind string, keyword string, search_time timestamp_ntz, page int, job_id string, "
+                                     "url string, attempt int, ok boolean, status int, fetched_at timestamp_ntz, body string")
+
+    _land(spark, [("a_1.txt", "a", T0, 3, T0)], SEARCHES, searches)
+    sink(responses("a"), 0)
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("part-*.parquet")}
+    _land(spark, [("b_1.txt", "b", T0, 3, T0)], SEARCHES, searches)
+    sink(responses("b"), 1)
+    sink(responses("b"), 1)
+    assert sorted(r.keyword for r in read_streamed_postings(spark, root).collect()) == ["a", "b"]
+    assert sorted((r.keyword, r.n_postings) for r in read_streamed_catalog(spark, root).collect()) == [("a", 1), ("b", 1)]
+    assert all(path.stat().st_mtime_ns == written for path, written in before.items())
 
 
 def test_replayed_log_batch_appends_nothing(spark, tmp_path):
@@ -121,6 +143,6 @@ def test_stream_from_downloader_output(spark, tmp_path):
     landing, root = str(tmp_path / "downloads"), str(tmp_path / "out")
     write_responses(pages, details, f"{landing}/batch-1")
     stream = downloader_stream(spark, f"{landing}/*")
-    stream_ingest_snapshots(spark, None, None, searches, root, responses=stream).awaitTermination()
+    stream_ingest_snapshots(spark, None, None, lambda _: searches, root, responses=stream).awaitTermination()
     batch = clean_postings(assemble_postings(pages, details).select(*POSTING_COLUMNS))
     assert _same(read_streamed_postings(spark, root), batch.select(*CLEAN_POSTING_COLUMNS))
