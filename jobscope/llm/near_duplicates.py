@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.llm.components import connected_components
@@ -38,6 +38,7 @@ SLOTS = BAND_SLOTS * BANDS
 BATCH_WORDS = 400_000
 BUCKET_BLOCK = 4096
 CLUSTER_BLOCK = 512
+COPY_PARTS = 64  # copies of one text are spread over so many join keys
 # At similarity 0.8 fewer than 48 of 80 slots agree once in 100,000 pairs.
 AGREEING_SLOTS = 0.6
 
@@ -221,9 +222,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
                          F.coalesce(_hashed_words(F.col("text")), F.array().cast("array<long>")).alias("words")) \
         .filter(F.size("words") > 0) \
         .mapInArrow(_sign, "doc_id long, copy long, copy2 long, bands array<long>, slots binary").checkpoint()
-    firsts = signed.groupBy("copy", "copy2").agg(F.min("doc_id").alias("first"))
-    copies = signed.select("doc_id", "copy", "copy2").join(firsts, ["copy", "copy2"]).select("doc_id", "first") \
-        .checkpoint()
+    parted = signed.select("doc_id", "copy", "copy2", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    firsts = parted.groupBy("copy", "copy2", "part").agg(F.min("doc_id").alias("first")) \
+        .withColumn("first", F.min("first").over(Window.partitionBy("copy", "copy2")))
+    copies = parted.join(firsts, ["copy", "copy2", "part"]).select("doc_id", "first").checkpoint()
 
     banded = signed.join(copies.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi") \
         .select("doc_id", "slots", F.explode("bands").alias("bucket"))
