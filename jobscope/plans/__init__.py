@@ -1,4 +1,4 @@
-"""Named jobs: each reads the tables of a folder and returns a lazy DataFrame.
+"""Named jobs: each reads the tables of a folder and returns a DataFrame.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 ``<table>.parquet`` per input table. Jobs that persist output (stores, stream
