@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import linking
 from jobscope.operators.cleaning import drop_ads
+from jobscope.operators.linking import connected_components, in_blocks, linked_members
 from jobscope.sources.python_tasks import ship_with_tasks
 
+ship_with_tasks(linking)
+ship_with_tasks(sys.modules[__name__])
+
 BANDS, BAND_HASHES = 10, 3  # at similarity 0.8 one pair in 1,200 shares no band
 BLOCK = 1024
 
@@ -43,7 +47,7 @@ def _links(similarity: float):
             return shared >= similarity * (sizes[i] + sizes[others] - shared) - 1e-9
 
         ids = bucket["id"].to_numpy()
-        found = [(ids[a], ids[b]) for a, b in linking.linked_members(len(ids), similar)]
+        found = [(ids[a], ids[b]) for a, b in linked_members(len(ids), similar)]
         return pd.DataFrame(found, columns=["a", "b"], dtype=object)
 
     return links
@@ -54,8 +58,6 @@ def group_reposts(postings: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Ads are left out and copies of a card count once. Texts of fewer than two characters stay alone.
     """
-    for module in (linking, sys.modules[__name__]):
-        ship_with_tasks(module)
     texts = (drop_ads(postings).filter(F.col("other_conditions").isNotNull())
              .dropDuplicates(["keyword", "search_time", "page", "pos"])
              .groupBy("other_conditions").agg(F.count(F.lit(1)).alias("n_postings"))
@@ -68,10 +70,10 @@ def group_reposts(postings: DataFrame, similarity: float = 0.8) -> DataFrame:
     banded = paired.select("id", "pairs", F.array(*bands).alias("bands")).checkpoint()
     buckets = banded.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    compared = linking.in_blocks(buckets.join(shared, "bucket"), "id", "n", BLOCK).join(banded.drop("bands"), "id")
+    compared = in_blocks(buckets.join(shared, "bucket"), "id", "n", BLOCK).join(banded.drop("bands"), "id")
     links = compared.select("bucket", "part", "other", "id", "pairs").groupBy("bucket", "part", "other") \
         .applyInPandas(_links(similarity), "a string, b string").distinct()
-    groups = linking.connected_components(links)
+    groups = connected_components(links)
     grouped = texts.join(groups, texts["id"] == groups["node"], "left") \
         .select("other_conditions", "n_postings", F.coalesce("component", "id").alias("component"))
     first = grouped.groupBy("component").agg(F.min("other_conditions").alias("group_text"))
