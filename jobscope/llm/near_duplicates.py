@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.llm.components import connected_components
 from jobscope.llm.text import words
+from jobscope.operators import linking
+from jobscope.operators.linking import connected_components, in_blocks, linked_members
 from jobscope.session import shared_dir
 from jobscope.sources.python_tasks import ship_with_tasks
 
+ship_with_tasks(linking)
 ship_with_tasks(sys.modules[__name__])
 
 SHINGLE = 5
@@ -133,34 +135,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "slots": pa.array([row.tobytes() for row in slots.astype(np.uint8)], pa.binary())})
 
 
-def in_blocks(members: DataFrame, group: str, n_members: str, block: int) -> DataFrame:
-    """Rows of each group for comparison: together, or in large groups once with every other part of the group.
-
-    Adds ``part`` and ``other``; rows with equal ``group``, ``part`` and ``other`` are at most about two blocks.
-    """
-    parts = F.ceil(F.col(n_members) / block).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    others = F.when(parts == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), parts - 1), lambda other: other != own))
-    return members.withColumn("_own", own).withColumn("_other", F.explode(others)) \
-        .withColumn("part", F.least("_own", "_other")).withColumn("other", F.greatest("_own", "_other")) \
-        .drop("_own", "_other")
-
-
-def _components(n: int, similar) -> Iterator[tuple[int, int]]:
-    """Links (root, member) of groups connected by ``similar(i, candidates)``, which tells the candidates like i."""
-    waiting = np.arange(n)
-    while len(waiting) > 1:
-        root, waiting = waiting[0], waiting[1:]
-        reached = [root]
-        while reached and len(waiting):
-            like = similar(reached.pop(), waiting)
-            for member in waiting[like]:
-                yield root, member
-            reached += waiting[like].tolist()
-            waiting = waiting[~like]
-
-
 def _alike_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the documents of a bucket whose signatures agree in enough slots."""
     for batch in batches:
@@ -170,7 +144,7 @@ def _alike_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for size in sizes:
             own, named = slots[first:first + size], ids[first:first + size]
             agree = lambda i, others: (own[others] == own[i]).mean(axis=1) >= AGREEING_SLOTS
-            links += [(named[a], named[b]) for a, b in _components(size, agree)]
+            links += [(named[a], named[b]) for a, b in linked_members(size, agree)]
             first += size
         yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
                                "b": pa.array([b for _, b in links], pa.int64())})
@@ -198,7 +172,7 @@ def _verify(similarity: float):
             return shared >= similarity * (size[i] + size[others] - shared) - 1e-9
 
         ids = cluster["doc_id"].to_numpy()
-        links = [(ids[a], ids[b]) for a, b in _components(len(ids), similar)]
+        links = [(ids[a], ids[b]) for a, b in linked_members(len(ids), similar)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return verify
@@ -230,7 +204,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     banded = signed.join(copies.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi") \
         .select("doc_id", "slots", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = in_blocks(banded.join(shared, "bucket"), "bucket", "n", BUCKET_BLOCK) \
+    buckets = in_blocks(banded.join(shared, "bucket"), "doc_id", "n", BUCKET_BLOCK) \
         .groupBy("bucket", "part", "other").agg(F.collect_list(F.struct("doc_id", "slots")).alias("members")) \
         .select(F.col("members.doc_id").alias("ids"), F.col("members.slots").alias("slots"))
     likely = buckets.mapInArrow(_alike_in_buckets, "a long, b long").distinct()
@@ -238,7 +212,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     clusters = connected_components(likely)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     members = in_blocks(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"),
-                        "component", "n", CLUSTER_BLOCK)
+                        "doc_id", "n", CLUSTER_BLOCK)
     compared = rows.join(members, "doc_id").select("component", "part", "other", "doc_id",
                                                    _hashed_words(F.col("text")).alias("words"))
     links = compared.groupBy("component", "part", "other").applyInPandas(_verify(similarity), "a long, b long")
