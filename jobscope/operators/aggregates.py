@@ -35,9 +35,11 @@ def drop_blank(df: DataFrame, col: str) -> DataFrame:
 def share_of_total(df: DataFrame, col: str = "n", by=SNAPSHOT_KEY, alias: str = "pct") -> DataFrame:
     """Each row's percent of its group's total of ``col``.
 
-    Used only on aggregated rows, where groups are one row per distinct value.
+    Used only on aggregated rows, where groups are one row per distinct value. With ``by=()`` the
+    total is a one-row aggregate, so the rows stay where they are.
     """
-    return df.withColumn(alias, percent(F.col(col), F.sum(col).over(_group_window(by))))
+    total = F.sum(col).over(Window.partitionBy(*by)) if by else df.agg(F.sum(col)).scalar()
+    return df.withColumn(alias, percent(F.col(col), total))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int | None, by=SNAPSHOT_KEY,

@@ -104,28 +104,25 @@ def posting_churn(clean: DataFrame) -> DataFrame:
 
     The previous snapshot is the latest earlier one of the same keyword that
     has cleaned postings; the first snapshot of a keyword counts every job as
-    new. Built from equi-joins on (keyword, snapshot time, job id), so no
-    keyword's jobs are ever paired with each other.
+    new. Each sighting counts for its own snapshot and, as seen before, for the
+    keyword's next one, so one grouping by job tells new, kept and gone apart.
     """
     sightings = (with_job_id(clean).filter(F.col("job_id").isNotNull())
                  .select(*K, "job_id").distinct())
     snapshots = previous_snapshots(clean)
-    earlier = sightings.select("keyword", F.col("search_time").alias("prev_search_time"), "job_id",
-                               F.lit(True).alias("_seen_before"))
-    current = sightings.join(snapshots, K).join(earlier, ["keyword", "prev_search_time", "job_id"], "left")
-    listed = current.groupBy(*K).agg(F.count(F.lit(1)).alias("jobs"),
-                                     F.count_if(F.col("_seen_before").isNull()).alias("new_jobs"),
-                                     F.count_if(F.col("_seen_before")).alias("kept_jobs"))
-    carried = (sightings.withColumnRenamed("search_time", "prev_search_time")
-               .join(snapshots.filter(F.col("prev_search_time").isNotNull()), ["keyword", "prev_search_time"])
-               .join(sightings, [*K, "job_id"], "left_anti"))
-    gone = carried.groupBy(*K).agg(F.count(F.lit(1)).alias("gone_jobs"))
-    zero = F.lit(0).cast("bigint")
-    return (snapshots.join(listed, K, "left").join(gone, K, "left")
-            .select(*K, "prev_search_time",
-                    F.coalesce("jobs", zero).alias("jobs"), F.coalesce("new_jobs", zero).alias("new_jobs"),
-                    F.coalesce("kept_jobs", zero).alias("kept_jobs"),
-                    F.coalesce("gone_jobs", zero).alias("gone_jobs")))
+    following = snapshots.select("keyword", F.col("prev_search_time").alias("search_time"),
+                                 F.col("search_time").alias("_next"))
+    marks = sightings.join(following, K, "left").select("keyword", "job_id", F.inline(F.array(
+        F.struct(F.col("search_time"), F.lit(True).alias("_now")),
+        F.struct(F.col("_next").alias("search_time"), F.lit(False).alias("_now"))))).filter("search_time IS NOT NULL")
+    seen = marks.groupBy(*K, "job_id").agg(F.bool_or("_now").alias("_now"), F.bool_or(~F.col("_now")).alias("_before"))
+    counts = seen.groupBy(*K).agg(F.count_if("_now").alias("jobs"),
+                                  F.count_if(F.col("_now") & ~F.col("_before")).alias("new_jobs"),
+                                  F.count_if(F.col("_now") & F.col("_before")).alias("kept_jobs"),
+                                  F.count_if(~F.col("_now")).alias("gone_jobs"))
+    return snapshots.join(counts, K, "left").select(
+        *K, "prev_search_time", *(F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+                                  for name in ("jobs", "new_jobs", "kept_jobs", "gone_jobs")))
 
 
 def unparsed_pay_texts(clean: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ frequencies are pooled per snapshot and weighted by an IDF table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions import unicode_trim
@@ -76,15 +76,22 @@ def lexicon_terms(lexicon: DataFrame, which: str = "user") -> list[str]:
     return [r.term for r in terms.collect()]
 
 
+def _tokens(text: str, terms: list[str]) -> Column:
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(token_pattern(terms)), 0)
+
+
 def tokenize(docs: DataFrame, terms: list[str], text: str = "other_conditions",
              key=DOC_KEY) -> DataFrame:
     """(key..., idx, token): tokens of each document's text in order; NULL text has none."""
-    pattern = token_pattern(terms)
-    tokens = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(pattern), 0)
-    return docs.select(*key, F.posexplode(tokens).alias("idx", "token")).select(
+    return docs.select(*key, F.posexplode(_tokens(text, terms)).alias("idx", "token")).select(
         *key, F.col("idx").cast("int").alias("idx"), "token")
 
 
+def distinct_tokens(docs: DataFrame, terms: list[str], text: str = "other_conditions") -> DataFrame:
+    """``token``: every different token of each document once."""
+    return docs.select(F.explode(F.array_distinct(_tokens(text, terms))).alias("token"))
+
+
 def remove_stop_words(tokens: DataFrame, lexicon: DataFrame, min_len: int = 2) -> DataFrame:
     """Drop tokens shorter than ``min_len`` after trimming, and stop words (case-insensitive).
 
@@ -96,10 +103,12 @@ def remove_stop_words(tokens: DataFrame, lexicon: DataFrame, min_len: int = 2) -
     return long_enough.join(stops, F.lower(F.col("token")) == F.col("_stop"), "left_anti")
 
 
-def fit_idf(tokens: DataFrame, n_docs: int, key=DOC_KEY) -> DataFrame:
-    """(term, df, idf) with idf = ln((1 + N) / (1 + df)) + 1 over ``n_docs`` documents."""
-    doc_terms = tokens.select(*key, F.col("token").alias("term")).distinct()
-    df = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+def fit_idf(doc_tokens: DataFrame, n_docs: Column) -> DataFrame:
+    """(term, df, idf) with idf = ln((1 + N) / (1 + df)) + 1 over ``n_docs`` documents.
+
+    ``doc_tokens`` holds each document's different tokens once.
+    """
+    df = doc_tokens.groupBy(F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("df"))
     return df.withColumn("idf", F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import text as ops
 from jobscope.plans.cleaning import clean_postings
@@ -13,29 +14,29 @@ def read_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.read_lexicon(read_table(spark, tables_dir, "lexicon_lines"))
 
 
-def _tokens(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _tokens(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     lexicon = read_lexicon(spark, tables_dir)
-    clean = clean_postings(spark, tables_dir)
-    return clean, lexicon, ops.tokenize(clean, ops.lexicon_terms(lexicon, "user"))
+    return lexicon, ops.tokenize(clean_postings(spark, tables_dir), ops.lexicon_terms(lexicon, "user"))
 
 
 def tokenize_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tokens(spark, tables_dir)[2]
+    return _tokens(spark, tables_dir)[1]
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, lexicon, tokens = _tokens(spark, tables_dir)
+    lexicon, tokens = _tokens(spark, tables_dir)
     return ops.remove_stop_words(tokens, lexicon)
 
 
 def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDF learned from the cleaned postings themselves (every posting is a document)."""
-    clean, lexicon, tokens = _tokens(spark, tables_dir)
-    return ops.fit_idf(ops.remove_stop_words(tokens, lexicon), clean.count())
+    lexicon, clean = read_lexicon(spark, tables_dir), clean_postings(spark, tables_dir)
+    tokens = ops.distinct_tokens(clean, ops.lexicon_terms(lexicon, "user"))
+    return ops.fit_idf(ops.remove_stop_words(tokens, lexicon), clean.agg(F.count(F.lit(1))).scalar())
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, lexicon, tokens = _tokens(spark, tables_dir)
+    lexicon, tokens = _tokens(spark, tables_dir)
     idf = read_table(spark, tables_dir, "idf_terms")
     return ops.top_keywords(ops.remove_stop_words(tokens, lexicon), idf)
 
