@@ -10,10 +10,6 @@ from jobscope.functions import percent
 from jobscope.operators.ordering import global_rank
 
 
-def _group_window(by) -> Window:
-    return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-
-
 def explode_labels(df: DataFrame, col: str, sep: str = ",", alias: str = "value") -> DataFrame:
     """One row per item of a ``sep``-joined list; items are not trimmed or deduplicated.
 

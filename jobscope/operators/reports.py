@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobscope import SNAPSHOT_KEY
 from jobscope.functions import city_prefix, percent, unicode_trim
 from jobscope.operators.aggregates import (explode_labels, frequency, multi_frequency,
-                                           ranked_by_count, ranked_by_mean, supported_mean, top_k)
+                                           ranked_by_count, ranked_by_mean, share_of_total, supported_mean, top_k)
 
 COUNT_COLUMNS = ["value", "n", "pct", "rank"]
 MEAN_COLUMNS = ["value", "mean_salary", "n", "pct", "rank"]
@@ -135,9 +135,7 @@ def top_companies(clean: DataFrame, k: int = 10, by=SNAPSHOT_KEY) -> DataFrame:
     per_company = per_name.groupBy(*by, F.col("company_url").alias("value")).agg(
         F.sum("_c").alias("n"),
         F.min(F.struct((-F.col("_c")).alias("neg"), F.col("company_name").alias("name"))).alias("_top"))
-    totals = per_company.withColumn("pct", percent(F.col("n"), F.sum("n").over(
-        Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0)))))
-    ranked = top_k(totals, [F.col("n").desc(), F.col("value").asc()], k, by)
+    ranked = top_k(share_of_total(per_company, "n", by), [F.col("n").desc(), F.col("value").asc()], k, by)
     return ranked.select(*by, "value", F.col("_top.name").alias("company_name"), "n", "pct", "rank")
 
 
