@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -26,9 +27,8 @@ from jobscope.sources.python_tasks import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-GROUP = 8_192
-FILLINGS = 24  # tried for the room beside one piece
-NODES = 1_000  # tried beyond a first full solution
+GROUP = 16_384
+NODES = 20_000  # tried beyond a first full solution
 # How the byte-level vocabulary divides a text before merging: contractions, runs of letters, of digits
 # or of other signs, each with one leading space, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,31 +54,36 @@ class Lengths:
         self.count[length] += 1
         self.present |= 1 << length
 
-    def fillings(self, room: int, most: int) -> Iterator[tuple[int, ...]]:
-        """Sets of pieces of at most ``most`` each that leave no space for another piece, larger pieces first."""
-        length = self.largest(min(room, most))
-        if not length:
-            yield ()
-        while length:
-            self.take(length)
-            try:
-                for rest in self.fillings(room - length, length):
-                    yield (length, *rest)
-            finally:
-                self.put(length)
-            length = self.largest(length - 1)
-
     def undominated(self, room: int) -> list[tuple[int, ...]]:
         """Fillings that use more of the room than every filling of larger pieces, the fullest last."""
-        best: list[tuple[int, ...]] = []
-        found = self.fillings(room, room)
-        for _, filling in zip(range(FILLINGS), found):
-            if not best or sum(filling) > sum(best[-1]):
-                best.append(filling)
-            if sum(filling) == room:
-                break
-        found.close()
-        return best
+        if self.present >> room & 1:
+            return [(room,)]
+        lengths = sorted(n for n, copies in self.count.items() if copies and n <= room)
+        sums, within = [1], (2 << room) - 1  # bit s of sums[i]: the i shortest lengths can use s of the room
+        for length in lengths:
+            reached, copies, step = sums[-1], min(self.count[length], room // length), 1
+            while copies:
+                step = min(step, copies)
+                reached |= reached << length * step & within
+                copies, step = copies - step, 2 * step
+            sums.append(reached)
+        fullest, found, least = sums[-1].bit_length() - 1, [], 0
+        while least <= fullest:
+            found.append(self._largest_pieces(lengths, sums, room, least))
+            least = sum(found[-1]) + 1
+        return found
+
+    def _largest_pieces(self, lengths: list[int], sums: list[int], room: int, least: int) -> tuple[int, ...]:
+        """Of the fillings that use at least ``least`` of the room, the one with the largest pieces."""
+        filling, i = [], len(lengths)
+        while i := bisect_right(lengths, room, hi=i):
+            i -= 1
+            copies = min(self.count[lengths[i]], room // lengths[i])
+            while not sums[i] >> max(0, least - copies * lengths[i]) & (2 << room - max(copies * lengths[i], least)) - 1:
+                copies -= 1
+            filling += [lengths[i]] * copies
+            room, least = room - copies * lengths[i], max(0, least - copies * lengths[i])
+        return tuple(filling)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
