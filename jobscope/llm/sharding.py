@@ -1,8 +1,8 @@
 """Divide documents into shards of limited size by extendible hashing.
 
-Every row has a 64-bit hash. A shard is a prefix of hash bits; it starts as the empty
-prefix with all rows, and a prefix whose rows exceed the byte limit is split on one
-more bit. A directory leads from the first bits of a hash to its shard. A row's shard
+Every row has its own hash bits. A shard is a prefix of hash bits; it starts as the empty
+prefix with all rows, and a prefix of several rows that exceed the byte limit is split on
+one more bit. A directory leads from the first bits of a hash to its shard. A row's shard
 therefore depends on its key and on the sizes around it, never on a count of shards.
 """
 
@@ -15,24 +15,25 @@ from pyspark.sql import functions as F
 
 from jobscope.session import shared_dir
 
-HASH_BITS = 64
-COPY_BITS = 24  # the last bits differ between rows of one key, so that even copies can be split
+KEY_BITS = 40
+ALL_BITS = KEY_BITS + 64
 SPARE_BITS = 4  # directory cells are about 2 ** SPARE_BITS times smaller than a shard
 
 
-def row_hash(key: Column) -> Column:
-    copy = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND((1 << COPY_BITS) - 1)
-    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(key), COPY_BITS), COPY_BITS).bitwiseOR(copy)
+def row_bits(key: Column) -> Column:
+    """``KEY_BITS`` binary digits from the key, then 64 that differ between any two rows, so that even copies can be split."""
+    digits = lambda hashed: F.lpad(F.bin(hashed), 64, "0")
+    return F.concat(F.left(digits(F.xxhash64(key)), F.lit(KEY_BITS)), digits(F.xxhash64(F.monotonically_increasing_id())))
 
 
 def _directory(cells: DataFrame, first_level: int, depth: int, max_bytes: int) -> DataFrame:
-    """The shard of each cell of ``depth`` bits: its shortest prefix within the limit, if it has one."""
-    prefixes = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(first_level), F.lit(depth))).alias("level")) \
-        .withColumn("prefix", F.expr(f"shiftright(cell, {depth} - level)"))
-    fitting = prefixes.groupBy("level", "prefix").agg(F.sum("bytes").alias("shard_bytes")) \
-        .filter(F.col("shard_bytes") <= max_bytes)
-    shard = F.struct("level", F.expr("right(lpad(bin(prefix), level, '0'), level)").alias("shard"), "shard_bytes")
-    return prefixes.join(fitting, ["level", "prefix"]).groupBy("cell").agg(F.min(shard).alias("found")) \
+    """The shard of each cell of ``depth`` bits: its shortest prefix within the limit or with a single row, if it has one."""
+    prefixes = cells.withColumn("level", F.explode(F.sequence(F.lit(first_level), F.lit(depth)))) \
+        .withColumn("shard", F.left("cell", F.col("level")))
+    fitting = prefixes.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.sum("n").alias("n")) \
+        .filter((F.col("shard_bytes") <= max_bytes) | (F.col("n") == 1))
+    return prefixes.join(fitting.drop("n"), "shard").groupBy("cell") \
+        .agg(F.min(F.struct("level", "shard", "shard_bytes")).alias("found")) \
         .select("cell", "found.shard", "found.shard_bytes")
 
 
@@ -45,25 +46,24 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     """
     shared_dir(docs.sparkSession)
     rows = docs.drop("shard", "shard_bytes") \
-        .withColumn("_hash", row_hash(F.col(key))) \
+        .withColumn("_bits", row_bits(F.col(key))) \
         .withColumn("_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
-    total, largest = rows.agg(F.sum("_bytes"), F.max("_bytes")).first()
-    max_bytes = max(max_bytes, largest or 0)
     first_level, done = 0, None
-    depth = _bits(total, max_bytes)
+    depth = _levels(rows.agg(F.sum("_bytes")).first()[0], max_bytes)
     while True:
-        cell = F.shiftrightunsigned("_hash", HASH_BITS - depth)
+        cell = F.left("_bits", F.lit(depth))
         open_rows = rows if done is None else done.filter("shard IS NULL").drop("shard", "shard_bytes")
-        cells = open_rows.groupBy(cell.alias("cell")).agg(F.sum("_bytes").alias("bytes")).checkpoint()
+        cells = open_rows.groupBy(cell.alias("cell")).agg(F.sum("_bytes").alias("bytes"), F.count("*").alias("n")).checkpoint()
         directory = _directory(cells, first_level, depth, max_bytes)
         placed = open_rows.withColumn("cell", cell).join(directory, "cell", "left").drop("cell")
         done = placed if done is None else done.filter("shard IS NOT NULL").unionByName(placed)
-        left = cells.filter(F.col("bytes") > max_bytes).agg(F.sum("bytes")).first()[0]
+        left, most = cells.filter((F.col("bytes") > max_bytes) & (F.col("n") > 1)).agg(F.sum("bytes"), F.max("n")).first()
         if not left:
-            return done.drop("_hash", "_bytes")
-        # Only many rows of one key are left together by now; the bits that tell copies apart divide them.
-        first_level, depth = depth + 1, min(HASH_BITS - 1, max(depth, HASH_BITS - COPY_BITS) + _bits(left, max_bytes))
+            return done.drop("_bits", "_bytes")
+        # First keys are told apart, and copies of one key divided. What is left then are single large texts among others.
+        more = _levels(left, max_bytes) if depth < KEY_BITS else _levels(most, 1)
+        first_level, depth = depth + 1, min(max(depth, KEY_BITS) + more, ALL_BITS)
 
 
-def _bits(total: int | None, max_bytes: int) -> int:
-    return SPARE_BITS + math.ceil(math.log2(max(1.0, (total or 0) / max(1, max_bytes))))
+def _levels(total: int | None, limit: int) -> int:
+    return SPARE_BITS + math.ceil(math.log2(max(1.0, (total or 0) / max(1, limit))))
