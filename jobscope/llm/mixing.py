@@ -85,9 +85,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int =
     same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
     dealt = apportion(per_shard.alias("a").join(quotas.alias("b"), same_source)
                       .select("a.*", "source_quota"), ["source"], "_shard", "shard_size", "source_quota")
-    plan = dealt.alias("a").join(targets.alias("b"), same_source).select(
-        F.struct("a.source", "_shard").alias("_at"), "shard_size", "source_size", "target",
-        F.least(F.col("quota") * BLOCK_WORDS, MOST_REPEATS * F.col("shard_size")).alias("_words"))
+    quota = dealt.select(F.struct("source", "_shard").alias("_dealt"), "shard_size",
+                         F.least(F.col("quota") * BLOCK_WORDS, MOST_REPEATS * F.col("shard_size")).alias("_words"))
+    # Shards without words have no quota, but their documents belong to the source all the same.
+    plan = per_shard.alias("a").join(targets.alias("b"), same_source) \
+        .select(F.struct("a.source", "_shard").alias("_at"), "source_size", "target") \
+        .join(quota, F.col("_at").eqNullSafe(F.col("_dealt")), "left").drop("_dealt")
     placed = sized.withColumn("_at", F.struct("source", "_shard"))
     before = F.sum("size").over(Window.partitionBy("_at").orderBy("_order", key, "size")
                                 .rowsBetween(Window.unboundedPreceding, -1))
