@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from jobscope.session import shared_dir
 
 BAD = " bad"  # no token holds a space
-MIN_SUPPORT = 0.002
 MIN_PAGES = 20  # a rule rests on at least so many bad pages
 MIN_CONFIDENCE = 0.5
 MIN_LIFT = 1.5
@@ -41,7 +40,8 @@ def url_tokens(url: Column) -> Column:
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """Rules ``tokens`` from ``url`` and ``bad`` (boolean): sets of URL tokens that go with bad labels."""
+    """Rules ``tokens`` from ``url`` and ``bad`` (boolean): the smallest sets of URL tokens that go with bad labels."""
+    shared_dir(examples.sparkSession)
     tokens = url_tokens(F.col("url"))
     baskets = examples.filter("url IS NOT NULL AND bad IS NOT NULL") \
         .select(F.when(F.col("bad"), F.array_append(tokens, BAD)).otherwise(tokens).alias("items"))
@@ -49,9 +49,14 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     n_baskets = baskets.count()
     if n_baskets < MIN_PAGES:
         return examples.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=max(MIN_SUPPORT, MIN_PAGES / n_baskets), minConfidence=MIN_CONFIDENCE).fit(baskets)
-    return model.associationRules.filter((F.get("consequent", F.lit(0)) == BAD) & (F.col("lift") >= MIN_LIFT)) \
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    model = FPGrowth(itemsCol="items", minSupport=MIN_PAGES / n_baskets, minConfidence=MIN_CONFIDENCE).fit(baskets)
+    rules = model.associationRules.filter((F.get("consequent", F.lit(0)) == BAD) & (F.col("lift") >= MIN_LIFT)) \
+        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support").checkpoint()
+    # Where a rule applies, one with a token less does too.
+    with_less = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
+    implied = rules.select(F.col("tokens").alias("_tokens"), with_less.alias("tokens")) \
+        .join(rules.select("tokens"), "tokens", "left_semi").select(F.col("_tokens").alias("tokens"))
+    return rules.join(implied, "tokens", "left_anti")
 
 
 def blocked_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
