@@ -1,6 +1,6 @@
 """Count sub-word tokens without building them.
 
-A text is divided before every space, and each of these words is cut greedily: the longest vocabulary piece that matches comes off the
+A text is divided before every space, unless a vocabulary piece with a space inside occurs in it, and each of these words is cut greedily: the longest vocabulary piece that matches comes off the
 front until nothing is left. A trie with failure links finds the number of
 pieces in one pass over a word's bytes: when the next byte does not continue the
 current trie node, the node's failure link leads to the node of what remains
@@ -85,7 +85,9 @@ class TextCounter(dict):
 
     def __init__(self, vocabulary: Iterable[bytes]):
         super().__init__()
+        vocabulary = list(vocabulary)
         self.pieces = PieceCounter(vocabulary)
+        self.spanning = [piece for piece in vocabulary if b" " in piece[1:]]
 
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
@@ -94,6 +96,9 @@ class TextCounter(dict):
         return n
 
     def count(self, text: str) -> int:
+        whole = text.encode("utf-8", "replace")
+        if any(piece in whole for piece in self.spanning):
+            return self.pieces.count(whole)
         first, *others = text.split(" ")
         return self.pieces.count(first.encode("utf-8", "replace")) + sum(map(self.__getitem__, others))
 
