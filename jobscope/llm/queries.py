@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import (classifier, mixing, near_duplicates, packing, quality_rules, sharding, token_counts, top_k,
-                          url_filter)
+from jobscope.llm import (byte_pairs, classifier, collocations, mixing, near_duplicates, packing, quality_rules,
+                          resampling, sharding, token_counts, top_k, url_filter)
 from jobscope.llm.text import read_corpus
 from jobscope.llm.vocabulary import read_vocabulary
 
@@ -95,3 +95,22 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-equal texts of each document."""
     return near_duplicates.near_duplicates(read_corpus(spark, tables_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations.collocations(read_corpus(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts in single words."""
+    return resampling.resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"),
+                               pairs=False, seed="2024")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    ranks = byte_pairs.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(read_corpus(spark, tables_dir, "documents"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
