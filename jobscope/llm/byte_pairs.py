@@ -12,12 +12,13 @@ The automaton works on characters: each byte stands for the Latin-1 character of
 from __future__ import annotations
 
 import base64
+import re
 import struct
 import sys
-from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 from itertools import count, groupby
+from math import inf
 
 import ahocorasick
 import pyarrow as pa
@@ -56,13 +57,18 @@ def newer_characters() -> str:
     return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
 
 
-def split_pattern(newer: str) -> regex.Pattern:
-    """The split pattern, with ``newer`` characters counted as neither letters nor numbers."""
+def splitter(newer: str) -> Callable[[str], list[str]]:
+    """Splits a text by the pattern, with ``newer`` characters counted as neither letters nor numbers."""
+    ascii_only = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", "[^\\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]")
+                            .replace(r"\p{N}", "[0-9]"), re.ASCII).findall
+    usual = regex.compile(SPLIT).findall
     if not newer:
-        return regex.compile(SPLIT)
+        return lambda text: ascii_only(text) if text.isascii() else usual(text)
     newer = f"[{newer}]"
-    return regex.compile("(?V1)" + SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||{newer}]")
-                         .replace(r"\p{L}+", rf"[\p{{L}}--{newer}]+").replace(r"\p{N}+", rf"[\p{{N}}--{newer}]+"))
+    holds_newer = regex.compile(newer).search
+    other = regex.compile("(?V1)" + SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||{newer}]")
+                          .replace(r"\p{L}+", rf"[\p{{L}}--{newer}]+").replace(r"\p{N}+", rf"[\p{{N}}--{newer}]+")).findall
+    return lambda text: ascii_only(text) if text.isascii() else other(text) if holds_newer(text) else usual(text)
 
 
 class WordEncoder(dict):
@@ -72,13 +78,13 @@ class WordEncoder(dict):
         super().__init__()
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.length = {rank: len(token) for token, rank in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token, rank)
+            if len(token) > 1:
+                self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
         self.go_together = lru_cache(CACHED_PAIRS)(self._go_together)
-        self.shorter = lru_cache(None)(self._shorter)
+        self.endings, self.growth = cache(self._endings), cache(self._growth)
 
     def __missing__(self, word: str) -> bytes:
         text = word.encode("utf-8", "replace").decode("latin-1")
@@ -90,47 +96,69 @@ class WordEncoder(dict):
             self[word] = packed
         return packed
 
-    def _shorter(self, rank: int) -> int | None:
-        """The longest other token that ``rank`` ends with."""
+    def _endings(self, rank: int) -> list[tuple[int, int]]:
+        """The tokens that a token ends with and their lengths: itself, then ever shorter ones."""
         token = self.tokens[rank]
-        return next((self.ranks[token[i:]] for i in range(1, len(token)) if token[i:] in self.ranks), None)
+        return [(self.ranks[token[i:]], len(token) - i) for i in range(len(token)) if token[i:] in self.ranks]
 
-    def _go_together(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two neighbours leaves just these two tokens."""
-        parts, border = list(self.tokens[left] + self.tokens[right]), len(self.tokens[left])
+    def _growth(self, rank: int) -> list[tuple[float, str, str]]:
+        """A token's bytes being merged: the rank of each coming merge, with the first and the last part before it.
+
+        Empty for a token that merging never gives.
+        """
+        parts, steps = list(self.tokens[rank]), []
         while True:
             ranked = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+            coming, i = min(ranked, default=(inf, 0))
+            steps.append((coming, parts[0], parts[-1]))
             if not ranked:
-                return len(parts) == 2
-            _, i = min(ranked)
-            if i + 1 == border:
-                return False
+                return steps if len(parts) == 1 else []
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            border -= i < border
+
+    def _go_together(self, left: int, right: int | None) -> bool:
+        """Whether merging the bytes of two neighbours leaves just these two tokens: never joins parts across the border.
+
+        Of equal ranks the leftmost is merged first. Without a right neighbour any token will do.
+        """
+        if right is None:
+            return True
+        lefts, rights = self.growth(left), self.growth(right)
+        if not lefts or not rights:
+            return False
+        i = j = 0
+        while True:
+            (left_rank, _, last), (right_rank, first, _) = lefts[i], rights[j]
+            across = self.ranks.get(last + first, inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == inf:
+                return True
+            if left_rank <= right_rank:
+                i += 1
+            else:
+                j += 1
 
     def backtrack(self, text: str) -> list[int]:
-        longest, found = array("q", [-1]) * len(text), -1
+        longest, found = list(map(self.ranks.__getitem__, text)), -1
         for end, rank in self.automaton.iter(text):  # the longest of several with the same end comes first
             if end != found:
                 longest[end] = rank
                 found = end
-        given_up = bytearray(len(text) + 1)
+        given_up, endings, go_together = bytearray(len(text) + 1), self.endings, self.go_together
         chosen: list[int] = []
-        length, go_together = self.length, self.go_together
-        end, rank = len(text), longest[-1] if text else None
+        end, right = len(text), None
+        candidates = endings(longest[-1]) if text else []
         while end:
-            while rank is not None:
-                start = end - length[rank]
-                if not given_up[start] and (not chosen or go_together(rank, chosen[-1])):
+            for rank, length in candidates:
+                if go_together(rank, right) and not given_up[end - length]:
+                    chosen.append(rank)
+                    end, right = end - length, rank
+                    candidates = endings(longest[end - 1])
                     break
-                rank = self.shorter(rank)
-            if rank is None:
-                given_up[end] = 1
-                last = chosen.pop()
-                end, rank = end + length[last], self.shorter(last)
             else:
-                chosen.append(rank)
-                end, rank = start, longest[start - 1]
+                given_up[end] = 1
+                _, *candidates = endings(chosen.pop())
+                end, right = end + len(self.tokens[right]), chosen[-1] if chosen else None
         return chosen[::-1]
 
 
@@ -145,13 +173,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, newer = shared.value
-        ascii_only, pattern = split_pattern(""), split_pattern(newer)
-        ids_of = WordEncoder(vocabulary).__getitem__
+        split, ids_of = splitter(newer), WordEncoder(vocabulary).__getitem__
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 rows = batch.slice(start, ROWS)
-                ids = [b"".join(map(ids_of, (ascii_only if t.isascii() else pattern).findall(t)))
-                       for t in rows.column(1).to_pylist()]
+                ids = [b"".join(map(ids_of, split(t))) for t in rows.column(1).to_pylist()]
                 yield pa.record_batch([rows.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
                                        pa.array(ids, pa.binary())], names=[key, "n_tokens", "ids"])
 
