@@ -3,7 +3,8 @@
 Words get 64-bit ids, so a phrase is a row of ids. Phrases are counted in quotient filters: a reversible permutation
 mixes the first id with the others; its upper bits, the quotient, say which filter a phrase is in, and the rest is kept
 in full beside a small counter. So nothing is lost, and ids can be read back. Tasks send sorted filters of the texts
-they read, and filters with the same quotient are merged by adding the counters of equal phrases.
+they read, and filters with the same quotient are merged by adding the counters of equal phrases. Single words are
+counted in the same way, spelt out; should two have the same id, all get new ones.
 
 Phrases grow word by word. One can only be frequent if its parts are, so a bitmap of fixed size marks the frequent
 phrases of each length, and longer ones are counted only where it marks both the first and the last part. It may mark too
@@ -17,7 +18,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from jobscope.sources.python_tasks import ship_with_tasks
 ship_with_tasks(sys.modules[__name__])
 
 WINDOW_BYTES = 4_000_000
-FILTER_ENTRIES = 1 << 22  # most occurrences in one filter after merging, on average
+FILTER_BYTES = 1 << 24  # of text for each merged filter, which holds a phrase for each word at most
 BITMAP_BITS = 1 << 26
 BREAK = b"\xff"  # stands between pieces of text; no UTF-8 text holds this byte
 _CUT = bytes(0xFF if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -118,21 +119,58 @@ def _word_ids(distinct: list[bytes], lang: str, seed: int) -> np.ndarray:
     return pd.util.hash_array(np.array(distinct, object), hash_key=key, categorize=False)
 
 
-def count_words(texts: DataFrame) -> tuple[DataFrame, int]:
-    """``id``, ``lang``, ``word`` and ``n`` of every word, and the seed with which all words have different ids."""
+def _runs(numbers: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal numbers."""
+    borders = np.flatnonzero(numbers[1:] != numbers[:-1]) + 1
+    return list(pairwise([0, *borders, len(numbers)])) if len(numbers) else []
+
+
+def count_words(texts: DataFrame, quotient_bits: int, min_count: int) -> tuple[DataFrame, int]:
+    """``id``, ``lang``, ``word`` and ``n`` of frequent words, and the seed with which all words have different ids.
+
+    Rows without an id hold the occurrences of the other words.
+    """
+    shift = np.uint64(64 - quotient_bits)
     for seed in count():
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, found in _windows(batches, overlap=0):
-                numbers, distinct = _numbered(found)
-                n = np.bincount(numbers.astype(np.int64), minlength=len(distinct))
-                yield pa.record_batch({"id": pa.array(_word_ids(distinct, lang, seed).view(np.int64)[1:]),
-                                       "lang": pa.array([lang] * (len(distinct) - 1), pa.string()),
-                                       "word": pa.array(distinct[1:], pa.binary()), "n": pa.array(n[1:])})
-
-        found = texts.mapInArrow(counted, "id long, lang string, word binary, n long") \
-            .repartition("id").groupBy("id", "lang", "word").agg(F.sum("n").alias("n")) \
-            .withColumn("word", F.col("word").cast("string")).checkpoint()
-        if found.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").isEmpty():
+                numbers, (_, *distinct) = _numbered(found)
+                n = np.bincount(numbers.astype(np.int64), minlength=len(distinct) + 1)[1:]
+                quotient = _word_ids(distinct, lang, seed) >> shift
+                order = np.argsort(quotient, kind="stable")
+                quotient, n, words = quotient[order], n[order], [distinct[i] for i in order]
+                runs = _runs(quotient)
+                counters = [pack_counters(n[a:b]) for a, b in runs]
+                yield pa.record_batch({
+                    "quotient": pa.array([int(quotient[a]) for a, _ in runs], pa.int64()),
+                    "lang": pa.array([lang] * len(runs), pa.string()),
+                    "words": pa.array([b"\n".join(words[a:b]) for a, b in runs], pa.binary()),
+                    "small": pa.array([small for small, _ in counters], pa.binary()),
+                    "large": pa.array([large for _, large in counters], pa.binary())})
+
+        def merge(group: pa.Table) -> pa.Table:
+            totals = defaultdict(lambda: defaultdict(int))
+            for lang, words, small, large in zip(*(group.column(name).to_pylist() for name in
+                                                   ("lang", "words", "small", "large"))):
+                total = totals[lang]
+                for word, n in zip(words.split(b"\n"), unpack_counters(small, large).tolist()):
+                    total[word] += n
+            rows, ids = [], []
+            for lang, total in totals.items():
+                ids.append(_word_ids(list(total), lang, seed).view(np.int64))
+                rows += [(i, lang, word.decode(), n) for i, (word, n) in zip(ids[-1].tolist(), total.items())
+                         if n >= min_count]
+                rows.append((None, lang, None, sum(n for n in total.values() if n < min_count)))
+            ids = np.concatenate(ids)
+            if len(np.unique(ids)) < len(ids):
+                rows.append((None, None, None, None))
+            return pa.table([pa.array(column, kind) for column, kind in
+                             zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64()))],
+                            names=["id", "lang", "word", "n"])
+
+        found = texts.mapInArrow(counted, "quotient long, lang string, words binary, small binary, large binary") \
+            .groupBy("quotient").applyInArrow(merge, "id long, lang string, word string, n long").checkpoint()
+        if found.filter("lang IS NULL").isEmpty():
             return found, seed
 
 
@@ -167,13 +205,12 @@ def count_phrases(texts: DataFrame, length: int, frequent_parts: np.ndarray, see
             likely = marked(parts.value, ids[:, :-1]) & marked(parts.value, ids[:, 1:])
             phrases, n = merged(permute(ids[likely]), n[likely])
             quotient = phrases[:, 0] >> shift
-            starts = np.flatnonzero(np.diff(quotient, prepend=np.uint64(1 << 63)))
-            ends = np.append(starts[1:], len(phrases))
-            counters = [pack_counters(n[a:b]) for a, b in zip(starts, ends)]
+            runs = _runs(quotient)
+            counters = [pack_counters(n[a:b]) for a, b in runs]
             yield pa.record_batch({
-                "quotient": pa.array(quotient[starts].astype(np.int64)),
+                "quotient": pa.array([int(quotient[a]) for a, _ in runs], pa.int64()),
                 "remainders": pa.array([(phrases[a:b] << np.array([quotient_bits] + [0] * (length - 1), np.uint64))
-                                        .tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                                        .tobytes() for a, b in runs], pa.binary()),
                 "small": pa.array([small for small, _ in counters], pa.binary()),
                 "large": pa.array([large for _, large in counters], pa.binary())})
 
@@ -217,12 +254,12 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, top: in
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")).dropna()
-    words, seed = count_words(texts)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    quotient_bits = max(6, math.ceil(math.log2(n_words / FILTER_ENTRIES + 1)))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    quotient_bits = max(6, math.ceil(math.log2(size / FILTER_BYTES + 1)))
 
-    frequent = words.filter(F.col("n") >= min_count)
+    words, seed = count_words(texts, quotient_bits, min_count)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent = words.filter(F.col("id").isNotNull())
     counts = [frequent.select(F.array("id").alias("ids"), "n", F.col("id").bitwiseAND(BITMAP_BITS - 1).alias("mark"))]
     for length in range(2, longest + 1):
         counts.append(count_phrases(texts, length, _bitmap(counts[-1]), seed, quotient_bits, min_count))
