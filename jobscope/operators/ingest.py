@@ -161,6 +161,24 @@ def _detail_value(field: str) -> Column:
              .otherwise(value))
 
 
+_LABELS = "ARRAY<STRUCT<description: VARIANT>>"
+_DETAIL_SHAPE = f"""error VARIANT, data STRUCT<jobDetail: STRUCT<jobDescription: VARIANT, jobCategory: {_LABELS}>,
+                    condition: STRUCT<major: VARIANT, specialty: {_LABELS}, other: VARIANT>>"""
+
+
+def _parsed_json(body: str) -> Column:
+    """The body as VARIANT, NULL if it is not JSON. The last value of a repeated key counts.
+
+    Sessions may let the VARIANT parser refuse repeated keys. Such a body is read by the paths that details use, which
+    leaves one value each, and parsed again from those. An error object that repeats a key is set, whatever it holds.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    by_path, by_key = F.from_json(body, _DETAIL_SHAPE, strict), F.from_json(body, "map<string,string>", strict)
+    error = F.coalesce(by_path["error"], F.when(by_key["error"].isNotNull(), F.parse_json(F.lit("true"))))
+    once = F.to_json(F.struct(error.alias("error"), by_path["data"].alias("data")))
+    return F.coalesce(F.try_parse_json(body), F.when(by_key.isNotNull(), F.try_parse_json(once)))
+
+
 def _lacks_description(field: str) -> Column:
     """Whether an item of a list of labelled objects has no label."""
     if field not in ("categories", "skills"):
@@ -178,7 +196,7 @@ def parse_details(picked_details: DataFrame) -> DataFrame:
     bodies and missing paths of non-withdrawn bodies.
     """
     parsed = (picked_details.filter(F.col("body").isNotNull())
-              .select(*K, "job_id", F.expr("try_parse_json(body)").alias("_v")))
+              .select(*K, "job_id", _parsed_json("body").alias("_v")))
     parsed = (parsed.withColumn("_err", F.expr("variant_get(_v, '$.error')"))
                     .withColumn("_etype", F.expr("schema_of_variant(_err)"))
                     .withColumn("_is_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"),

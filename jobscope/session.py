@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     # Page bodies are ~17 KB; smaller Arrow batches keep the HTML step's worker memory modest.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Job details that repeat a key are still JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,10 +2,12 @@
 
 import json
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from jobscope.operators import ingest as operators
 from jobscope.plans import ingest
 from tests.conftest import data_root
 
@@ -81,6 +83,43 @@ def test_parse_details_matches_python_json(spark, folder):
     assert got == expected
 
 
+# Bodies made up here, each repeating a key somewhere; the last value counts.
+CONDITION = '"condition":{"major":["m1","m2"],"specialty":[{"description":"s"}],"other":null}'
+JOB = '"jobDetail":{"jobDescription":"text","jobCategory":[{"description":"a"},{"description":"b"}]}'
+REPEATING = [
+    '{"x":1,"x":2,"data":{%s,%s}}' % (JOB, CONDITION),
+    '{"data":1,"data":{%s,%s}}' % (JOB, CONDITION),
+    '{"error":"0","error":0,"data":{%s,%s}}' % (JOB, CONDITION),
+    '{"error":0,"error":"0","data":{%s,%s}}' % (JOB, CONDITION),
+    '{"error":{"code":1,"code":2},"data":{%s,%s}}' % (JOB, CONDITION),
+    '{"error":{},"error":null,"data":{%s}}' % CONDITION,
+    '{"data":{"jobDetail":{"jobDescription":"old","jobDescription":null,"jobCategory":[]},%s}}' % CONDITION,
+    '{"data":{"jobDetail":{"jobDescription":"t","jobCategory":[{"description":"a","description":"b"},{"no":1}]},%s}}' % CONDITION,
+    '{"data":1,"data":{%s,%s}' % (JOB, CONDITION),
+]
+
+
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_repeated_keys_are_read_in_any_session(spark, allowed):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    rows = [("k", datetime(2024, 1, 1), str(i), body) for i, body in enumerate(REPEATING)]
+    picked = spark.createDataFrame(rows, "keyword string, search_time timestamp_ntz, job_id string, body string")
+    try:
+        spark.conf.set(setting, allowed)
+        found = {int(r.job_id): (r.withdrawn, *(r[field] for field in PATHS), r.parse_error is not None)
+                 for r in operators.parse_details(picked).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    text = (False, "text", "a,b", "m1,m2", "s", None, False)
+    withdrawn = (True, "", "", "", "", "", False)
+    assert found == {0: text, 1: text, 2: text, 3: withdrawn, 4: withdrawn,
+                     5: (False, "", "", "m1,m2", "s", None, True),
+                     6: (False, None, "", "m1,m2", "s", None, False),
+                     7: (False, "t", "b", "m1,m2", "s", None, True),
+                     8: (False, "", "", "", "", "", True)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_withdrawn_counts_match_python(spark, folder):
     expected = {}
