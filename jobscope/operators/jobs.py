@@ -19,11 +19,11 @@ PRIOR_JOBS = 4  # a term's pay counts as much as the overall pay once so many jo
 SHARPNESS = 2  # terms weigh as this power of how closely they fix the pay
 
 
-def _known_jobs(postings: DataFrame) -> DataFrame:
+def known_jobs(postings: DataFrame) -> DataFrame:
     return with_job_id(postings).filter(F.col("job_id").isNotNull())
 
 
-def _latest(postings: DataFrame, by: list[str]) -> DataFrame:
+def latest_postings(postings: DataFrame, by: list[str]) -> DataFrame:
     """One row per ``by``: the newest, among equals the first by keyword and place in the results."""
     return top_k(postings, [F.desc("search_time"), F.asc("keyword"), F.asc("page"), F.asc("pos")], 1, by).drop("rank")
 
@@ -40,7 +40,7 @@ def job_versions(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
         downloaded.select(*columns, F.lit(1).alias("_source")))
     unread = reduce(Column.__and__, [F.col(name).eqNullSafe("") for name in DETAIL_TEXT_FIELDS])
     terms = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in LISTED_TERMS))
-    read = _known_jobs(drop_ads(rows)).filter(~unread).select(
+    read = known_jobs(drop_ads(rows)).filter(~unread).select(
         "job_id", "search_time", "keyword", "page", "pos", "_source", terms.alias("terms"))
     seen = top_k(read, [F.asc("keyword"), F.asc("page"), F.asc("pos"), F.asc("_source")], 1, ["job_id", "search_time"])
     in_time = Window.partitionBy("job_id").orderBy("search_time")
@@ -70,7 +70,7 @@ def estimate_pay(clean: DataFrame) -> DataFrame:
     Each term tells a mean of log pay, drawn towards the overall mean where few jobs share it, and weighs the more
     the less pay varies under it. All is made of sums from which the job's own pay is taken out again.
     """
-    jobs = _latest(_known_jobs(clean).filter(F.col("salary").isNotNull()), ["job_id"]).select(
+    jobs = latest_postings(known_jobs(clean).filter(F.col("salary").isNotNull()), ["job_id"]).select(
         "job_id", "salary", F.when(F.col("salary") > 0, F.log("salary")).alias("_pay"), _pay_terms().alias("_terms"))
     sums = [F.count("_pay").alias("n"), F.coalesce(F.sum("_pay"), F.lit(0.0)).alias("s"),
             F.coalesce(F.sum(F.col("_pay") ** 2), F.lit(0.0)).alias("q")]
@@ -110,7 +110,7 @@ def skill_bundles(clean: DataFrame, min_jobs: int = 5, min_percent: int = 1) ->
     enough = (F.col("n_jobs") >= min_jobs) & (100 * F.col("n_jobs") >= min_percent * F.col("_jobs"))
     skills = F.when(F.col("skills") != "", F.array_distinct(F.split("skills", ",", -1))) \
         .otherwise(F.array().cast("array<string>"))
-    alike = (_latest(_known_jobs(clean), ["keyword", "job_id"]).groupBy("keyword", skills.alias("skills"))
+    alike = (latest_postings(known_jobs(clean), ["keyword", "job_id"]).groupBy("keyword", skills.alias("skills"))
              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
     jobs = alike.groupBy("keyword").agg(F.sum("n").alias("_jobs"))
     items = alike.select("*", F.explode("skills").alias("skill"))
@@ -136,3 +136,51 @@ def skill_bundles(clean: DataFrame, min_jobs: int = 5, min_percent: int = 1) ->
     share = F.col("n_jobs") / F.col("_jobs")
     return reduce(DataFrame.union, found).select("keyword", "skills", "n_jobs", share.alias("share"),
                                                  (share / F.col("_chance")).alias("lift"))
+
+
+def listing_survival(postings: DataFrame) -> DataFrame:
+    """Per keyword, the estimated share of its jobs that stay listed for longer than so many days.
+
+    ``postings`` may repeat a job and hold several sources. A job whose last sight is the keyword's last crawl may still
+    be open: it counts as listed for its days so far and then leaves the count without having ended (the Kaplan-Meier
+    estimate). Only days on which a job ended have a row. Ads and postings without a job id are skipped.
+    """
+    seen = known_jobs(drop_ads(postings)).groupBy("keyword", "job_id").agg(
+        F.min("search_time").alias("first"), F.max("search_time").alias("last"))
+    newest = seen.groupBy("keyword").agg(F.max("last").alias("newest"))
+    seconds = lambda name: F.unix_micros(F.col(name).cast("timestamp")) / 1_000_000
+    per_day = seen.join(newest, "keyword") \
+        .withColumn("days", F.floor((seconds("last") - seconds("first")) / 86_400).cast("int")) \
+        .groupBy("keyword", "days").agg(F.count(F.lit(1)).alias("jobs"), F.count_if(F.col("last") < F.col("newest")).alias("ended"))
+    by_days = Window.partitionBy("keyword").orderBy("days")
+    at_risk = F.sum("jobs").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ending = per_day.withColumn("at_risk", at_risk).filter("ended > 0")
+    lasting = F.product(1 - F.col("ended") / F.col("at_risk")).over(
+        by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ending.select("keyword", "days", "at_risk", "ended", lasting.alias("survival"))
+
+
+def recover_details(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Details for postings that have none, from the closest crawl that could read the same job.
+
+    That is the latest one up to the posting's own, or else the first one after it; ``source_time`` tells which, and is
+    NULL with the details if no crawl read the job. Of a posting both stored and downloaded the stored one counts.
+    Both histories of a job are merged in time order on narrow rows; texts join once the crawl is known.
+    """
+    place = ["keyword", "search_time", "page", "pos"]
+    columns = [*place, "detail_url", *DETAIL_TEXT_FIELDS]
+    rows = stored.select(*columns, F.lit(0).alias("_source")).unionByName(
+        downloaded.select(*columns, F.lit(1).alias("_source")))
+    known = known_jobs(top_k(rows, [F.asc("_source")], 1, place))
+    empty = reduce(Column.__and__, [F.col(name).eqNullSafe("") for name in DETAIL_TEXT_FIELDS])
+    sources = top_k(known.filter(~empty), [F.asc("keyword"), F.asc("page"), F.asc("pos")], 1, ["job_id", "search_time"])
+
+    history = known.filter(empty).select(*place, "job_id", F.lit(None).cast("timestamp_ntz").alias("read_at")).unionByName(
+        sources.select("job_id", "search_time", F.col("search_time").alias("read_at")), allowMissingColumns=True)
+    in_time = Window.partitionBy("job_id").orderBy("search_time")
+    before = F.max("read_at").over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min("read_at").over(in_time.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    closest = history.withColumn("source_time", F.coalesce(before, after)).filter("keyword IS NOT NULL").drop("read_at")
+    texts = sources.select("job_id", F.col("search_time").alias("source_time"), *DETAIL_TEXT_FIELDS)
+    return closest.join(texts, ["job_id", "source_time"], "left") \
+        .select(*place, "job_id", "source_time", *DETAIL_TEXT_FIELDS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.labels import wall_clock
@@ -69,3 +69,22 @@ def crawl_failures(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("level").isNull()).alias("unparsed"),
         F.coalesce(F.bool_or(F.col("message") == FINISHED), F.lit(False)).alias("finished"),
         F.coalesce(F.bool_or(F.col("message") == ENDED_EARLY), F.lit(False)).alias("ended_early"))
+
+
+def silences(parsed: DataFrame, now: Column, limit_seconds: int = 600) -> DataFrame:
+    """Times at which a log fell silent for longer than the limit before its crawl had finished.
+
+    A silence lasts from one time of a log to its next one (``resumed_at``), or goes on at ``now``, the latest time of
+    all logs. ``last_message`` is the one of the last line before it. Repeated lines change nothing.
+    """
+    timed = parsed.filter(F.col("ts").isNotNull())
+    times = timed.groupBy("file_name", F.col("ts").alias("silent_since")).agg(
+        F.max(F.struct("line_no", "message"))["message"].alias("last_message"),
+        F.bool_or(F.col("message").eqNullSafe(FINISHED)).alias("_finished"))
+    in_time = Window.partitionBy("file_name").orderBy("silent_since")
+    seconds = lambda time: F.unix_micros(time.cast("timestamp")) / 1_000_000
+    return (times.withColumn("resumed_at", F.lead("silent_since").over(in_time))
+                 .withColumn("_finished", F.max("_finished").over(in_time))
+                 .filter(~F.col("_finished") & (seconds(F.coalesce("resumed_at", now)) - seconds(F.col("silent_since"))
+                                                > limit_seconds))
+                 .select("file_name", "silent_since", "resumed_at", "last_message"))

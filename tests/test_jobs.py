@@ -203,3 +203,55 @@ def test_own_pay_never_enters_an_estimate(spark):
     assert first[0] == pytest.approx(first[1])
     alone = jobs.estimate_pay(spark.createDataFrame([rows[0], (*rows[1][:-1], 0)], POSTINGS)).collect()
     assert {r.job_id: r.est_salary for r in alone} == {"j1-0": None, "j1-1": pytest.approx(rows[0][-1])}
+
+
+def test_listing_survival_equals_plain_counting(spark, tables):
+    columns = ["keyword", "search_time", "announce_date", "detail_url"]
+    cards = read_table(spark, tables, "postings_raw").select(*columns).union(
+        ingest.extract_cards(spark, tables).select(*columns)).collect()
+    seen = defaultdict(lambda: defaultdict(set))
+    for card in cards:
+        if card.announce_date != "" and job_of(card):
+            seen[card.keyword][job_of(card)].add(card.search_time)
+    expected = {}
+    for keyword, found in seen.items():
+        newest = max(max(times) for times in found.values())
+        listed = [((max(times) - min(times)).days, max(times) < newest) for times in found.values()]
+        survival = 1.0
+        for days in sorted({n for n, ended in listed if ended}):
+            at_risk, ended = sum(n >= days for n, _ in listed), listed.count((days, True))
+            survival *= 1 - ended / at_risk
+            expected[keyword, days] = (at_risk, ended, pytest.approx(survival))
+    assert {(r.keyword, r.days): (r.at_risk, r.ended, r.survival)
+            for r in plans.listing_survival(spark, tables).collect()} == expected
+
+
+def test_listing_survival_by_hand(spark):
+    """Made-up jobs over four days: one gone after a day, two after two, one still open."""
+    times = {"a": [0, 1], "b": [0, 2], "c": [0, 2], "d": [0, 3]}
+    rows = [posting_row("python", LATER[i], 1, 0, job_id=job) for job, days in times.items() for i in days]
+    found = jobs.listing_survival(spark.createDataFrame(rows * 2, POSTINGS_RAW)).collect()
+    assert [tuple(r)[1:] for r in sorted(found)] == [(1, 4, 1, 0.75), (2, 3, 2, pytest.approx(0.25))]
+
+
+def test_recovered_details_come_from_the_closest_crawl(spark, tables):
+    place = lambda r: (r.keyword, r.search_time, r.page, r.pos)
+    fields = ["description", "categories", "majors", "skills", "other_conditions"]
+    texts = lambda r: tuple(r[field] for field in fields)
+    rows = {place(r): r for r in ingest.assemble_postings(spark, tables).collect()}
+    rows |= {place(r): r for r in read_table(spark, tables, "postings_raw").collect()}
+    read, empty = defaultdict(dict), []
+    for key, row in sorted(rows.items(), key=lambda item: (item[0][0], *item[0][2:])):
+        if job_of(row) and texts(row) == ("",) * 5:
+            empty.append(row)
+        elif job_of(row):
+            read[job_of(row)].setdefault(row.search_time, texts(row))
+    expected = {}
+    for row in empty:
+        times = read[job_of(row)]
+        before = [t for t in times if t <= row.search_time]
+        source = max(before) if before else min(times, default=None)
+        expected[place(row)] = (job_of(row), source, *(times[source] if times else (None,) * 5))
+    found = plans.recover_details(spark, tables).collect()
+    assert len(found) == len(expected)
+    assert {place(r): (r.job_id, r.source_time, *texts(r)) for r in found} == expected

@@ -4,6 +4,7 @@ All rows are made up for the tests.
 """
 
 import datetime as dt
+import random
 
 from jobscope.operators import logs
 from jobscope.operators.cleaning import clean_postings
@@ -12,6 +13,7 @@ from jobscope.schemas import CLEAN_POSTING_COLUMNS, DETAIL_FETCHES, LOG_LINES, P
 from jobscope.streaming.ingest import (SnapshotIngest, read_streamed_catalog, read_streamed_postings,
                                        stream_ingest_snapshots)
 from jobscope.streaming.logs import follow_crawl_progress, follow_run_logs, read_crawl_progress
+from jobscope.streaming.stalls import StallWatcher, follow_stalled_crawls, read_stalled_crawls
 from tests.test_ingest import CARD, DETAIL_OK
 
 T0 = dt.datetime(2024, 1, 1, 9, 0, 0)
@@ -146,3 +148,74 @@ def test_stream_from_downloader_output(spark, tmp_path):
     stream_ingest_snapshots(spark, None, None, lambda _: searches, root, responses=stream).awaitTermination()
     batch = clean_postings(assemble_postings(pages, details).select(*POSTING_COLUMNS))
     assert _same(read_streamed_postings(spark, root), batch.select(*CLEAN_POSTING_COLUMNS))
+
+
+def _line(file, number, minute, message="page 1: 1 / 2"):
+    time = (T0 + dt.timedelta(minutes=minute)).strftime("%Y-%m-%d %H:%M:%S")
+    return file, number, f"[{time} INFO    ] {message}"
+
+
+def _at(minute):
+    return T0 + dt.timedelta(minutes=minute)
+
+
+def test_stalled_crawls_alert_once_and_follow_late_lines(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def after(lines):
+        _land(spark, lines, LOG_LINES, landing)
+        follow_stalled_crawls(spark, landing, out, ckpt).awaitTermination()
+        return sorted((r.file_name, r.silent_since, r.resumed_at, r.last_message)
+                      for r in read_stalled_crawls(spark, out).collect())
+
+    assert after([_line("a_1704099600.txt", 1, 0), _line("a_1704099600.txt", 2, 0, "same second"),
+                  _line("b_1704099600.txt", 1, 9)]) == []
+    # Only b writes on: a has been silent for 11 minutes by now.
+    alert = ("a_1704099600.txt", _at(0), None, "same second")
+    assert after([_line("b_1704099600.txt", 2, 11, "finished")]) == [alert]
+    written = spark.read.parquet(f"{out}/changes").count()
+    # Repeated lines, and a finished log that stays silent, change nothing and repeat no alert.
+    assert after([_line("b_1704099600.txt", 2, 11, "finished"), _line("a_1704099600.txt", 1, 0)]) == [alert]
+    assert spark.read.parquet(f"{out}/changes").count() == written == 1
+    # The log resumes; then late lines split the silence so that nothing of it is left.
+    assert after([_line("a_1704099600.txt", 4, 15)]) == [("a_1704099600.txt", _at(0), _at(15), "same second")]
+    assert after([_line("a_1704099600.txt", 3, 8)]) == []
+
+
+def test_stalled_crawls_repeat_no_alert_when_a_batch_runs_again(spark, tmp_path):
+    lines = [_line("a_1704099600.txt", 1, 0), _line("b_1704099600.txt", 1, 30)]
+    watch = StallWatcher(str(tmp_path), 600)
+    for batch_id in (0, 0, 1, 1):
+        watch(spark.createDataFrame(lines, LOG_LINES), batch_id)
+    assert spark.read.parquet(f"{tmp_path}/changes").count() == 1
+
+
+def test_stalled_crawls_equal_silences_of_the_whole_log(spark, tmp_path):
+    rnd = random.Random(8)
+    lines = []
+    for crawl in range(12):
+        minute = rnd.randint(0, 30)
+        for number in range(1, rnd.randint(2, 9)):
+            lines.append(_line(f"k_{1704099600 + crawl}.txt", number, minute, rnd.choice(["page 1: 1 / 9"] * 8 + ["finished"])))
+            minute += rnd.choice([-1, 0, 1, 4, 9, 10, 11, 25])
+    arriving = lines + lines[::5]
+    rnd.shuffle(arriving)
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for start in range(0, len(arriving), 20):
+        _land(spark, arriving[start:start + 20], LOG_LINES, landing)
+        follow_stalled_crawls(spark, landing, out, str(tmp_path / "ckpt")).awaitTermination()
+
+    times = {}
+    for file, number, value in lines:
+        time = dt.datetime.strptime(value[1:20], "%Y-%m-%d %H:%M:%S")
+        times.setdefault(file, {}).setdefault(time, []).append((number, value.split("] ")[1]))
+    now = max(max(found) for found in times.values())
+    expected = []
+    for file, found in times.items():
+        order = sorted(found)
+        finished = min((t for t in order if any(m == "finished" for _, m in found[t])), default=dt.datetime.max)
+        for time, following in zip(order, [*order[1:], None]):
+            if time < finished and ((following or now) - time).total_seconds() > 600:
+                expected.append((file, time, following, max(found[time])[1]))
+    key = lambda row: row[:2]
+    assert expected and sorted(map(tuple, read_stalled_crawls(spark, out).collect()), key=key) == sorted(expected, key=key)
