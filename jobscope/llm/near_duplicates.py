@@ -9,14 +9,15 @@ the shingle's count.
 Exact copies are merged first. Documents that share a band of slots are candidates; where
 whole signatures agree well enough, they join a cluster. In each cluster the true multiset
 overlap of every pair that is not yet connected decides. Buckets and clusters of any size are
-compared in blocks of limited size.
+compared in blocks of limited size: first in random ones, in proportion to the group, then, where
+a group did not become one class, what is outside its largest class with all the rest.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.text import words
 from jobscope.operators import linking
-from jobscope.operators.linking import connected_components, in_blocks, linked_members
+from jobscope.operators.linking import connected_components, linked_members
 from jobscope.session import shared_dir
 from jobscope.sources.python_tasks import ship_with_tasks
 
@@ -178,6 +179,48 @@ def _verify(similarity: float):
     return verify
 
 
+def _dealt(members: DataFrame, block: int) -> DataFrame:
+    """Rows of each group in blocks for comparison: small groups whole, each row of large ones in two blocks at random.
+
+    ``n`` is the group's size. Rows that meet in neither block are mostly connected by others that do.
+    """
+    parts = F.ceil(F.col("n") / block).cast("int")
+    deal = lambda turn: F.struct(F.lit(turn).alias("turn"), F.pmod(F.xxhash64("doc_id", F.lit(turn)), parts).cast("int")
+                                 .alias("part"), F.lit(0).alias("other"))
+    whole = F.array(F.struct(F.lit(0).alias("turn"), F.lit(0).alias("part"), F.lit(0).alias("other")))
+    return members.withColumn("block", F.explode(F.when(parts == 1, whole).otherwise(F.array(deal(1), deal(2)))))
+
+
+def _not_met(members: DataFrame, group: str, labels: DataFrame, block: int) -> DataFrame:
+    """Blocks in which each row outside its group's largest class so far meets every other row of the group.
+
+    No link can be missing within a class, and one between two classes has an end outside the largest.
+    """
+    found = labels.select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
+    classed = members.join(found, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    largest = classed.groupBy(group, "class").agg(F.count("*").alias("size")).groupBy(group).agg(
+        F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
+    part = lambda n, turn: F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col(n) / block)).cast("int")
+    parts = lambda n: F.sequence(F.lit(0), F.ceil(F.col(n) / block).cast("int") - 1)
+    pair = lambda outer, inner: F.struct(F.lit(3).alias("turn"), outer.alias("part"), inner.alias("other"))
+    met = F.transform(parts("outside"), lambda outer: pair(outer, part("n", 3)))
+    meeting = F.transform(parts("n"), lambda inner: pair(part("outside", 4), inner))
+    return classed.join(largest.filter("outside > 0"), group).withColumn("block", F.explode(
+        F.when(F.col("class") == F.col("main"), met).otherwise(F.array_distinct(F.concat(met, meeting))))) \
+        .drop("class", "main", "outside")
+
+
+def _connected(rows: DataFrame, group: str, block: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of rows that ``compare`` links within their groups, directly or through others."""
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    links = compare(_dealt(rows.join(sizes, group), block)).checkpoint()
+    labels = connected_components(links)
+    large = sizes.filter(F.col("n") > block)
+    if large.isEmpty():
+        return labels
+    return connected_components(links.union(compare(_not_met(rows.join(large, group), group, labels, block))))
+
+
 def _hashed_words(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
@@ -203,21 +246,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
 
     banded = signed.join(copies.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi") \
         .select("doc_id", "slots", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = in_blocks(banded.join(shared, "bucket"), "doc_id", "n", BUCKET_BLOCK) \
-        .groupBy("bucket", "part", "other").agg(F.collect_list(F.struct("doc_id", "slots")).alias("members")) \
-        .select(F.col("members.doc_id").alias("ids"), F.col("members.slots").alias("slots"))
-    likely = buckets.mapInArrow(_alike_in_buckets, "a long, b long").distinct()
-
-    clusters = connected_components(likely)
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    members = in_blocks(clusters.join(sizes, "component").withColumnRenamed("node", "doc_id"),
-                        "doc_id", "n", CLUSTER_BLOCK)
-    compared = rows.join(members, "doc_id").select("component", "part", "other", "doc_id",
-                                                   _hashed_words(F.col("text")).alias("words"))
-    links = compared.groupBy("component", "part", "other").applyInPandas(_verify(similarity), "a long, b long")
-
-    classes = connected_components(links)
+
+    def alike(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("bucket", "block").agg(F.collect_list(F.struct("doc_id", "slots")).alias("members")) \
+            .select(F.col("members.doc_id").alias("ids"), F.col("members.slots").alias("slots")) \
+            .mapInArrow(_alike_in_buckets, "a long, b long").distinct()
+
+    def equal(blocks: DataFrame) -> DataFrame:
+        compared = rows.join(blocks, "doc_id").select("component", "block", "doc_id",
+                                                      _hashed_words(F.col("text")).alias("words"))
+        return compared.groupBy("component", "block").applyInPandas(_verify(similarity), "a long, b long").distinct()
+
+    clusters = _connected(banded, "bucket", BUCKET_BLOCK, alike).withColumnRenamed("node", "doc_id")
+    classes = _connected(clusters, "component", CLUSTER_BLOCK, equal)
     found = copies.join(classes, copies["first"] == classes["node"], "left") \
         .select("doc_id", F.coalesce("component", "first").alias("class_id"))
     alone = rows.select("doc_id", F.col("doc_id").alias("class_id"))
