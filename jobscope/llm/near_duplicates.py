@@ -41,6 +41,7 @@ SLOTS = BAND_SLOTS * BANDS
 BATCH_WORDS = 400_000
 BUCKET_BLOCK = 4096
 CLUSTER_BLOCK = 512
+BROADCAST_ROWS = 200_000  # of 40 bytes
 COPY_PARTS = 64  # copies of one text are spread over so many join keys
 # At similarity 0.8 fewer than 48 of 80 slots agree once in 100,000 pairs.
 AGREEING_SLOTS = 0.6
@@ -213,12 +214,14 @@ def _not_met(members: DataFrame, group: str, labels: DataFrame, block: int) -> D
 def _connected(rows: DataFrame, group: str, block: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component`` of rows that ``compare`` links within their groups, directly or through others."""
     sizes = rows.groupBy(group).agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    links = compare(_dealt(rows.join(sizes, group), block)).checkpoint()
-    labels = connected_components(links)
+    labels = connected_components(compare(_dealt(rows.join(sizes, group), block)))
     large = sizes.filter(F.col("n") > block)
     if large.isEmpty():
         return labels
-    return connected_components(links.union(compare(_not_met(rows.join(large, group), group, labels, block))))
+    apart = _not_met(rows.join(large, group), group, labels, block).checkpoint()
+    if apart.isEmpty():
+        return labels
+    return connected_components(compare(apart).union(labels.select("node", "component")))
 
 
 def _hashed_words(text: Column) -> Column:
@@ -253,6 +256,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
             .mapInArrow(_alike_in_buckets, "a long, b long").distinct()
 
     def equal(blocks: DataFrame) -> DataFrame:
+        blocks = blocks.select("component", "block", "doc_id").checkpoint()
+        if blocks.count() <= BROADCAST_ROWS:  # texts need not move to be joined then
+            blocks = F.broadcast(blocks)
         compared = rows.join(blocks, "doc_id").select("component", "block", "doc_id",
                                                       _hashed_words(F.col("text")).alias("words"))
         return compared.groupBy("component", "block").applyInPandas(_verify(similarity), "a long, b long").distinct()
