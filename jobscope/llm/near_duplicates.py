@@ -221,7 +221,16 @@ def _connected(rows: DataFrame, group: str, block: int, compare: Callable[[DataF
     apart = _not_met(rows.join(large, group), group, labels, block).checkpoint()
     if apart.isEmpty():
         return labels
-    return connected_components(compare(apart).union(labels.select("node", "component")))
+    # Few links are found between classes now; the classes they join take the smallest class's name.
+    of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
+    joined = compare(apart).join(of("a"), "a", "left").join(of("b"), "b", "left") \
+        .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).filter("a <> b").distinct().checkpoint()
+    if joined.isEmpty():
+        return labels
+    renamed = connected_components(joined).select("node", F.col("component").alias("_joined"))
+    return labels.select(F.col("component").alias("node"), F.col("node").alias("member")) \
+        .union(joined.select("a", "a")).union(joined.select("b", "b")).distinct().join(renamed, "node", "left") \
+        .select(F.col("member").alias("node"), F.coalesce("_joined", "node").alias("component"))
 
 
 def _hashed_words(text: Column) -> Column:
