@@ -22,7 +22,7 @@ from jobscope.sources.python_tasks import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS, CACHED_LENGTH = 1 << 19, 32
 
 
 class PieceCounter:
@@ -81,7 +81,7 @@ class PieceCounter:
 
 
 class TextCounter(dict):
-    """Piece counts of whole texts. Holds the counts of words seen lately, each with the space before it."""
+    """Piece counts of whole texts. Holds the counts of short words seen lately, each with the space before it."""
 
     def __init__(self, vocabulary: Iterable[bytes]):
         super().__init__()
@@ -90,9 +90,11 @@ class TextCounter(dict):
         self.spanning = [piece for piece in vocabulary if b" " in piece[1:]]
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = n = self.pieces.count(b" " + word.encode("utf-8", "replace"))
+        n = self.pieces.count(b" " + word.encode("utf-8", "replace"))
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
     def count(self, text: str) -> int:
