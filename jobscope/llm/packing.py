@@ -14,10 +14,11 @@ import sys
 import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,9 @@ NODES = 20_000  # tried beyond a first full solution
 # How the byte-level vocabulary divides a text before merging: contractions, runs of letters, of digits
 # or of other signs, each with one leading space, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The token library gives up on far longer runs of blanks, as it tries to end them at each place.
+LONG_BLANKS = 100_000
+LONG_RUN = regex.compile(rf"\p{{White_Space}}{{{LONG_BLANKS},}}")
 
 
 class Lengths:
@@ -167,6 +171,27 @@ def _pack_group(capacity: int):
     return pack
 
 
+def tokenizer(vocabulary: dict[bytes, int], special: dict[str, int]) -> Callable[[str], np.ndarray]:
+    """Gives the token ids of any text. Very long runs of blanks, which are one word each, are encoded on their own."""
+    import tiktoken
+
+    usual, blanks = (tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens=special)
+                     for pattern in (SPLIT, r"\s+"))
+    encode = lambda text: usual.encode_to_numpy(text, allowed_special="all")
+
+    def ids(text: str) -> np.ndarray:
+        found, done = [], 0
+        for run in LONG_RUN.finditer(text) if len(text) >= LONG_BLANKS else ():
+            start, end = run.span()
+            if end < len(text) and not text.startswith(tuple(special), end):
+                end -= 1  # the last blank belongs to the word behind it
+            found += [encode(text[done:start]), blanks.encode_to_numpy(text[start:end])]
+            done = end
+        return np.concatenate([*found, encode(text[done:])]) if found else encode(text)
+
+    return ids
+
+
 def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], special: dict[str, int], capacity: int,
                  end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's token ids, ``end_id`` last, cut into pieces of at most ``capacity``.
@@ -177,14 +202,11 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], special: dict[st
     shipped = docs.sparkSession.sparkContext.broadcast((vocabulary, special))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        ranks, control = shipped.value
-        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=control)
+        ids_of = tokenizer(*shipped.value)
         for batch in batches:
             found = []
             for owner, content in zip(batch[key], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(content, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(ids_of(content), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 found += [(owner, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                           for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
