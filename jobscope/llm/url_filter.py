@@ -1,8 +1,10 @@
 """Block pages by their URL: by given host and path rules, otherwise by rules learned from labels.
 
-FP-growth finds combinations of URL tokens that often come with a bad label. Combinations with
-enough support and confidence become rules. An inverted index from tokens to rules finds the
-rules of each distinct URL: a rule applies if all its tokens are there.
+FP-growth finds combinations of URL words that often come with a bad label. Combinations with
+enough support and confidence become rules. Words that are rules by themselves are taken out
+first, and words that always stand together are mined as one, so that the many constant words
+of a site's addresses do not multiply. An inverted index from words to rules finds the rules of
+each distinct URL.
 """
 
 from __future__ import annotations
@@ -40,31 +42,54 @@ def url_tokens(url: Column) -> Column:
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """Rules ``tokens`` from ``url`` and ``bad`` (boolean): the smallest sets of URL tokens that go with bad labels."""
+    """Rules from ``url`` and ``bad`` (boolean): small sets of URL words that go with bad labels.
+
+    Returns ``tokens``, ``confidence`` and ``support``. A token is a word, or several with spaces between them that stand
+    on the same example pages, any of which will do. Words that are rules by themselves take no part in larger sets.
+    """
     shared_dir(examples.sparkSession)
-    tokens = url_tokens(F.col("url"))
-    baskets = examples.filter("url IS NOT NULL AND bad IS NOT NULL") \
-        .select(F.when(F.col("bad"), F.array_append(tokens, BAD)).otherwise(tokens).alias("items"))
-    schema = "tokens array<string>, confidence double, support double"
+    pages = examples.filter("url IS NOT NULL AND bad IS NOT NULL").select(
+        "bad", url_tokens(F.col("url")).alias("words"), F.monotonically_increasing_id().alias("page")).checkpoint()
+    n_pages, n_bad = pages.agg(F.count("*"), F.count_if("bad")).first()
+    if n_bad < MIN_PAGES:
+        return examples.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
+    tokens = pages.select("bad", "page", F.explode("words").alias("word")).groupBy("word") \
+        .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), F.bit_xor(F.xxhash64("page")).alias("which")) \
+        .filter(F.col("n_bad") >= MIN_PAGES) \
+        .groupBy("n", "n_bad", "which").agg(F.array_join(F.sort_array(F.collect_list("word")), " ").alias("token")) \
+        .select("token", (F.col("n_bad") / F.col("n")).alias("confidence"), (F.col("n_bad") / n_pages).alias("support")) \
+        .checkpoint()
+    alone = (F.col("confidence") >= MIN_CONFIDENCE) & (F.col("confidence") * n_pages / n_bad >= MIN_LIFT)
+    single = tokens.filter(alone).select(F.array("token").alias("tokens"), "confidence", "support")
+
+    # A token is mined by its first word.
+    open_tokens = tokens.filter(~alone).select("token", F.substring_index("token", " ", 1).alias("word"))
+    items = pages.select("page", "bad", F.explode("words").alias("word")).join(open_tokens.select("word"), "word") \
+        .groupBy("page", "bad").agg(F.collect_list("word").alias("words"))
+    baskets = items.select(F.when(F.col("bad"), F.array_append("words", BAD)).otherwise(F.col("words")).alias("items"))
     n_baskets = baskets.count()
-    if n_baskets < MIN_PAGES:
-        return examples.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=MIN_PAGES / n_baskets, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = model.associationRules.filter((F.get("consequent", F.lit(0)) == BAD) & (F.col("lift") >= MIN_LIFT)) \
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support").checkpoint()
-    # Where a rule applies, one with a token less does too.
-    with_less = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    implied = rules.select(F.col("tokens").alias("_tokens"), with_less.alias("tokens")) \
-        .join(rules.select("tokens"), "tokens", "left_semi").select(F.col("_tokens").alias("tokens"))
-    return rules.join(implied, "tokens", "left_anti")
+    if not n_baskets:
+        return single
+    model = FPGrowth(itemsCol="items", minSupport=(MIN_PAGES - 0.5) / n_baskets, minConfidence=MIN_CONFIDENCE).fit(baskets)
+    found = model.associationRules \
+        .filter((F.get("consequent", F.lit(0)) == BAD) & (F.col("confidence") * n_pages / n_bad >= MIN_LIFT)) \
+        .select(F.sort_array("antecedent").alias("words"), "confidence",
+                (F.col("support") * n_baskets / n_pages).alias("support")).checkpoint()
+    # Where a rule applies, one with a word less does too.
+    with_less = F.explode(F.transform("words", lambda word: F.array_except("words", F.array(word))))
+    implied = found.select(F.col("words").alias("_words"), with_less.alias("words")) \
+        .join(found.select("words"), "words", "left_semi").select(F.col("_words").alias("words"))
+    several = found.join(implied, "words", "left_anti").withColumn("word", F.explode("words")).join(open_tokens, "word") \
+        .groupBy("words", "confidence", "support").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return single.unionByName(several.drop("words"))
 
 
 def blocked_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct values of ``url`` to which at least one rule applies."""
-    numbered = rules.select("tokens", F.size("tokens").alias("n"), F.array_join("tokens", " ").alias("rule"))
-    index = numbered.select("rule", "n", F.explode("tokens").alias("token"))
-    tokens = urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
-    return tokens.join(index, "token").groupBy("url", "rule").agg(F.count("*").alias("found"), F.first("n").alias("n")) \
+    index = rules.select(F.array_join("tokens", "|").alias("rule"), F.size("tokens").alias("n"), F.explode("tokens").alias("token")) \
+        .withColumn("word", F.explode(F.split("token", " ")))
+    words = urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("word"))
+    return words.join(index, "word").groupBy("url", "rule", "n").agg(F.count_distinct("token").alias("found")) \
         .filter("found = n").select("url").distinct()
 
 
