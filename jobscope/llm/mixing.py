@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int =
     same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
     dealt = apportion(per_shard.alias("a").join(quotas.alias("b"), same_source)
                       .select("a.*", "source_quota"), ["source"], "_shard", "shard_size", "source_quota")
-    quota = dealt.select(F.struct("source", "_shard").alias("_dealt"), "shard_size",
+    quota = dealt.select(F.struct("source", "_shard").alias("_dealt"), F.col("shard_size").alias("_shard_size"),
                          F.least(F.col("quota") * BLOCK_WORDS, MOST_REPEATS * F.col("shard_size")).alias("_words"))
     # Shards without words have no quota, but their documents belong to the source all the same.
     plan = per_shard.alias("a").join(targets.alias("b"), same_source) \
@@ -94,8 +94,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int =
     placed = sized.withColumn("_at", F.struct("source", "_shard"))
     before = F.sum("size").over(Window.partitionBy("_at").orderBy("_order", key, "size")
                                 .rowsBetween(Window.unboundedPreceding, -1))
-    front = F.expr("_words % shard_size") - F.coalesce(before, F.lit(0))
-    taken = F.expr("_words div shard_size") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), front))
+    front = F.expr("_words % _shard_size") - F.coalesce(before, F.lit(0))
+    taken = F.expr("_words div _shard_size") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), front))
     mixed = placed.join(plan, placed["_at"].eqNullSafe(plan["_at"]), "left").drop(plan["_at"]) \
         .withColumn("taken", F.coalesce(taken, F.lit(0)))
     return mixed.select(*docs.drop(*own).columns, "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),

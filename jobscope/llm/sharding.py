@@ -55,7 +55,8 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
         open_rows = rows if done is None else done.filter("shard IS NULL").drop("shard", "shard_bytes")
         cells = open_rows.groupBy(cell.alias("cell")).agg(F.sum("_bytes").alias("bytes"), F.count("*").alias("n")).checkpoint()
         directory = _directory(cells, first_level, depth, max_bytes)
-        placed = open_rows.withColumn("cell", cell).join(directory, "cell", "left").drop("cell")
+        placed = open_rows.withColumn("_cell", cell) \
+            .join(directory.withColumnRenamed("cell", "_cell"), "_cell", "left").drop("_cell")
         done = placed if done is None else done.filter("shard IS NOT NULL").unionByName(placed)
         left, most = cells.filter((F.col("bytes") > max_bytes) & (F.col("n") > 1)).agg(F.sum("bytes"), F.max("n")).first()
         if not left:
