@@ -1,7 +1,7 @@
 """Score the quality of texts by the votes of their nearest labelled neighbours.
 
-A text's terms are triples of neighbouring byte kinds (vowels, other letters, capitals,
-digits, blanks, punctuation, signs) and its repeated word pairs. Latent semantic analysis of
+A text's terms are its words, in hash buckets, triples of neighbouring byte kinds (vowels, other
+letters, capitals, digits, blanks, punctuation, signs) and its repeated word pairs. Latent semantic analysis of
 labelled texts turns term weights into short vectors. All labelled vectors go to the tasks;
 each text is compared with every one of them by cosine, block by block, and the
 nearest vote with their label, weighted by similarity.
@@ -10,6 +10,8 @@ nearest vote with their label, weighted by similarity.
 from __future__ import annotations
 
 import sys
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,15 +37,21 @@ KIND = np.full(256, len(BYTE_KINDS), np.int32)
 for _number, _members in enumerate(BYTE_KINDS):
     KIND[list(_members)] = _number
 N_KINDS = len(BYTE_KINDS) + 1
-N_TERMS = N_KINDS ** 3 + 1
+N_SHAPES = N_KINDS ** 3
+WORD_BUCKETS = 1024
+N_TERMS = N_SHAPES + WORD_BUCKETS + 1
 
 
 def term_shares(text: str) -> np.ndarray:
-    """The share of each term in a text; the last one is the share of word pairs seen before in it."""
+    """The share of each term in a text: shapes, words, and last the share of word pairs seen before in it."""
     kinds = KIND[np.frombuffer(f" {text} ".encode("utf-8", "replace"), np.uint8)]
     triples = (kinds[:-2] * N_KINDS + kinds[1:-1]) * N_KINDS + kinds[2:]
     counts = np.bincount(triples, minlength=N_TERMS) / max(1, len(triples))
     words = text.split()
+    if words:
+        used = Counter(words)
+        buckets = [N_SHAPES + zlib.crc32(word.lower().encode("utf-8", "replace")) % WORD_BUCKETS for word in used]
+        counts += np.bincount(buckets, np.fromiter(used.values(), float), N_TERMS) / len(words)
     if len(words) > 1:
         counts[-1] = 1 - len(set(zip(words, words[1:]))) / (len(words) - 1)
     return counts
