@@ -2,7 +2,7 @@
 
 A document's share of each character class and of each common word is compared with
 the language's typical shares by Jensen-Shannon distance. The typical shares are medians over
-all documents of the language, so junk moves them little. Too few words say little about a
+all documents of the language, so junk moves them little; its common words are those found in most documents. Too few words say little about a
 distribution, so short texts may differ more, and each comparison starts at a minimum length. Simple counts (very short,
 or mostly repeated passages) reject a document beforehand.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.llm.text import let, words
@@ -25,13 +25,9 @@ MAX_CHARACTER_DISTANCE = 0.2
 SHORT_TEXT_ALLOWANCE = 5  # this much more distance, divided by the number of words
 MAX_COMMON_DISTANCE = 0.27
 
-# Frequent function words of each language, as they stand inside a sentence.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "as", "was", "on", "be", "by"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "dem", "ein"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "del", "se", "las", "por", "un", "para", "con", "no"),
-}
+COMMON_WORDS = 16  # compared in each language: those that most documents use
+MIN_DOCUMENTS = 20  # a language of its own has at least so many
+LONGEST_COMMON = 20  # characters; texts without spaces hold whole sentences between blanks
 # Capital letters, digits, punctuation of sentences, and signs that are rare in prose. What else there
 # is in words, small letters mostly, makes up the last class.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()-]", r"[^\p{L}\p{M}\p{Nd}.,;:!?'\"()-]")
@@ -72,9 +68,25 @@ def _covered_words(windows: Column) -> Column:
     return let(F.sort_array(F.transform(let(F.sort_array(placed), repeated), lambda x: x.bitwiseAND(place))), covered)
 
 
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The words found in most documents of each language that has enough documents, at most ``COMMON_WORDS`` each."""
+    languages = docs.filter("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n")) \
+        .filter(F.col("n") >= MIN_DOCUMENTS).select("lang").collect()
+    short = F.filter(F.array_distinct(words(F.col("text"))), lambda w: F.length(w) <= LONGEST_COMMON)
+    used = docs.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")) \
+        .filter((F.col("n") >= MIN_DOCUMENTS) & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    found = {row["lang"]: [] for row in languages}
+    for row in used.withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= COMMON_WORDS) \
+            .orderBy("lang", "rank").collect():
+        if row["lang"] in found:
+            found[row["lang"]].append(row["word"])
+    return found
+
+
 def measure(docs: DataFrame, common: Mapping[str, Sequence[str]], key: str = "doc_id") -> DataFrame:
     """Counts of each text, and its shares of each character class (``chars``) and common word (``common``), others last."""
-    lists = [F.when(F.col("lang") == lang, F.array(*map(F.lit, own))) for lang, own in common.items()]
+    lists = [F.when(F.col("lang") == lang, F.array(*map(F.lit, own)).cast("array<string>")) for lang, own in common.items()]
     text, longest = F.coalesce("text", F.lit("")), max(map(len, common.values()), default=0)
     usual = sorted({word for own in common.values() for word in own})
     read = docs.select(key, F.when(F.col("lang").isin(list(common)), F.col("lang")).alias("lang"), text.alias("text"),
@@ -122,15 +134,16 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
-def judge_quality(docs: DataFrame, common: Mapping[str, Sequence[str]] = COMMON_WORDS,
-                  key: str = "doc_id") -> DataFrame:
+def judge_quality(docs: DataFrame, common: Mapping[str, Sequence[str]] | None = None, key: str = "doc_id") -> DataFrame:
     """The counts, distances and verdict of every document, from ``key``, ``text`` and ``lang``.
 
     Returns ``key``, ``COUNTS``, ``base_failed``, ``character_distance``, ``common_distance`` and ``kept``. NULL texts have
-    no words and fail like other short texts. Documents of unknown or NULL language are compared with one another, by
-    character classes only. Repeated rows are judged each, other columns are ignored, an empty table gives no rows.
+    no words and fail like other short texts. ``common`` holds the words to compare in each language; they are learned
+    from ``docs`` if it is not given. Documents of other, rare or NULL languages are compared with one another, by character
+    classes only. Repeated rows are judged each, other columns are ignored, an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
+    common = common_words(docs) if common is None else common
     measured = measure(docs, common, key).checkpoint()
     references = language_references(measured, {
         "chars": len(CHARACTER_CLASSES) + 1, "common": max(map(len, common.values()), default=0) + 1})
