@@ -63,20 +63,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[int]) -> DataFrame:
                          F.least(F.col("most").cast("double"), F.col("weight") * reached).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int = 0, key: str = "doc_id") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int = 0, key: str = "doc_id",
+                keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``: the words the mix takes of each.
 
     ``size`` counts the words of ``text``; NULL and blank texts have none and give none. No row gives more than
     ``MOST_REPEATS`` times its size. A NULL source is a source of its own. Repeated rows are mixed each. The result
-    depends on the rows and ``seed`` only. Columns of the same names are replaced.
+    depends on the rows and ``seed`` only. Columns of the same names are replaced. ``keep`` names the columns of ``docs`` to
+    return, all by default; without ``text`` among them the texts are read once instead of twice.
     """
     shared_dir(docs.sparkSession)
     own = ["size", "source_size", "target", "taken"]
+    kept = docs.drop(*own).columns if keep is None else list(keep)
     shards = max(1, -(-docs.count() // SHARD_ROWS))
     sized = docs.drop(*own).withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
                                        .cast("long")) \
         .withColumn("_order", F.xxhash64(F.lit(seed), F.col(key))) \
-        .withColumn("_shard", F.pmod("_order", F.lit(shards)))
+        .withColumn("_shard", F.pmod("_order", F.lit(shards))) \
+        .select(*dict.fromkeys([*kept, "source", key]), "size", "_order", "_shard")
+    if "text" not in kept:
+        sized = sized.checkpoint()
     per_shard = sized.groupBy("source", "_shard").agg(F.sum("size").alias("shard_size")).checkpoint()
     targets = source_targets(per_shard.groupBy("source").agg(F.sum("shard_size").alias("source_size")), weights)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long")
@@ -98,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), seed: int =
     taken = F.expr("_words div _shard_size") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), front))
     mixed = placed.join(plan, placed["_at"].eqNullSafe(plan["_at"]), "left").drop(plan["_at"]) \
         .withColumn("taken", F.coalesce(taken, F.lit(0)))
-    return mixed.select(*docs.drop(*own).columns, "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
+    return mixed.select(*kept, "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
                         F.coalesce("target", F.lit(0.0)).alias("target"), "taken")
 
 

@@ -83,7 +83,7 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources by weights 5, 2 and 1."""
-    return mixing.mix_sources(read_corpus(spark, tables_dir, "documents")) \
+    return mixing.mix_sources(read_corpus(spark, tables_dir, "documents"), keep=["doc_id"]) \
         .select("doc_id", "size", "source_size", "target", "taken")
 
 
