@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.text import words
 from jobscope.operators import linking
-from jobscope.operators.linking import connected_components, linked_members
+from jobscope.operators.linking import connected_in_groups, linked_members
 from jobscope.session import shared_dir
 from jobscope.sources.python_tasks import ship_with_tasks
 
@@ -180,59 +180,6 @@ def _verify(similarity: float):
     return verify
 
 
-def _dealt(members: DataFrame, block: int) -> DataFrame:
-    """Rows of each group in blocks for comparison: small groups whole, each row of large ones in two blocks at random.
-
-    ``n`` is the group's size. Rows that meet in neither block are mostly connected by others that do.
-    """
-    parts = F.ceil(F.col("n") / block).cast("int")
-    deal = lambda turn: F.struct(F.lit(turn).alias("turn"), F.pmod(F.xxhash64("doc_id", F.lit(turn)), parts).cast("int")
-                                 .alias("part"), F.lit(0).alias("other"))
-    whole = F.array(F.struct(F.lit(0).alias("turn"), F.lit(0).alias("part"), F.lit(0).alias("other")))
-    return members.withColumn("block", F.explode(F.when(parts == 1, whole).otherwise(F.array(deal(1), deal(2)))))
-
-
-def _not_met(members: DataFrame, group: str, labels: DataFrame, block: int) -> DataFrame:
-    """Blocks in which each row outside its group's largest class so far meets every other row of the group.
-
-    No link can be missing within a class, and one between two classes has an end outside the largest.
-    """
-    found = labels.select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
-    classed = members.join(found, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    largest = classed.groupBy(group, "class").agg(F.count("*").alias("size")).groupBy(group).agg(
-        F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
-    part = lambda n, turn: F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col(n) / block)).cast("int")
-    parts = lambda n: F.sequence(F.lit(0), F.ceil(F.col(n) / block).cast("int") - 1)
-    pair = lambda outer, inner: F.struct(F.lit(3).alias("turn"), outer.alias("part"), inner.alias("other"))
-    met = F.transform(parts("outside"), lambda outer: pair(outer, part("n", 3)))
-    meeting = F.transform(parts("n"), lambda inner: pair(part("outside", 4), inner))
-    return classed.join(largest.filter("outside > 0"), group).withColumn("block", F.explode(
-        F.when(F.col("class") == F.col("main"), met).otherwise(F.array_distinct(F.concat(met, meeting))))) \
-        .drop("class", "main", "outside")
-
-
-def _connected(rows: DataFrame, group: str, block: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node`` and ``component`` of rows that ``compare`` links within their groups, directly or through others."""
-    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    labels = connected_components(compare(_dealt(rows.join(sizes, group), block)))
-    large = sizes.filter(F.col("n") > block)
-    if large.isEmpty():
-        return labels
-    apart = _not_met(rows.join(large, group), group, labels, block).checkpoint()
-    if apart.isEmpty():
-        return labels
-    # Few links are found between classes now; the classes they join take the smallest class's name.
-    of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
-    joined = compare(apart).join(of("a"), "a", "left").join(of("b"), "b", "left") \
-        .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).filter("a <> b").distinct().checkpoint()
-    if joined.isEmpty():
-        return labels
-    renamed = connected_components(joined).select("node", F.col("component").alias("_joined"))
-    return labels.select(F.col("component").alias("node"), F.col("node").alias("member")) \
-        .union(joined.select("a", "a")).union(joined.select("b", "b")).distinct().join(renamed, "node", "left") \
-        .select(F.col("member").alias("node"), F.coalesce("_joined", "node").alias("component"))
-
-
 def _hashed_words(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
@@ -272,8 +219,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
                                                       _hashed_words(F.col("text")).alias("words"))
         return compared.groupBy("component", "block").applyInPandas(_verify(similarity), "a long, b long").distinct()
 
-    clusters = _connected(banded, "bucket", BUCKET_BLOCK, alike).withColumnRenamed("node", "doc_id")
-    classes = _connected(clusters, "component", CLUSTER_BLOCK, equal)
+    clusters = connected_in_groups(banded, "doc_id", "bucket", BUCKET_BLOCK, alike).withColumnRenamed("node", "doc_id")
+    classes = connected_in_groups(clusters, "doc_id", "component", CLUSTER_BLOCK, equal)
     found = copies.join(classes, copies["first"] == classes["node"], "left") \
         .select("doc_id", F.coalesce("component", "first").alias("class_id"))
     alone = rows.select("doc_id", F.col("doc_id").alias("class_id"))

@@ -14,38 +14,87 @@ from jobscope.session import shared_dir
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for every node of the edges ``a``, ``b``.
 
-    Every round gives a node the smallest label around it and then that label's own label, so that chains shorten
-    by half at least. Rounds are cut by checkpoints; only counts reach the driver.
+    Every node points to a smaller one around it or to itself. A round lets it point to where that one points, so that
+    chains shorten by half, and moves the links to where their ends point. Links within a component vanish that way
+    and equal ones become one. Rounds are cut by checkpoints; only counts reach the driver.
     """
     shared_dir(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).filter("a <> b").checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")) \
-        .withColumn("component", F.least("node", "component")).checkpoint()
+    between = lambda links: links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
+        .filter("a <> b").distinct().checkpoint()
+    links = between(edges)
+    labels = links.select("a", "b").union(links.select("a", "a")).groupBy(F.col("b").alias("node")) \
+        .agg(F.min("a").alias("component")).checkpoint()
+    linked = True
     while True:
-        around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("nearby"))
-        reached = labels.join(around, labels["node"] == around["a"]) \
-            .select("node", F.col("component").alias("before"), F.least("component", "nearby").alias("next"))
-        further = labels.select(F.col("node").alias("next"), F.col("component").alias("label"))
-        moved = reached.join(further, "next").select("node", "before", F.least("next", "label").alias("component")) \
-            .checkpoint()
+        further = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        moved = labels.join(further, "component").select("node", F.col("component").alias("before"),
+                                                         F.col("next").alias("component")).checkpoint()
         labels = moved.select("node", "component")
-        if moved.filter("component <> before").isEmpty():
+        if linked:
+            end = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+            links = between(links.join(end("a"), "a").join(end("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+            linked = not links.isEmpty()
+        if linked:  # nodes that point to themselves now point to the smallest node linked to them
+            smaller = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("nearby"))
+            labels = labels.join(smaller, "node", "left").select("node", F.when(
+                F.col("component") == F.col("node"), F.least("component", "nearby")).otherwise(F.col("component"))
+                .alias("component")).checkpoint()
+        elif moved.filter("component <> before").isEmpty():
             return labels
 
 
-def in_blocks(members: DataFrame, key: str, n_members: str, block: int) -> DataFrame:
-    """Rows of each group for comparison: together, or in large groups once with every other part of the group.
+def _dealt(members: DataFrame, key: str, block: int) -> DataFrame:
+    """Rows of each group in blocks for comparison: small groups whole, each row of large ones in two blocks at random.
 
-    ``key`` tells the rows apart. Adds ``part`` and ``other``; rows of one group with equal ``part`` and ``other``
-    are at most about two blocks.
+    ``n`` is the group's size. Rows that meet in neither block are mostly connected by others that do.
     """
-    parts = F.ceil(F.col(n_members) / block).cast("int")
-    own = F.pmod(F.xxhash64(key), parts).cast("int")
-    others = F.when(parts == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), parts - 1), lambda other: other != own))
-    return members.withColumn("_own", own).withColumn("_other", F.explode(others)) \
-        .withColumn("part", F.least("_own", "_other")).withColumn("other", F.greatest("_own", "_other")) \
-        .drop("_own", "_other")
+    parts = F.ceil(F.col("n") / block).cast("int")
+    deal = lambda turn: F.struct(F.lit(turn).alias("turn"), F.pmod(F.xxhash64(key, F.lit(turn)), parts).cast("int")
+                                 .alias("part"), F.lit(0).alias("other"))
+    whole = F.array(F.struct(F.lit(0).alias("turn"), F.lit(0).alias("part"), F.lit(0).alias("other")))
+    return members.withColumn("block", F.explode(F.when(parts == 1, whole).otherwise(F.array(deal(1), deal(2)))))
+
+
+def _not_met(members: DataFrame, key: str, group: str, labels: DataFrame, block: int) -> DataFrame:
+    """Blocks in which each row outside its group's largest class so far meets every other row of the group.
+
+    No link can be missing within a class, and one between two classes has an end outside the largest.
+    """
+    found = labels.select(F.col("node").alias(key), F.col("component").alias("class"))
+    classed = members.join(found, key, "left").withColumn("class", F.coalesce("class", key))
+    largest = classed.groupBy(group, "class").agg(F.count("*").alias("size")).groupBy(group).agg(
+        F.max_by("class", F.struct("size", "class")).alias("main"), (F.sum("size") - F.max("size")).alias("outside"))
+    part = lambda n, turn: F.pmod(F.xxhash64(key, F.lit(turn)), F.ceil(F.col(n) / block)).cast("int")
+    parts = lambda n: F.sequence(F.lit(0), F.ceil(F.col(n) / block).cast("int") - 1)
+    pair = lambda outer, inner: F.struct(F.lit(3).alias("turn"), outer.alias("part"), inner.alias("other"))
+    met = F.transform(parts("outside"), lambda outer: pair(outer, part("n", 3)))
+    meeting = F.transform(parts("n"), lambda inner: pair(part("outside", 4), inner))
+    return classed.join(largest.filter("outside > 0"), group).withColumn("block", F.explode(
+        F.when(F.col("class") == F.col("main"), met).otherwise(F.array_distinct(F.concat(met, meeting))))) \
+        .drop("class", "main", "outside")
+
+
+def connected_in_groups(rows: DataFrame, key: str, group: str, block: int,
+                        compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of rows that ``compare`` links within their groups, directly or through others."""
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    labels = connected_components(compare(_dealt(rows.join(sizes, group), key, block)))
+    large = sizes.filter(F.col("n") > block)
+    if large.isEmpty():
+        return labels
+    apart = _not_met(rows.join(large, group), key, group, labels, block).checkpoint()
+    if apart.isEmpty():
+        return labels
+    # Few links are found between classes now; the classes they join take the smallest class's name.
+    of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
+    joined = compare(apart).join(of("a"), "a", "left").join(of("b"), "b", "left") \
+        .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).filter("a <> b").distinct().checkpoint()
+    if joined.isEmpty():
+        return labels
+    renamed = connected_components(joined).select("node", F.col("component").alias("_joined"))
+    return labels.select(F.col("component").alias("node"), F.col("node").alias("member")) \
+        .union(joined.select("a", "a")).union(joined.select("b", "b")).distinct().join(renamed, "node", "left") \
+        .select(F.col("member").alias("node"), F.coalesce("_joined", "node").alias("component"))
 
 
 def linked_members(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:

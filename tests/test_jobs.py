@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobscope.operators import crawls, jobs, reposts
 from jobscope.plans import ingest
@@ -169,6 +170,18 @@ def test_reposts_equal_comparing_every_pair(spark):
     assert {r.n_postings for r in found} == {1} and len(found) == len(texts)
 
 
+def test_texts_that_only_share_phrases_seldom_meet(spark):
+    """Made-up texts of phrases drawn from a small stock: few of them are similar, however many there are."""
+    rng = random.Random(3)
+    phrases = ["".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(10)) for _ in range(30)]
+    texts = ["；".join(rng.sample(phrases, 6)) for _ in range(1500)]
+    paired = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select(
+        "id", F.transform(reposts.character_pairs(F.col("text")), lambda pair: F.xxhash64(pair)).alias("pairs"))
+    buckets = paired.mapInArrow(reposts._bands, "id long, bands array<long>").select(F.explode("bands").alias("bucket"))
+    met = sum(r["count"] * (r["count"] - 1) // 2 for r in buckets.groupBy("bucket").count().collect())
+    assert met < 15 * len(texts)
+
+
 def pay_rows(n, pay):
     """Made-up postings whose terms are random; ``pay`` gives the pay for an experience label."""
     rng = random.Random(2)
