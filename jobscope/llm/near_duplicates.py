@@ -144,7 +144,8 @@ def _alike_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         slots = np.frombuffer(b"".join(batch.column("slots").flatten().to_pylist()), np.uint8).reshape(-1, SLOTS)
         links, first = [], 0
         for size in sizes:
-            own, named = slots[first:first + size], ids[first:first + size]
+            order = first + np.argsort(ids[first:first + size])  # buckets of the same documents then give the same links
+            own, named = slots[order], ids[order]
             agree = lambda i, others: (own[others] == own[i]).mean(axis=1) >= AGREEING_SLOTS
             links += [(named[a], named[b]) for a, b in linked_members(size, agree)]
             first += size
