@@ -4,12 +4,15 @@ Every page of the given tables is compared, plus hand-made markup with the
 constructs real pages contain (all content made up for the tests).
 """
 
+import datetime as dt
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from jobscope.sources.html_cards import Element, page_cards, parse_html, parse_html_stdlib
+from jobscope.sources.html_cards import Element, cards_from_pages, page_cards, parse_html, parse_html_stdlib
 from tests.conftest import data_root
 
 TRICKY = [
@@ -91,3 +94,19 @@ def test_extract_cards_job_matches_python(spark):
     got = {(r.keyword, r.search_time, r.page, r.pos, *[r[f] for f in CARD_TEXT_FIELDS], r.parse_error is not None)
            for r in ingest_jobs.extract_cards(spark, tables).collect()}
     assert expected and got == expected
+
+
+def test_one_page_at_a_time_becomes_python_text():
+    """Made-up pages with one card and much text each."""
+    body = '<article class="b-block--top-bord"><a href="//x/job/1">t</a></article><p>' + "字" * 50_000 + "</p>"
+    n = 200
+    pages = pa.record_batch({"keyword": ["k"] * n, "search_time": pa.array([dt.datetime(2024, 1, 1)] * n, pa.timestamp("us")),
+                             "page": pa.array(range(n), pa.int32()), "body": [body] * n})
+    tracemalloc.start()
+    try:
+        cards = [card for found in cards_from_pages(iter([pages])) for card in found.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [(card["page"], card["pos"], card["detail_url"]) for card in cards] == [(i, 0, "https://x/job/1") for i in range(n)]
+    assert peak < n * len(body) / 4
